@@ -30,7 +30,8 @@ def assign_zone(heads: DataFrame, block_zone: DataFrame) -> DataFrame:
 
     A block listed twice repeats its households.
     """
-    return join_dimension(heads, block_zone.select("block_id", "taz"), "block_id", "left")
+    joined = join_dimension(heads, block_zone.select("block_id", "taz"), "block_id", "left")
+    return joined.select(*heads.columns, "taz")
 
 
 def with_household_flags(households: DataFrame) -> DataFrame:
@@ -87,10 +88,10 @@ def assemble_inputs(
     without households adds a placeholder row (see ``attach_accessibility``).
     """
     households = with_household_flags(assign_zone(heads, block_zone))
+    order = households.columns
     households = attach_blockgroup(households, intersections)
     households = attach_zone_features(households, activity)
-    order = [c for c in households.columns if c not in ZONE_COLUMNS]
+    households = households.select(*order, *BLOCKGROUP_COLUMNS, *ZONE_COLUMNS)
     shares = [c for c in access.columns if c != "taz"]
-    households = households.select(*order, *ZONE_COLUMNS)
     with_access = attach_accessibility(households, access, placeholders, shares)
-    return with_access.select(*order, *shares, *ZONE_COLUMNS)
+    return with_access.select(*order, *BLOCKGROUP_COLUMNS, *shares, *ZONE_COLUMNS)

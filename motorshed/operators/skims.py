@@ -24,9 +24,10 @@ def subset_od(od: DataFrame, zones: DataFrame, orig: str = "orig", dest: str = "
     size allows, so the skim is filtered where it is read.
     """
     ids = small_side(zones.select(F.col("taz")).distinct())
-    return od.join(ids.withColumnRenamed("taz", orig), orig, "left_semi").join(
+    kept = od.join(ids.withColumnRenamed("taz", orig), orig, "left_semi").join(
         ids.withColumnRenamed("taz", dest), dest, "left_semi"
     )
+    return kept.select(*od.columns)
 
 
 def align_periods(

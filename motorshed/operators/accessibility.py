@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from motorshed.defaults import AUTO_CORE, AUTO_THRESHOLDS, TRANSIT_CORE, TRANSIT_THRESHOLDS
 from motorshed.functions.travel import reachable
 from motorshed.operators.joins import small_side
+from motorshed.operators.partitioning import spread
 
 INBOUND = "inbound"
 OUTBOUND = "outbound"
@@ -67,6 +68,19 @@ def regional_employment(zone_emp: DataFrame, missing_as_zero: bool = False) -> D
     )
 
 
+def regional_total(zone_emp: DataFrame, missing_as_zero: bool = False, employment: DataFrame | None = None) -> Column:
+    """The regional job total as a scalar subquery of the plan.
+
+    With ``employment``, the plan raises when that table repeats a zone id;
+    the check runs inside the same query, not as a separate job.
+    """
+    total = regional_employment(zone_emp, missing_as_zero).select("total_emp").scalar()
+    if employment is None:
+        return total
+    repeats = employment.groupBy("taz").count().agg(F.max("count")).scalar()
+    return F.when(repeats > 1, F.raise_error(F.lit("the employment table repeats a zone id"))).otherwise(total)
+
+
 def _shares(sums: DataFrame, zones: DataFrame, on: str, measures: Sequence[Measure], total: Column) -> DataFrame:
     """Divide reachable jobs by the regional total; a zone reached by nothing gets 0."""
     return zones.join(sums, on, "left").select(
@@ -100,30 +114,34 @@ def matrix_accessibility(
     measures: Sequence[Measure] | None = None,
     direction: str = INBOUND,
     missing_as_zero: bool = False,
+    unique_zones: bool = True,
 ) -> DataFrame:
     """Accessibility shares per index zone from dense matrix rows ``(core, row_offset, cells)``.
 
     Inbound (the default): a zone's share sums the jobs of the origins whose
     time to it is within the threshold. Outbound sums the jobs of the
     destinations reachable from it. The denominator is the regional total of
-    ``regional_employment``; shares are null when it is null or 0.
+    ``regional_employment``; shares are null when it is null or 0. With
+    ``unique_zones`` the plan fails when ``employment`` repeats a zone id.
     """
     measures = list(measures or threshold_measures())
-    zone_emp = zone_employment(index, employment)
-    total = regional_employment(zone_emp, missing_as_zero).select("total_emp").scalar()
-    offset_emp = index.join(zone_emp, "taz", "left").select("row_offset", "emp")
+    total = regional_total(zone_employment(index, employment), missing_as_zero, employment if unique_zones else None)
+    jobs = small_side(employment.select("taz", "emp"))
     cores = sorted({m.source for m in measures})
-    rows = rows.where(F.col("core").isin(*cores))
+    rows = spread(rows.where(F.col("core").isin(*cores)))
     if direction == INBOUND:
         # Each matrix row is one origin: attach its jobs once, before exploding.
-        cells = rows.join(small_side(offset_emp), "row_offset").select(
+        origins = small_side(index.select("row_offset", "taz"))
+        cells = rows.join(origins, "row_offset").join(jobs, "taz", "left").select(
             "core", "emp", F.posexplode("cells").alias("pos", "time")
         )
         sums = _sums(cells, "pos", measures, "core", "emp").withColumnRenamed("pos", "row_offset")
     elif direction == OUTBOUND:
         cells = rows.select("core", "row_offset", F.posexplode("cells").alias("pos", "time"))
-        dest_emp = small_side(offset_emp.withColumnRenamed("row_offset", "pos"))
-        sums = _sums(cells.join(dest_emp, "pos"), "row_offset", measures, "core", "emp")
+        dests = small_side(index.select(F.col("row_offset").alias("pos"), "taz"))
+        reachable_cells = cells.where(reachable(F.col("time"), max(m.threshold for m in measures)))
+        weighted = reachable_cells.join(dests, "pos").join(jobs, "taz", "left")
+        sums = _sums(weighted, "row_offset", measures, "core", "emp")
     else:
         raise ValueError(f"direction must be {INBOUND!r} or {OUTBOUND!r}")
     return _shares(sums, index.select("taz", "row_offset"), "row_offset", measures, total)
@@ -136,6 +154,7 @@ def od_accessibility(
     measures: Sequence[Measure],
     direction: str = INBOUND,
     missing_as_zero: bool = False,
+    unique_zones: bool = True,
 ) -> DataFrame:
     """Accessibility shares per zone of ``zones`` from a long table ``mode, orig, dest, time``.
 
@@ -143,13 +162,15 @@ def od_accessibility(
     unreachable. Direction and null rules are those of ``matrix_accessibility``.
     """
     zone_emp = zone_employment(zones, employment)
-    total = regional_employment(zone_emp, missing_as_zero).select("total_emp").scalar()
+    total = regional_total(zone_emp, missing_as_zero, employment if unique_zones else None)
     if direction == INBOUND:
         weight_on, group_on = "orig", "dest"
     elif direction == OUTBOUND:
         weight_on, group_on = "dest", "orig"
     else:
         raise ValueError(f"direction must be {INBOUND!r} or {OUTBOUND!r}")
-    weighted = cells.join(small_side(zone_emp.withColumnRenamed("taz", weight_on)), weight_on)
+    ids = small_side(zones.select(F.col("taz").alias(weight_on)).distinct())
+    jobs = small_side(employment.select(F.col("taz").alias(weight_on), "emp"))
+    weighted = cells.join(ids, weight_on).join(jobs, weight_on, "left")
     sums = _sums(weighted, group_on, measures, "mode", "emp").withColumnRenamed(group_on, "taz")
     return _shares(sums, zones.select("taz"), "taz", measures, total)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from motorshed.defaults import HOUSEHOLD_FIELDS
 from motorshed.functions.flags import household_flags
-from motorshed.operators.joins import join_dimension, small_side
+from motorshed.operators.joins import join_dimension
+from motorshed.operators.partitioning import spread
 
 ACCESS_COLUMNS = ("pctemp10a", "pctemp30a", "pctemp30t")
 BLOCKGROUP_COLUMNS = ("intden", "pct4way")
@@ -45,8 +46,12 @@ def attach_blockgroup(households: DataFrame, intersections: DataFrame) -> DataFr
 
 
 def attach_zone_features(households: DataFrame, activity: DataFrame) -> DataFrame:
-    """Add ``actden`` and ``jobpop`` by zone, null when unmatched."""
-    return join_dimension(households, activity.select("taz", *ZONE_COLUMNS), "taz", "left")
+    """Add ``actden`` and ``jobpop`` by zone, null when unmatched.
+
+    The zone table is usually an aggregate: it is not counted up front, and
+    adaptive execution broadcasts it once its measured size is known.
+    """
+    return join_dimension(households, activity.select("taz", *ZONE_COLUMNS), "taz", "left", max_rows=None)
 
 
 def attach_accessibility(
@@ -59,12 +64,13 @@ def attach_accessibility(
 
     With ``placeholders``, each accessibility zone that has no household adds
     one row with the zone and its shares and every other column null. The
-    households are joined to the broadcast zone table, and the empty zones
-    are found from the distinct household zones, so the household table is
-    never shuffled on its (possibly skewed) zone.
+    households are joined to the zone table as the build side (adaptive
+    execution broadcasts it once its measured size is known), and the empty
+    zones are found from the distinct household zones, so the household table
+    is never shuffled on its (possibly skewed) zone.
     """
     shares = access.select("taz", *access_columns)
-    matched = join_dimension(households, shares, "taz", "inner")
+    matched = join_dimension(households, shares, "taz", "inner", max_rows=None)
     if not placeholders:
         return matched
     used = households.select("taz").where(F.col("taz").isNotNull()).distinct()

@@ -1,8 +1,18 @@
-"""Joins against dimension tables whose size is checked before broadcasting."""
+"""Joins against dimension tables whose size is checked before broadcasting.
+
+A dimension is broadcast only when its row count is known to be within a
+bound. Counts come from the active ``SizeCatalog`` (the row counts of a job's
+dimension tables, measured together in one Spark job) or, outside a job,
+from counting the table itself. Beyond the bound the dimension is shuffled
+like any other side and adaptive execution splits skewed partitions.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Callable, Mapping, Sequence
+from contextvars import ContextVar
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +20,63 @@ from pyspark.sql import functions as F
 from motorshed.defaults import BROADCAST_MAX_ROWS
 
 
+class SizeCatalog:
+    """Row counts of named tables, each counted once, the first time a join needs it.
+
+    A dimension derived from one catalogued table by projection, filter,
+    distinct or aggregation has at most that table's rows, so its bound is
+    the count of the table whose files it reads.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame], paths: Mapping[str, str]):
+        self._open = open_table
+        self._paths = {name: _local_part(p) for name, p in paths.items()}
+        self._rows: dict[str, int] = {}
+
+    def _table_of(self, file: str) -> str | None:
+        f = _local_part(file)
+        for name, p in self._paths.items():
+            if f == p or f.startswith(p + "/"):
+                return name
+        return None
+
+    def bound(self, dim: DataFrame) -> int | None:
+        """Row bound of ``dim`` if every file it reads belongs to one catalogued table."""
+        names = {self._table_of(f) for f in dim.inputFiles()}
+        if len(names) != 1 or None in names:
+            return None
+        (name,) = names
+        if name not in self._rows:
+            self._rows[name] = self._open(name).count()
+        return self._rows[name]
+
+
+def _local_part(path: str) -> str:
+    """The path of a file URI without scheme and authority, normalised."""
+    return posixpath.normpath(urlparse(path).path or path)
+
+
+_active: ContextVar[SizeCatalog | None] = ContextVar("motorshed_size_catalog", default=None)
+
+
+def use_catalog(catalog: SizeCatalog | None) -> None:
+    """Make ``catalog`` the source of row bounds for the joins planned from now on in this context."""
+    _active.set(catalog)
+
+
 def fits_broadcast(dim: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``dim`` holds at most ``max_rows`` rows (one counting job)."""
+    """Whether ``dim`` is known to hold at most ``max_rows`` rows."""
     if max_rows is None:
         return False
+    catalog = _active.get()
+    bound = catalog.bound(dim) if catalog is not None else None
+    if bound is not None:
+        return bound <= max_rows
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
 def small_side(dim: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when its row count is within ``max_rows``.
+    """``dim`` with a broadcast hint when its row count is known to be within ``max_rows``.
 
     Beyond the bound the table is returned unhinted: the planner shuffles both
     sides and adaptive execution splits skewed partitions of the large side.
@@ -35,7 +93,11 @@ def join_dimension(
 ) -> DataFrame:
     """Join a large ``fact`` table to a dimension ``dim``, broadcasting ``dim`` when it is small.
 
-    ``how`` must keep ``fact`` as the streamed side: inner, left, left_semi or left_anti.
+    ``how`` must keep ``fact`` as the streamed side: inner, left, left_semi or
+    left_anti. Pass ``max_rows=None`` for a dimension that is itself an
+    aggregate of a fact table; the join is then planned from Spark's size
+    estimate and re-planned by adaptive execution from the measured size of
+    the shuffled aggregate.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "leftsemi", "left_anti", "leftanti"):
         raise ValueError(f"join type {how!r} cannot broadcast the dimension side")

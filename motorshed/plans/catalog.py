@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from motorshed.plans import features, features_sql, model, model_sql, skims, skims_sql
+from motorshed.streaming import households as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -47,6 +48,8 @@ JOBS: dict[str, Job] = {
     "vehicle_totals_by_blockgroup": model.vehicle_totals_by_blockgroup,
     "household_only_vehicle_totals": model.household_only_vehicle_totals,
     "regional_vehicle_distribution": model.regional_vehicle_distribution,
+    "stream_household_scoring": streams.stream_household_scoring,
+    "stream_zone_vehicle_totals": streams.stream_zone_vehicle_totals,
 }
 
 

@@ -6,21 +6,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motorshed.operators.joins import SizeCatalog, use_catalog
 from motorshed.sources.sinks import run_folder, write_table
-from motorshed.sources.tables import TableSet
+from motorshed.sources.tables import DIMENSION_TABLES, TableSet
 
 
 @dataclass
 class JobContext:
-    """Input tables under ``data_root`` and the output folder of one job over them."""
+    """Input tables under ``data_root`` and the output folder of one job over them.
+
+    ``variant`` tells apart runs of the same job over the same tables that
+    read some input from elsewhere (such as a folder of arriving files).
+    """
 
     spark: SparkSession
     data_root: str
     job: str
+    variant: str = ""
 
     def __post_init__(self) -> None:
         self.tables = TableSet(self.spark, self.data_root)
-        self.out = run_folder(self.spark, self.job, self.data_root)
+        self.out = run_folder(self.spark, self.job, self.data_root + ("|" + self.variant if self.variant else ""))
+        # Row counts of the dimension tables bound the broadcasts of this job.
+        use_catalog(SizeCatalog(self.tables.table, {n: self.tables.path(n) for n in DIMENSION_TABLES}))
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write table ``name`` of this job, replacing an earlier run's, and return it as written."""

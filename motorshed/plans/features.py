@@ -23,12 +23,9 @@ from motorshed.sources.tables import (
 )
 
 
-def employment(t: TableSet, check_unique: bool = True) -> DataFrame:
-    """``(taz, emp)`` read by position from the employment file; repeated zone ids are an error."""
-    emp = employment_by_zone(t.taz_employment)
-    if check_unique:
-        acc.require_unique(emp, "taz", "the employment file")
-    return emp
+def employment(t: TableSet) -> DataFrame:
+    """``(taz, emp)`` read by position from the employment file."""
+    return employment_by_zone(t.taz_employment)
 
 
 def accessibility_table(
@@ -37,7 +34,7 @@ def accessibility_table(
     direction: str = acc.INBOUND,
     missing_as_zero: bool = False,
 ) -> DataFrame:
-    """Job accessibility per zone of the exported skim matrices."""
+    """Job accessibility per zone of the exported skim matrices; fails if a zone's jobs are listed twice."""
     return acc.matrix_accessibility(
         t.skim_matrix_rows, t.zone_skim_index, employment(t), measures, direction, missing_as_zero
     )
@@ -85,8 +82,8 @@ class Features:
     model_input: DataFrame
 
 
-def write_features(ctx: JobContext, access: DataFrame | None = None) -> Features:
-    """The preprocessing job: write the three feature tables, then the model input built from them.
+def write_feature_tables(ctx: JobContext, access: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the accessibility, activity density and intersection density tables; return them as written.
 
     ``access`` replaces the accessibility from the exported matrices (the
     all-steps run passes the one from its freshly built skims).
@@ -95,7 +92,13 @@ def write_features(ctx: JobContext, access: DataFrame | None = None) -> Features
     access = ctx.write(accessibility_table(t) if access is None else access, "accessibility")
     activity = ctx.write(activity_table(t), "activity_density")
     intersections = ctx.write(intersections_table(t), "intersection_density")
-    model_input = ctx.write(model_input_table(t, access, activity, intersections), "model_input")
+    return access, activity, intersections
+
+
+def write_features(ctx: JobContext, access: DataFrame | None = None) -> Features:
+    """The preprocessing job: write the three feature tables, then the model input built from them."""
+    access, activity, intersections = write_feature_tables(ctx, access)
+    model_input = ctx.write(model_input_table(ctx.tables, access, activity, intersections), "model_input")
     return Features(access, activity, intersections, model_input)
 
 
@@ -192,7 +195,7 @@ def zone_model_features(spark: SparkSession, data_root: str) -> DataFrame:
     """Accessibility shares, activity density and job-population balance per skim zone."""
     t = JobContext(spark, data_root, "zone_model_features").tables
     activity = activity_table(t)
-    return accessibility_table(t).join(small_side(activity), "taz", "left")
+    return accessibility_table(t).join(activity, "taz", "left")
 
 
 def household_heads(spark: SparkSession, data_root: str) -> DataFrame:
@@ -233,7 +236,8 @@ def unscored_households(spark: SparkSession, data_root: str) -> DataFrame:
     zoned = whole.groupBy("block_id").agg(F.max(F.coalesce("skim", F.lit(False))).alias("in_skim"))
     split = t.block_taz_split.select("block_id").distinct().withColumn("split", F.lit(True))
     heads = hh.household_heads(t.synth_persons, ("hid", "block_id"))
-    status = join_dimension(join_dimension(heads, zoned, "block_id", "left"), split, "block_id", "left")
+    with_zone = join_dimension(heads, zoned, "block_id", "left", max_rows=None)
+    status = join_dimension(with_zone, small_side(split), "block_id", "left", max_rows=None)
     reason = (
         F.when(F.col("in_skim").isNull(), "no_zone")
         .when(~F.col("in_skim"), "outside_skim")

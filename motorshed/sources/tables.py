@@ -24,6 +24,43 @@ INPUT_TABLES = (
 )
 
 
+# Zone-, block- and block-group-level tables, bounded by geography rather than
+# by the size of the population or the skims.
+DIMENSION_TABLES = (
+    "taz_zones",
+    "zone_skim_index",
+    "block_taz_whole",
+    "block_taz_split",
+    "taz_employment",
+    "taz_group_quarters",
+    "taz_land_area",
+    "smart_location",
+)
+
+
+# Declared schemas of the tables whose columns are bound by name; reading
+# with a schema skips inference. The zone files bound by position
+# (employment, group quarters, land area) are read with their own headers.
+INPUT_SCHEMAS = {
+    "taz_zones": "taz bigint, rpa string, taz_name string, county_fips int",
+    "zone_skim_index": "taz bigint, row_offset int",
+    "skim_matrix_rows": "core string, row_offset int, cells array<double>",
+    "auto_skim": "orig bigint, dest bigint, period string, cong_time double",
+    "transit_skim": "orig bigint, dest bigint, period string, total_ivtt double, total_ovtt double",
+    "block_taz_whole": "block_id bigint, taz bigint",
+    "block_taz_split": "block_id bigint, taz bigint, area_fct double",
+    "smart_location": (
+        "geoid10 bigint, sfips int, cbsa_name string, d3b double, d3bao double, d3bmm3 double, "
+        "d3bmm4 double, d3bpo3 double, d3bpo4 double"
+    ),
+    "synth_persons": (
+        "person_id bigint, hid bigint, person_num bigint, age int, sex int, worker int, "
+        "blockgroup_id bigint, block_id bigint, persons bigint, workers bigint, hh_inc double, "
+        "exported_at timestamp"
+    ),
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -43,7 +80,10 @@ class TableSet:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(table_path(self.root, name))
+            reader = self.spark.read
+            if name in INPUT_SCHEMAS:
+                reader = reader.schema(INPUT_SCHEMAS[name])
+            self._opened[name] = reader.parquet(table_path(self.root, name))
         return self._opened[name]
 
     def path(self, name: str) -> str:

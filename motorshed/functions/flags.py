@@ -24,12 +24,16 @@ def _indicator(condition: Column) -> Column:
 def top_coded_flags(value: Column, names: Sequence[str], start: int) -> dict[str, Column]:
     """One-hot flags for ``start, start+1, ...``; the last flag takes every larger value.
 
-    Each flag is a 0/1 integer; a null value sets none of them.
+    Each flag is a 0/1 integer; a null or NaN value sets none of them (in
+    Spark NaN compares above every number, so the top flag needs the guard).
     """
     flags = {}
     for i, name in enumerate(names):
         level = start + i
-        condition = value >= level if i == len(names) - 1 else value == level
+        if i == len(names) - 1:
+            condition = (value >= level) & ~F.isnan(value.cast("double"))
+        else:
+            condition = value == level
         flags[name] = _indicator(condition)
     return flags
 

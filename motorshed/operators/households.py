@@ -85,19 +85,28 @@ def assemble_inputs(
     access: DataFrame,
     activity: DataFrame,
     placeholders: bool = True,
+    placeholder_zone_features: bool = False,
 ) -> DataFrame:
     """The model input: one row per household head and whole-block zone, with flags and features.
 
     Columns: the household fields, ``taz``, the 14 flags, ``intden``,
     ``pct4way``, the accessibility shares, ``actden`` and ``jobpop``.
     Households outside the accessibility zones drop; each accessibility zone
-    without households adds a placeholder row (see ``attach_accessibility``).
+    without households adds a placeholder row (see ``attach_accessibility``)
+    whose other columns are null. With ``placeholder_zone_features`` the
+    zone's ``actden`` and ``jobpop`` are attached after the placeholders are
+    added, so placeholders carry them too.
     """
     households = with_household_flags(assign_zone(heads, block_zone))
     order = households.columns
     households = attach_blockgroup(households, intersections)
-    households = attach_zone_features(households, activity)
+    if not placeholder_zone_features:
+        households = attach_zone_features(households, activity)
+    else:
+        households = households.withColumns({c: F.lit(None).cast("double") for c in ZONE_COLUMNS})
     households = households.select(*order, *BLOCKGROUP_COLUMNS, *ZONE_COLUMNS)
     shares = [c for c in access.columns if c != "taz"]
     with_access = attach_accessibility(households, access, placeholders, shares)
+    if placeholder_zone_features:
+        with_access = attach_zone_features(with_access.drop(*ZONE_COLUMNS), activity)
     return with_access.select(*order, *BLOCKGROUP_COLUMNS, *shares, *ZONE_COLUMNS)

@@ -41,15 +41,21 @@ def with_household_flags(households: DataFrame) -> DataFrame:
 
 
 def attach_blockgroup(households: DataFrame, intersections: DataFrame) -> DataFrame:
-    """Add ``intden`` and ``pct4way`` by block group, null when unmatched."""
-    return join_dimension(households, intersections.select("blockgroup_id", *BLOCKGROUP_COLUMNS), "blockgroup_id", "left")
+    """Add ``intden`` and ``pct4way`` by block group, null when unmatched.
+
+    Like the zone tables below, the block-group table is joined as given: a
+    caller that knows its size bound passes it hinted (see ``broadcast_within``).
+    """
+    cols = intersections.select("blockgroup_id", *BLOCKGROUP_COLUMNS)
+    return join_dimension(households, cols, "blockgroup_id", "left", max_rows=None)
 
 
 def attach_zone_features(households: DataFrame, activity: DataFrame) -> DataFrame:
     """Add ``actden`` and ``jobpop`` by zone, null when unmatched.
 
-    The zone table is usually an aggregate: it is not counted up front, and
-    adaptive execution broadcasts it once its measured size is known.
+    The zone table is usually an aggregate: it is not counted here. Pass it
+    hinted when its size is known; otherwise adaptive execution decides from
+    its measured size.
     """
     return join_dimension(households, activity.select("taz", *ZONE_COLUMNS), "taz", "left", max_rows=None)
 
@@ -64,10 +70,10 @@ def attach_accessibility(
 
     With ``placeholders``, each accessibility zone that has no household adds
     one row with the zone and its shares and every other column null. The
-    households are joined to the zone table as the build side (adaptive
-    execution broadcasts it once its measured size is known), and the empty
-    zones are found from the distinct household zones, so the household table
-    is never shuffled on its (possibly skewed) zone.
+    households are joined to the zone table as the build side (broadcast
+    when the caller hints it), and the empty zones are found from the
+    distinct household zones, so the household table is not shuffled on its
+    (possibly skewed) zone.
     """
     shares = access.select("taz", *access_columns)
     matched = join_dimension(households, shares, "taz", "inner", max_rows=None)

@@ -84,6 +84,17 @@ def small_side(dim: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
+def broadcast_within(dim: DataFrame, bound: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` hinted for broadcast when ``bound``, a table known to have at least as many rows, is small.
+
+    For a table built by aggregation, such as one row per zone of a zone
+    file, the bound is the file it is keyed on: checking it costs a lookup in
+    the job's size catalog instead of running the aggregation twice. The hint
+    stays with ``dim`` through later projections and filters.
+    """
+    return F.broadcast(dim) if fits_broadcast(bound, max_rows) else dim
+
+
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,

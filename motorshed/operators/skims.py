@@ -23,7 +23,7 @@ def subset_od(od: DataFrame, zones: DataFrame, orig: str = "orig", dest: str = "
     Two semi joins against the zone ids; the zone table is broadcast when its
     size allows, so the skim is filtered where it is read.
     """
-    ids = small_side(zones.select(F.col("taz")).distinct())
+    ids = small_side(zones.select(F.col("taz")))
     kept = od.join(ids.withColumnRenamed("taz", orig), orig, "left_semi").join(
         ids.withColumnRenamed("taz", dest), dest, "left_semi"
     )

@@ -13,7 +13,7 @@ from motorshed.operators import accessibility as acc
 from motorshed.operators import households as hh
 from motorshed.operators import landuse as lu
 from motorshed.operators import skims as sk
-from motorshed.operators.joins import join_dimension, small_side
+from motorshed.operators.joins import broadcast_within, join_dimension, small_side
 from motorshed.plans.context import JobContext
 from motorshed.sources.tables import (
     TableSet,
@@ -34,10 +34,14 @@ def accessibility_table(
     direction: str = acc.INBOUND,
     missing_as_zero: bool = False,
 ) -> DataFrame:
-    """Job accessibility per zone of the exported skim matrices; fails if a zone's jobs are listed twice."""
-    return acc.matrix_accessibility(
+    """Job accessibility per zone of the exported skim matrices; fails if a zone's jobs are listed twice.
+
+    One row per index zone, so the table is broadcast when the index is small.
+    """
+    access = acc.matrix_accessibility(
         t.skim_matrix_rows, t.zone_skim_index, employment(t), measures, direction, missing_as_zero
     )
+    return broadcast_within(access, t.zone_skim_index)
 
 
 def zone_inputs_table(t: TableSet) -> DataFrame:
@@ -52,13 +56,13 @@ def zone_inputs_table(t: TableSet) -> DataFrame:
 
 
 def activity_table(t: TableSet) -> DataFrame:
-    """Activity density and job-population balance per zone."""
-    return lu.zone_activity(zone_inputs_table(t))
+    """Activity density and job-population balance per zone (at most one row per land-area row)."""
+    return broadcast_within(lu.zone_activity(zone_inputs_table(t)), t.taz_land_area)
 
 
 def intersections_table(t: TableSet, state: int = STATE_FIPS) -> DataFrame:
-    """Intersection density per block group of the modelled state."""
-    return lu.blockgroup_intersections(t.smart_location, state)
+    """Intersection density per block group of the modelled state (at most one row per Smart Location row)."""
+    return broadcast_within(lu.blockgroup_intersections(t.smart_location, state), t.smart_location)
 
 
 def model_input_table(
@@ -89,9 +93,14 @@ def write_feature_tables(ctx: JobContext, access: DataFrame | None = None) -> tu
     all-steps run passes the one from its freshly built skims).
     """
     t = ctx.tables
-    access = ctx.write(accessibility_table(t) if access is None else access, "accessibility")
-    activity = ctx.write(activity_table(t), "activity_density")
-    intersections = ctx.write(intersections_table(t), "intersection_density")
+    if access is None:
+        access, zones = accessibility_table(t), t.zone_skim_index
+    else:
+        zones = sk.select_zones(t.taz_zones)
+    # The tables as written keep the size bounds of the tables they were built from.
+    access = broadcast_within(ctx.write(access, "accessibility"), zones)
+    activity = broadcast_within(ctx.write(activity_table(t), "activity_density"), t.taz_land_area)
+    intersections = broadcast_within(ctx.write(intersections_table(t), "intersection_density"), t.smart_location)
     return access, activity, intersections
 
 
@@ -149,7 +158,8 @@ def employment_accessibility_custom_thresholds(
 def built_skim_accessibility(t: TableSet, auto: DataFrame, transit: DataFrame, region_zones: DataFrame) -> DataFrame:
     """Job accessibility per region zone from the composite region skims."""
     measures = acc.threshold_measures(auto_source="auto", transit_source="transit")
-    return acc.od_accessibility(sk.composite_times(auto, transit), region_zones, employment(t), measures)
+    access = acc.od_accessibility(sk.composite_times(auto, transit), region_zones, employment(t), measures)
+    return broadcast_within(access, region_zones)
 
 
 def accessibility_from_built_skims(spark: SparkSession, data_root: str) -> DataFrame:

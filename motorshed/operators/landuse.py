@@ -76,3 +76,24 @@ def blockgroup_intersections(smart_location: DataFrame, state: int = STATE_FIPS)
         intersection_density(c["d3bao"], c["d3bmm3"], c["d3bmm4"], c["d3bpo3"], c["d3bpo4"]).alias("intden"),
         four_way_density(c["d3bmm4"], c["d3bpo4"]).alias("pct4way"),
     )
+
+
+def split_share_audit(block_split: DataFrame) -> DataFrame:
+    """``block_id, pieces, share_sum, missing_shares`` for blocks whose shares do not add up to 1.
+
+    The sum is exact (decimal) and reported as a double; a block with a
+    missing share is always listed.
+    """
+    exact = F.sum(F.col("area_fct").cast("decimal(22,12)"))
+    per_block = block_split.groupBy("block_id").agg(
+        F.count(F.lit(1)).alias("pieces"),
+        exact.alias("exact_sum"),
+        (F.count(F.lit(1)) - F.count("area_fct")).alias("missing_shares"),
+    )
+    off = (F.col("missing_shares") > 0) | F.col("exact_sum").isNull() | (F.col("exact_sum") != F.lit(1))
+    return per_block.where(off).select(
+        "block_id",
+        F.col("pieces").cast("bigint"),
+        F.col("exact_sum").cast("double").alias("share_sum"),
+        F.col("missing_shares").cast("bigint"),
+    )

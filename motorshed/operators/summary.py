@@ -64,3 +64,29 @@ def totals_by(df: DataFrame, key: str, fields: Sequence[str] = TOTAL_FLAGS) -> D
         .groupBy(key)
         .agg(*[F.coalesce(F.bround(exact_sum(c), 0), F.lit(0)).cast("double").alias(c) for c in fields])
     )
+
+
+def ownership_rates(results: DataFrame, key: str = "taz", weight: str = SPLIT_WEIGHT) -> DataFrame:
+    """Per ``key``: weighted ``households``, ``vehicles``, ``vehicles_per_household`` and ``zero_vehicle_share``.
+
+    ``results`` are split household rows whose ``hh_veh0`` is already weighted
+    and whose ``vehicles`` is not. All sums are exact decimals.
+    """
+    w = F.col(weight).cast(EXACT_WEIGHT)
+    sums = (
+        results.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.sum(w).alias("households"),
+            F.sum(w * F.col("vehicles")).alias("vehicles"),
+            exact_sum("hh_veh0").alias("zero_vehicle"),
+        )
+    )
+    households = F.when(F.col("households") != 0, F.col("households").cast("double"))
+    return sums.select(
+        key,
+        F.col("households").cast("double").alias("households"),
+        F.col("vehicles").cast("double").alias("vehicles"),
+        (F.col("vehicles").cast("double") / households).alias("vehicles_per_household"),
+        (F.col("zero_vehicle").cast("double") / households).alias("zero_vehicle_share"),
+    )

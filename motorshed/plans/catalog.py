@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
     "household_flags": features.household_flags,
     "generate_model_inputs": features.generate_model_inputs,
     "unscored_households": features.unscored_households,
+    "block_split_share_audit": features.block_split_share_audit,
     "check_model_terms": model.check_model_terms,
     "score_household_vehicles": model.score_household_vehicles,
     "score_user_spec": model.score_user_spec,
@@ -48,6 +49,7 @@ JOBS: dict[str, Job] = {
     "vehicle_totals_by_blockgroup": model.vehicle_totals_by_blockgroup,
     "household_only_vehicle_totals": model.household_only_vehicle_totals,
     "regional_vehicle_distribution": model.regional_vehicle_distribution,
+    "zone_vehicle_ownership_rates": model.zone_vehicle_ownership_rates,
     "stream_household_scoring": streams.stream_household_scoring,
     "stream_zone_vehicle_totals": streams.stream_zone_vehicle_totals,
 }

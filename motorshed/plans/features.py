@@ -254,3 +254,13 @@ def unscored_households(spark: SparkSession, data_root: str) -> DataFrame:
         .when(F.col("split").isNull(), "no_split")
     )
     return status.select("hid", "block_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def block_split_share_audit(spark: SparkSession, data_root: str) -> DataFrame:
+    """Blocks of the split crosswalk whose area shares do not sum to exactly 1, or that have a missing share.
+
+    Shares are summed exactly (at their shortest decimal form), so a block
+    whose pieces are off by 0.0001 is listed and one that adds up is not.
+    """
+    t = JobContext(spark, data_root, "block_split_share_audit").tables
+    return lu.split_share_audit(t.block_taz_split)

@@ -148,3 +148,14 @@ def vehicle_ownership(t: TableSet, spec: ModelSpec | None = None) -> DataFrame:
     require_terms(spec, inputs.columns)
     scored = sc.score_households(inputs, spec)
     return su.totals_by(su.split_households(scored, t.block_taz_split), "taz")
+
+
+def zone_vehicle_ownership_rates(spark: SparkSession, data_root: str) -> DataFrame:
+    """Weighted households, vehicles, vehicles per household and zero-vehicle share per zone.
+
+    From the household results: each piece counts ``area_fct`` households
+    owning ``vehicles * area_fct`` vehicles, in the household's zone. Sums
+    are exact; the two rates are null for a zone whose weights sum to 0.
+    """
+    t = JobContext(spark, data_root, "zone_vehicle_ownership_rates").tables
+    return su.ownership_rates(_results(t), "taz")

@@ -149,3 +149,24 @@ STREAM_HOUSEHOLD_SCORING_SQL = with_ctes(
 )
 
 STREAM_ZONE_VEHICLE_TOTALS_SQL = APPLY_VEHICLE_MODEL_SQL
+
+ZONE_VEHICLE_OWNERSHIP_RATES_SQL = with_ctes(
+    RESULTS_CTES
+    + [
+        (
+            "rate_sums",
+            """
+SELECT taz, sum(CAST(area_fct AS DECIMAL(22,12))) AS households,
+       sum(CAST(area_fct AS DECIMAL(22,12)) * vehicles) AS vehicles,
+       sum(CAST(hh_veh0 AS DECIMAL(22,12))) AS zero_vehicle
+FROM results WHERE taz IS NOT NULL GROUP BY taz
+""",
+        )
+    ],
+    """
+SELECT taz, CAST(households AS DOUBLE) AS households, CAST(vehicles AS DOUBLE) AS vehicles,
+       CASE WHEN households <> 0 THEN CAST(vehicles AS DOUBLE) / CAST(households AS DOUBLE) END AS vehicles_per_household,
+       CASE WHEN households <> 0 THEN CAST(zero_vehicle AS DOUBLE) / CAST(households AS DOUBLE) END AS zero_vehicle_share
+FROM rate_sums
+""",
+)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from motorshed.defaults import HOUSEHOLD_FIELDS
 from motorshed.functions.flags import household_flags
 from motorshed.operators.joins import join_dimension
-from motorshed.operators.partitioning import spread
 
 ACCESS_COLUMNS = ("pctemp10a", "pctemp30a", "pctemp30t")
 BLOCKGROUP_COLUMNS = ("intden", "pct4way")

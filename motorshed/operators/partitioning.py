@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 def spread(df: DataFrame) -> DataFrame:
     """``df`` repartitioned round-robin when it has fewer partitions than the default parallelism.
 
-    A table stored as one large row group is read by a single task, and every
-    stage that follows it without a shuffle inherits that single task. On a
-    cluster a large table has far more splits than there are cores, so this
-    adds no shuffle there.
+    Used for inputs whose rows fan out, such as dense matrix rows that explode
+    into one cell per zone: a table stored as one row group is read by a
+    single task, and every stage that follows it without a shuffle inherits
+    that task. On a cluster a large table has far more splits than there are
+    cores, so this adds no shuffle there.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -66,6 +66,16 @@ def totals_by(df: DataFrame, key: str, fields: Sequence[str] = TOTAL_FLAGS) -> D
     )
 
 
+def ordered_by_key(totals: DataFrame, key: str) -> DataFrame:
+    """Totals in one partition sorted by ``key``, to be written as one ordered file.
+
+    Totals hold one row per zone or block group, a number bounded by
+    geography rather than by the data, so one task sorts them without the
+    sampling pass of a range-partitioned sort.
+    """
+    return totals.coalesce(1).sortWithinPartitions(key)
+
+
 def ownership_rates(results: DataFrame, key: str = "taz", weight: str = SPLIT_WEIGHT) -> DataFrame:
     """Per ``key``: weighted ``households``, ``vehicles``, ``vehicles_per_household`` and ``zero_vehicle_share``.
 

@@ -34,7 +34,7 @@ def apply_model(ctx: JobContext, model_input: DataFrame, spec: ModelSpec | None
     require_terms(spec, model_input.columns)
     scored = sc.score_households(model_input, spec)
     results = ctx.write(su.split_households(scored, ctx.tables.block_taz_split), "household_results")
-    return ctx.write(su.totals_by(results, "taz").orderBy("taz"), "zone_totals")
+    return ctx.write(su.ordered_by_key(su.totals_by(results, "taz"), "taz"), "zone_totals")
 
 
 def check_model_terms(spark: SparkSession, data_root: str) -> DataFrame:

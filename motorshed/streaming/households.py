@@ -88,7 +88,7 @@ def start_zone_totals(
     """
 
     def replace(batch: DataFrame, _batch_id: int) -> None:
-        batch.orderBy("taz").write.mode("overwrite").parquet(table)
+        su.ordered_by_key(batch, "taz").write.mode("overwrite").parquet(table)
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")

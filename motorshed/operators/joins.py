@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
 
@@ -57,6 +58,17 @@ def _local_part(path: str) -> str:
 
 
 _active: ContextVar[SizeCatalog | None] = ContextVar("motorshed_size_catalog", default=None)
+_limit: ContextVar[int | None] = ContextVar("motorshed_broadcast_rows", default=BROADCAST_MAX_ROWS)
+
+
+@contextmanager
+def broadcast_limit(max_rows: int | None):
+    """Within the block, broadcast dimensions of at most ``max_rows`` rows (``None``: never)."""
+    token = _limit.set(max_rows)
+    try:
+        yield
+    finally:
+        _limit.reset(token)
 
 
 def use_catalog(catalog: SizeCatalog | None) -> None:
@@ -64,8 +76,10 @@ def use_catalog(catalog: SizeCatalog | None) -> None:
     _active.set(catalog)
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``dim`` is known to hold at most ``max_rows`` rows."""
+def fits_broadcast(dim: DataFrame, max_rows: int | None | str = "default") -> bool:
+    """Whether ``dim`` is known to hold at most ``max_rows`` rows (by default the current limit)."""
+    if max_rows == "default":
+        max_rows = _limit.get()
     if max_rows is None:
         return False
     catalog = _active.get()
@@ -75,7 +89,7 @@ def fits_broadcast(dim: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) ->
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
-def small_side(dim: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+def small_side(dim: DataFrame, max_rows: int | None | str = "default") -> DataFrame:
     """``dim`` with a broadcast hint when its row count is known to be within ``max_rows``.
 
     Beyond the bound the table is returned unhinted: the planner shuffles both
@@ -84,7 +98,7 @@ def small_side(dim: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
-def broadcast_within(dim: DataFrame, bound: DataFrame, max_rows: int | None = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_within(dim: DataFrame, bound: DataFrame, max_rows: int | None | str = "default") -> DataFrame:
     """``dim`` hinted for broadcast when ``bound``, a table known to have at least as many rows, is small.
 
     For a table built by aggregation, such as one row per zone of a zone
@@ -100,7 +114,7 @@ def join_dimension(
     dim: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    max_rows: int | None = BROADCAST_MAX_ROWS,
+    max_rows: int | None | str = "default",
 ) -> DataFrame:
     """Join a large ``fact`` table to a dimension ``dim``, broadcasting ``dim`` when it is small.
 

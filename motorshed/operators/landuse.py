@@ -41,7 +41,7 @@ def zone_population(heads: DataFrame, block_split: DataFrame) -> DataFrame:
     """
     per_block = heads.groupBy("block_id").agg(F.sum("persons").alias("block_persons"))
     pieces = block_split.select("block_id", "taz", "area_fct")
-    apportioned = per_block.join(pieces, "block_id").select(
+    apportioned = join_dimension(per_block, pieces, "block_id").select(
         "taz", (F.col("block_persons") * F.col("area_fct")).alias("hh_pop")
     )
     return apportioned.groupBy("taz").agg(F.coalesce(F.sum("hh_pop"), F.lit(0.0)).alias("hh_pop"))

@@ -246,8 +246,11 @@ def unscored_households(spark: SparkSession, data_root: str) -> DataFrame:
     zoned = whole.groupBy("block_id").agg(F.max(F.coalesce("skim", F.lit(False))).alias("in_skim"))
     split = t.block_taz_split.select("block_id").distinct().withColumn("split", F.lit(True))
     heads = hh.household_heads(t.synth_persons, ("hid", "block_id"))
+    # One status row per block: bounded by the crosswalk each comes from.
+    zoned = broadcast_within(zoned, t.block_taz_whole)
+    split = broadcast_within(split, t.block_taz_split)
     with_zone = join_dimension(heads, zoned, "block_id", "left", max_rows=None)
-    status = join_dimension(with_zone, small_side(split), "block_id", "left", max_rows=None)
+    status = join_dimension(with_zone, split, "block_id", "left", max_rows=None)
     reason = (
         F.when(F.col("in_skim").isNull(), "no_zone")
         .when(~F.col("in_skim"), "outside_skim")

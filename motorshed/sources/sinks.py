@@ -6,6 +6,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motorshed import __version__
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
@@ -24,10 +26,11 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str, data_root: str) -> str:
     """Output folder of ``job`` over the inputs under ``data_root``.
 
-    The folder is stable for the same inputs, so a rerun replaces the tables
-    of an earlier run, and distinct inputs never share output.
+    The folder is stable for the same inputs and package version, so a rerun
+    replaces the tables (and resumes the stream checkpoints) of an earlier
+    run, while distinct inputs or versions never share output.
     """
-    key = hashlib.sha1(data_root.rstrip("/").encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{__version__}|{data_root.rstrip('/')}".encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/motorshed/{job}/{key}"
 
 

@@ -1,4 +1,4 @@
-"""Every job by name, with the reference SQL that states its result where one exists."""
+"""Every job by name, with the SQL that states its result where one exists."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ JOBS: dict[str, Job] = {
 }
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """SQL stating each job's result, keyed by job name, for jobs whose result SQL can state."""
     out = {}
     for module in (skims_sql, features_sql, model_sql):

@@ -1,4 +1,4 @@
-"""Reference SQL for the preprocessing jobs (DuckDB dialect)."""
+"""SQL stating the results of the preprocessing jobs (DuckDB dialect)."""
 
 from __future__ import annotations
 

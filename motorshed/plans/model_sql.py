@@ -1,4 +1,4 @@
-"""Reference SQL for the model application jobs (DuckDB dialect)."""
+"""SQL stating the results of the model application jobs (DuckDB dialect)."""
 
 from __future__ import annotations
 

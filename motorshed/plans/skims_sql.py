@@ -1,4 +1,4 @@
-"""Reference SQL for the skim jobs (DuckDB dialect)."""
+"""SQL stating the results of the skim jobs (DuckDB dialect)."""
 
 from __future__ import annotations
 

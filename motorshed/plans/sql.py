@@ -1,4 +1,4 @@
-"""Composition of the reference SQL that states what each job returns.
+"""Composition of the SQL that states what each job returns.
 
 Each job module has a sibling ``*_sql`` module whose constants are standalone
 SQL over the input tables, registered as views under their own names. Tests

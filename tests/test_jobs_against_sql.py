@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from motorshed.plans.catalog import JOBS, reference_sql
+from motorshed.plans.catalog import JOBS, result_sql
 
 from conftest import assert_same_rows, spark_rows, tables_dir
 
-SQL = reference_sql()
+SQL = result_sql()
 CHECKED = sorted(name for name in JOBS if name in SQL)
 
 

@@ -10,7 +10,7 @@ import pytest
 from motorshed.operators import accessibility as acc
 from motorshed.operators.joins import broadcast_limit
 from motorshed.plans import features, model
-from motorshed.plans.catalog import JOBS, reference_sql
+from motorshed.plans.catalog import JOBS, result_sql
 from motorshed.plans.context import JobContext
 
 from conftest import assert_same_rows, spark_rows, tables_dir
@@ -71,7 +71,7 @@ def test_jobs_without_broadcasts_match(spark, duck, name):
             rows = spark_rows(df)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert_same_rows(rows, duck(root).sql(reference_sql()[name]).fetchall(), df.columns)
+    assert_same_rows(rows, duck(root).sql(result_sql()[name]).fetchall(), df.columns)
 
 
 def test_hot_block_is_summed_before_the_crosswalk_join(spark):

@@ -11,7 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from motorshed.operators import accessibility as acc
-from motorshed.plans.catalog import reference_sql
+from motorshed.plans.catalog import result_sql
 from motorshed.plans.model import vehicle_ownership
 from motorshed.sources.tables import TableSet
 
@@ -85,4 +85,4 @@ def test_matrix_accessibility_matches_its_definition(spark, m, outbound, missing
 def test_whole_model_as_one_plan_matches_the_all_steps_job(spark, duck):
     root = tables_dir("sf0.01")
     df = vehicle_ownership(TableSet(spark, root))
-    assert_same_rows(spark_rows(df), duck(root).sql(reference_sql()["run_all_steps"]).fetchall())
+    assert_same_rows(spark_rows(df), duck(root).sql(result_sql()["run_all_steps"]).fetchall())

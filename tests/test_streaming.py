@@ -6,12 +6,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from motorshed.plans.catalog import reference_sql
+from motorshed.plans.catalog import result_sql
 from motorshed.streaming.households import stream_household_scoring, stream_zone_vehicle_totals
 
 from conftest import assert_same_rows, spark_rows, tables_dir
 
-SQL = reference_sql()
+SQL = result_sql()
 
 
 def _split_persons(spark, root: str) -> tuple[str, list[str]]:

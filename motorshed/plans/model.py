@@ -24,15 +24,22 @@ def model_inputs(t: TableSet, placeholders: bool = True) -> DataFrame:
     )
 
 
-def apply_model(ctx: JobContext, model_input: DataFrame, spec: ModelSpec | None = None) -> DataFrame:
+def apply_model(
+    ctx: JobContext, model_input: DataFrame, spec: ModelSpec | None = None, scorer: sc.Scorer | None = None
+) -> DataFrame:
     """Score, split and total: writes the household results, then the zone totals ordered by zone.
 
     The model terms are checked against the input's columns before anything
-    is scored. Returns the zone totals as written.
+    is scored. A ``scorer`` (a function of the zero-filled model input that
+    adds ``vehicles`` and the vehicle class flags) replaces the count model.
+    Returns the zone totals as written.
     """
-    spec = spec or shipped_spec()
-    require_terms(spec, model_input.columns)
-    scored = sc.score_households(model_input, spec)
+    if scorer is None:
+        spec = spec or shipped_spec()
+        require_terms(spec, model_input.columns)
+        scored = sc.score_households(model_input, spec)
+    else:
+        scored = sc.score_custom_model(model_input, scorer)
     results = ctx.write(su.split_households(scored, ctx.tables.block_taz_split), "household_results")
     return ctx.write(su.ordered_by_key(su.totals_by(results, "taz"), "taz"), "zone_totals")
 

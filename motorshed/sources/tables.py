@@ -95,6 +95,11 @@ class TableSet:
         return self.table(name)
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep the columns named in ``mapping``, in its order, renamed to its values."""
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+
+
 def by_position(df: DataFrame, names: Sequence[str], types: Sequence[str]) -> DataFrame:
     """Bind the first ``len(names)`` columns by position, whatever their headers, and cast them."""
     if len(df.columns) < len(names):

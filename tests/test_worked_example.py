@@ -113,3 +113,20 @@ def test_split_weights_sum_to_the_block(spark, example):
     results = model.household_vehicle_results(spark, example)
     weights = {r.hid: r.w for r in results.groupBy("hid").agg(F.sum(su.SPLIT_WEIGHT).alias("w")).collect()}
     assert weights == {1: 1.0, 2: 1.0, 3: 1.0, 4: 1.0, 6: 1.0}
+
+
+def test_a_custom_scorer_feeds_the_split_and_totals(spark, example):
+    from motorshed.plans.model import apply_model
+
+    def one_vehicle_per_worker(df):
+        vehicles = F.least(F.col("workers"), F.lit(3)).cast("long")
+        return df.withColumn("vehicles", vehicles).withColumns(
+            {f"hh_veh{k}": (vehicles == k).cast("int") for k in ("0", "1", "2")} | {"hh_veh3p": (vehicles >= 3).cast("int")}
+        )
+
+    ctx = JobContext(spark, example, "custom_scorer")
+    inputs = features.write_features(ctx).model_input
+    rows = _by_key(apply_model(ctx, inputs, scorer=one_vehicle_per_worker))
+    # Zone 10 holds households 1 (no worker) and 2 (one worker); zone 20 holds 3, 4 and 6 (3+, 2, 3+ workers).
+    assert tuple(rows[10][c] for c in ("hh_veh0", "hh_veh1", "hh_veh2", "hh_veh3p")) == (1.0, 1.0, 0.0, 0.0)
+    assert tuple(rows[20][c] for c in ("hh_veh0", "hh_veh1", "hh_veh2", "hh_veh3p")) == (0.0, 0.0, 1.0, 2.0)

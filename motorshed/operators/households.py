@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from motorshed.defaults import HOUSEHOLD_FIELDS
 from motorshed.functions.flags import household_flags
 from motorshed.operators.joins import join_dimension
+from motorshed.operators.partitioning import spread
 
 ACCESS_COLUMNS = ("pctemp10a", "pctemp30a", "pctemp30t")
 BLOCKGROUP_COLUMNS = ("intden", "pct4way")
@@ -102,7 +103,8 @@ def assemble_inputs(
     zone's ``actden`` and ``jobpop`` are attached after the placeholders are
     added, so placeholders carry them too.
     """
-    households = with_household_flags(assign_zone(heads, block_zone))
+    zoned = assign_zone(heads, block_zone)
+    households = with_household_flags(zoned if zoned.isStreaming else spread(zoned))
     order = households.columns
     households = attach_blockgroup(households, intersections)
     if not placeholder_zone_features:

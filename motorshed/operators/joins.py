@@ -2,7 +2,7 @@
 
 A dimension is broadcast only when its row count is known to be within a
 bound. Counts come from the active ``SizeCatalog`` (the row counts of a job's
-dimension tables, measured together in one Spark job) or, outside a job,
+dimension tables, each counted once when first needed) or, outside a job,
 from counting the table itself. Beyond the bound the dimension is shuffled
 like any other side and adaptive execution splits skewed partitions.
 """
@@ -26,7 +26,9 @@ class SizeCatalog:
 
     A dimension derived from one catalogued table by projection, filter,
     distinct or aggregation has at most that table's rows, so its bound is
-    the count of the table whose files it reads.
+    the count of the table whose files it reads. The dimensions given to the
+    joins of this package are all of that kind; a table that explodes or
+    joins rows must be counted itself (``max_rows`` with no catalog entry).
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame], paths: Mapping[str, str]):
@@ -60,6 +62,9 @@ def _local_part(path: str) -> str:
 _active: ContextVar[SizeCatalog | None] = ContextVar("motorshed_size_catalog", default=None)
 _limit: ContextVar[int | None] = ContextVar("motorshed_broadcast_rows", default=BROADCAST_MAX_ROWS)
 
+# Marks a ``max_rows`` argument left to the current limit (see ``broadcast_limit``).
+CURRENT_LIMIT = object()
+
 
 @contextmanager
 def broadcast_limit(max_rows: int | None):
@@ -76,9 +81,9 @@ def use_catalog(catalog: SizeCatalog | None) -> None:
     _active.set(catalog)
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int | None | str = "default") -> bool:
+def fits_broadcast(dim: DataFrame, max_rows: int | None | object = CURRENT_LIMIT) -> bool:
     """Whether ``dim`` is known to hold at most ``max_rows`` rows (by default the current limit)."""
-    if max_rows == "default":
+    if max_rows is CURRENT_LIMIT:
         max_rows = _limit.get()
     if max_rows is None:
         return False
@@ -89,7 +94,7 @@ def fits_broadcast(dim: DataFrame, max_rows: int | None | str = "default") -> bo
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
-def small_side(dim: DataFrame, max_rows: int | None | str = "default") -> DataFrame:
+def small_side(dim: DataFrame, max_rows: int | None | object = CURRENT_LIMIT) -> DataFrame:
     """``dim`` with a broadcast hint when its row count is known to be within ``max_rows``.
 
     Beyond the bound the table is returned unhinted: the planner shuffles both
@@ -98,7 +103,7 @@ def small_side(dim: DataFrame, max_rows: int | None | str = "default") -> DataFr
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
-def broadcast_within(dim: DataFrame, bound: DataFrame, max_rows: int | None | str = "default") -> DataFrame:
+def broadcast_within(dim: DataFrame, bound: DataFrame, max_rows: int | None | object = CURRENT_LIMIT) -> DataFrame:
     """``dim`` hinted for broadcast when ``bound``, a table known to have at least as many rows, is small.
 
     For a table built by aggregation, such as one row per zone of a zone
@@ -114,7 +119,7 @@ def join_dimension(
     dim: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    max_rows: int | None | str = "default",
+    max_rows: int | None | object = CURRENT_LIMIT,
 ) -> DataFrame:
     """Join a large ``fact`` table to a dimension ``dim``, broadcasting ``dim`` when it is small.
 

@@ -41,7 +41,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     rather than recomputing the plan after a lost executor.
     """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

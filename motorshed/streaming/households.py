@@ -20,7 +20,7 @@ from motorshed.operators import scoring as sc
 from motorshed.operators import summary as su
 from motorshed.plans.context import JobContext
 from motorshed.plans.features import write_feature_tables
-from motorshed.sources.tables import TableSet
+from motorshed.sources.tables import INPUT_SCHEMAS, TableSet
 
 SCORE_COLUMNS = ("hid", "block_id", "taz", "log_veh", "vehicles", *VEHICLE_FLAGS)
 
@@ -30,7 +30,7 @@ def person_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
 
     New files landing in the folder are picked up by later micro-batches.
     """
-    static = spark.read.parquet(path)
+    static = spark.read.schema(INPUT_SCHEMAS["synth_persons"]).parquet(path)
     reader = spark.readStream.schema(static.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -75,3 +75,8 @@ SHIPPED_COEFFICIENTS = (
 # Largest dimension table, in rows, that a join may broadcast; larger tables
 # are shuffled and adaptive execution splits skewed keys.
 BROADCAST_MAX_ROWS = 2_000_000
+
+# Salt values of a shuffled dimension join: the dimension is copied this many
+# times so that the rows of any one key (say a block holding a third of all
+# households) are spread over as many tasks.
+SALT_BUCKETS = 16

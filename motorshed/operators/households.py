@@ -43,21 +43,21 @@ def with_household_flags(households: DataFrame) -> DataFrame:
 def attach_blockgroup(households: DataFrame, intersections: DataFrame) -> DataFrame:
     """Add ``intden`` and ``pct4way`` by block group, null when unmatched.
 
-    Like the zone tables below, the block-group table is joined as given: a
-    caller that knows its size bound passes it hinted (see ``broadcast_within``).
+    Like the zone tables below it is broadcast when its size is known to be
+    small (a caller can declare its bound, see ``declare_bound``), else joined
+    with salted keys.
     """
     cols = intersections.select("blockgroup_id", *BLOCKGROUP_COLUMNS)
-    return join_dimension(households, cols, "blockgroup_id", "left", max_rows=None)
+    return join_dimension(households, cols, "blockgroup_id", "left", size_of=intersections)
 
 
 def attach_zone_features(households: DataFrame, activity: DataFrame) -> DataFrame:
     """Add ``actden`` and ``jobpop`` by zone, null when unmatched.
 
-    The zone table is usually an aggregate: it is not counted here. Pass it
-    hinted when its size is known; otherwise adaptive execution decides from
-    its measured size.
+    The zone table is usually an aggregate: declare its bound rather than
+    have it counted (counting runs its plan).
     """
-    return join_dimension(households, activity.select("taz", *ZONE_COLUMNS), "taz", "left", max_rows=None)
+    return join_dimension(households, activity.select("taz", *ZONE_COLUMNS), "taz", "left", size_of=activity)
 
 
 def attach_accessibility(
@@ -70,13 +70,13 @@ def attach_accessibility(
 
     With ``placeholders``, each accessibility zone that has no household adds
     one row with the zone and its shares and every other column null. The
-    households are joined to the zone table as the build side (broadcast
-    when the caller hints it), and the empty zones are found from the
+    households are joined to the zone table as the build side (broadcast, or
+    salted when it is too large), and the empty zones are found from the
     distinct household zones, so the household table is not shuffled on its
-    (possibly skewed) zone.
+    (possibly skewed) zone alone.
     """
     shares = access.select("taz", *access_columns)
-    matched = join_dimension(households, shares, "taz", "inner", max_rows=None)
+    matched = join_dimension(households, shares, "taz", "inner", size_of=access)
     if not placeholders:
         return matched
     used = households.select("taz").where(F.col("taz").isNotNull()).distinct()

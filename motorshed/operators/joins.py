@@ -3,13 +3,15 @@
 A dimension is broadcast only when its row count is known to be within a
 bound. Counts come from the active ``SizeCatalog`` (the row counts of a job's
 dimension tables, each counted once when first needed) or, outside a job,
-from counting the table itself. Beyond the bound the dimension is shuffled
-like any other side and adaptive execution splits skewed partitions.
+from counting the table itself. Beyond the bound the join is shuffled with
+salted keys, so that one key holding a large share of the fact rows is
+spread over many tasks.
 """
 
 from __future__ import annotations
 
 import posixpath
+import weakref
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -18,7 +20,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorshed.defaults import BROADCAST_MAX_ROWS
+from motorshed.defaults import BROADCAST_MAX_ROWS, SALT_BUCKETS
 
 
 class SizeCatalog:
@@ -65,6 +67,9 @@ _limit: ContextVar[int | None] = ContextVar("motorshed_broadcast_rows", default=
 # Marks a ``max_rows`` argument left to the current limit (see ``broadcast_limit``).
 CURRENT_LIMIT = object()
 
+# Tables whose row count is bounded by another table's (see ``declare_bound``).
+_declared: weakref.WeakKeyDictionary[DataFrame, DataFrame] = weakref.WeakKeyDictionary()
+
 
 @contextmanager
 def broadcast_limit(max_rows: int | None):
@@ -87,6 +92,8 @@ def fits_broadcast(dim: DataFrame, max_rows: int | None | object = CURRENT_LIMIT
         max_rows = _limit.get()
     if max_rows is None:
         return False
+    if dim in _declared:
+        return fits_broadcast(_declared[dim], max_rows)
     catalog = _active.get()
     bound = catalog.bound(dim) if catalog is not None else None
     if bound is not None:
@@ -103,15 +110,29 @@ def small_side(dim: DataFrame, max_rows: int | None | object = CURRENT_LIMIT) ->
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
-def broadcast_within(dim: DataFrame, bound: DataFrame, max_rows: int | None | object = CURRENT_LIMIT) -> DataFrame:
-    """``dim`` hinted for broadcast when ``bound``, a table known to have at least as many rows, is small.
+def declare_bound(dim: DataFrame, bound: DataFrame) -> DataFrame:
+    """Record that ``dim`` has at most as many rows as ``bound`` and return ``dim``.
 
     For a table built by aggregation, such as one row per zone of a zone
     file, the bound is the file it is keyed on: checking it costs a lookup in
-    the job's size catalog instead of running the aggregation twice. The hint
-    stays with ``dim`` through later projections and filters.
+    the job's size catalog instead of running the aggregation twice.
+    """
+    _declared[dim] = bound
+    return dim
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str, buckets: int) -> DataFrame:
+    """Shuffle join that spreads every key of ``fact`` over ``buckets`` tasks.
+
+    Each fact row gets a salt from a hash of its own columns (deterministic,
+    so a retried task sees the same rows), and the dimension is copied once
+    per salt value. Every fact row still meets every dimension row of its
+    key, so inner, left, semi and anti joins keep their meaning.
     """
-    return F.broadcast(dim) if fits_broadcast(bound, max_rows) else dim
+    salt = "_motorshed_salt"
+    salted_fact = fact.withColumn(salt, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]), F.lit(buckets)))
+    copies = dim.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))))
+    return salted_fact.join(copies, [*on, salt], how).drop(salt)
 
 
 def join_dimension(
@@ -119,16 +140,24 @@ def join_dimension(
     dim: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
+    size_of: DataFrame | None = None,
     max_rows: int | None | object = CURRENT_LIMIT,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Join a large ``fact`` table to a dimension ``dim``, broadcasting ``dim`` when it is small.
+    """Join a large ``fact`` table to a dimension ``dim``: broadcast when small, else salted.
 
     ``how`` must keep ``fact`` as the streamed side: inner, left, left_semi or
-    left_anti. Pass ``max_rows=None`` for a dimension that is itself an
-    aggregate of a fact table; the join is then planned from Spark's size
-    estimate and re-planned by adaptive execution from the measured size of
-    the shuffled aggregate.
+    left_anti. The size check applies to ``size_of`` (the table ``dim`` was
+    projected from, when that is the one with a known bound) or to ``dim``.
+    A dimension beyond the bound is joined with ``salted_join`` so that a hot
+    key cannot pile up in one task; ``salt_buckets=1`` leaves skew to
+    adaptive execution.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "leftsemi", "left_anti", "leftanti"):
         raise ValueError(f"join type {how!r} cannot broadcast the dimension side")
-    return fact.join(small_side(dim, max_rows), on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(dim if size_of is None else size_of, max_rows):
+        return fact.join(F.broadcast(dim), keys, how)
+    if salt_buckets > 1:
+        return salted_join(fact, dim, keys, how, salt_buckets)
+    return fact.join(dim, keys, how)

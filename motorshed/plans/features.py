@@ -13,7 +13,7 @@ from motorshed.operators import accessibility as acc
 from motorshed.operators import households as hh
 from motorshed.operators import landuse as lu
 from motorshed.operators import skims as sk
-from motorshed.operators.joins import broadcast_within, join_dimension, small_side
+from motorshed.operators.joins import declare_bound, join_dimension, small_side
 from motorshed.plans.context import JobContext
 from motorshed.sources.tables import (
     TableSet,
@@ -36,12 +36,12 @@ def accessibility_table(
 ) -> DataFrame:
     """Job accessibility per zone of the exported skim matrices; fails if a zone's jobs are listed twice.
 
-    One row per index zone, so the table is broadcast when the index is small.
+    One row per index zone, so its size is bounded by the index.
     """
     access = acc.matrix_accessibility(
         t.skim_matrix_rows, t.zone_skim_index, employment(t), measures, direction, missing_as_zero
     )
-    return broadcast_within(access, t.zone_skim_index)
+    return declare_bound(access, t.zone_skim_index)
 
 
 def zone_inputs_table(t: TableSet) -> DataFrame:
@@ -57,12 +57,12 @@ def zone_inputs_table(t: TableSet) -> DataFrame:
 
 def activity_table(t: TableSet) -> DataFrame:
     """Activity density and job-population balance per zone (at most one row per land-area row)."""
-    return broadcast_within(lu.zone_activity(zone_inputs_table(t)), t.taz_land_area)
+    return declare_bound(lu.zone_activity(zone_inputs_table(t)), t.taz_land_area)
 
 
 def intersections_table(t: TableSet, state: int = STATE_FIPS) -> DataFrame:
     """Intersection density per block group of the modelled state (at most one row per Smart Location row)."""
-    return broadcast_within(lu.blockgroup_intersections(t.smart_location, state), t.smart_location)
+    return declare_bound(lu.blockgroup_intersections(t.smart_location, state), t.smart_location)
 
 
 def model_input_table(
@@ -98,9 +98,9 @@ def write_feature_tables(ctx: JobContext, access: DataFrame | None = None) -> tu
     else:
         zones = sk.select_zones(t.taz_zones)
     # The tables as written keep the size bounds of the tables they were built from.
-    access = broadcast_within(ctx.write(access, "accessibility"), zones)
-    activity = broadcast_within(ctx.write(activity_table(t), "activity_density"), t.taz_land_area)
-    intersections = broadcast_within(ctx.write(intersections_table(t), "intersection_density"), t.smart_location)
+    access = declare_bound(ctx.write(access, "accessibility"), zones)
+    activity = declare_bound(ctx.write(activity_table(t), "activity_density"), t.taz_land_area)
+    intersections = declare_bound(ctx.write(intersections_table(t), "intersection_density"), t.smart_location)
     return access, activity, intersections
 
 
@@ -159,7 +159,7 @@ def built_skim_accessibility(t: TableSet, auto: DataFrame, transit: DataFrame, r
     """Job accessibility per region zone from the composite region skims."""
     measures = acc.threshold_measures(auto_source="auto", transit_source="transit")
     access = acc.od_accessibility(sk.composite_times(auto, transit), region_zones, employment(t), measures)
-    return broadcast_within(access, region_zones)
+    return declare_bound(access, region_zones)
 
 
 def accessibility_from_built_skims(spark: SparkSession, data_root: str) -> DataFrame:
@@ -247,10 +247,10 @@ def unscored_households(spark: SparkSession, data_root: str) -> DataFrame:
     split = t.block_taz_split.select("block_id").distinct().withColumn("split", F.lit(True))
     heads = hh.household_heads(t.synth_persons, ("hid", "block_id"))
     # One status row per block: bounded by the crosswalk each comes from.
-    zoned = broadcast_within(zoned, t.block_taz_whole)
-    split = broadcast_within(split, t.block_taz_split)
-    with_zone = join_dimension(heads, zoned, "block_id", "left", max_rows=None)
-    status = join_dimension(with_zone, split, "block_id", "left", max_rows=None)
+    zoned = declare_bound(zoned, t.block_taz_whole)
+    split = declare_bound(split, t.block_taz_split)
+    with_zone = join_dimension(heads, zoned, "block_id", "left")
+    status = join_dimension(with_zone, split, "block_id", "left")
     reason = (
         F.when(F.col("in_skim").isNull(), "no_zone")
         .when(~F.col("in_skim"), "outside_skim")

@@ -80,3 +80,31 @@ def test_hot_block_is_summed_before_the_crosswalk_join(spark):
     details = plan.split("\n\n")
     by_block = [d for d in details if "HashAggregate" in d.splitlines()[0] and "Keys [1]: [block_id" in d]
     assert len(by_block) == 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_the_plain_join(spark, how):
+    from pyspark.sql import functions as F
+
+    from motorshed.operators.joins import salted_join
+
+    # Made-up rows: key 1 holds most of the fact rows, key 9 has no dimension row.
+    fact = spark.range(3000).select(
+        F.when(F.col("id") % 10 < 7, 1).when(F.col("id") % 10 < 9, 2).otherwise(9).cast("bigint").alias("k"),
+        (F.col("id") % 50).alias("v"),
+    ).unionByName(spark.createDataFrame([(None, 1), (1, 1)], "k bigint, v bigint"))
+    dim = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k bigint, d string")
+    plain = sorted(map(tuple, fact.join(dim, ["k"], how).collect()), key=str)
+    salted = sorted(map(tuple, salted_join(fact, dim, ["k"], how, 8).collect()), key=str)
+    assert plain == salted
+
+
+def test_unbroadcast_household_joins_are_salted(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        with broadcast_limit(None):
+            plan = _plan(features.household_zone_assignment(spark, tables_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "xxhash64" in plan and "explode" in plan and "BroadcastHashJoin" not in plan

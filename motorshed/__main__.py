@@ -1,6 +1,6 @@
 """Run one job from the command line (directly or through spark-submit).
 
-    python -m motorshed apply_vehicle_model /data/tables --out /data/zone_totals --format csv
+    python -m motorshed apply_vehicle_model /data/tables --out /data/zone_totals --format csv [--replace]
     python -m motorshed --list
 """
 
@@ -18,7 +18,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="motorshed", description="Run a vehicle-ownership model job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables", nargs="?", help="folder holding <name>.parquet input tables")
-    parser.add_argument("--out", help="write the job's result here (replacing earlier output)")
+    parser.add_argument("--out", help="write the job's result here (a new folder)")
+    parser.add_argument("--replace", action="store_true", help="replace an existing folder at --out")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -34,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"motorshed {args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.tables)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("overwrite" if args.replace else "errorifexists")
         (writer.option("header", True).csv(args.out) if args.format == "csv" else writer.parquet(args.out))
     if args.show:
         result.show(args.show, truncate=False)

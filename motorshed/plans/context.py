@@ -31,8 +31,12 @@ class JobContext:
         use_catalog(SizeCatalog(self.tables.table, {n: self.tables.path(n) for n in DIMENSION_TABLES}))
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write table ``name`` of this job, replacing an earlier run's, and return it as written."""
-        return write_table(df, f"{self.out}/{name}")
+        """Write table ``name`` of this job, replacing an earlier run's, and return it as written.
+
+        The job's folder belongs to the job (see ``run_folder``), so only
+        tables this job wrote are ever replaced.
+        """
+        return write_table(df, f"{self.out}/{name}", mode="overwrite")
 
     def output_path(self, name: str) -> str:
         return f"{self.out}/{name}"

@@ -27,7 +27,7 @@ def build_auto_skim(spark: SparkSession, data_root: str, region: str = REGION) -
     """Composite region auto skim, written as the job's ``auto_skim`` table."""
     ctx = JobContext(spark, data_root, "build_auto_skim")
     od = sk.build_auto_skim(ctx.tables.taz_zones, ctx.tables.auto_skim, region)
-    return write_skim(od, ctx.output_path("auto_skim"))
+    return write_skim(od, ctx.output_path("auto_skim"), mode="overwrite")
 
 
 def build_auto_skim_propagate_missing(spark: SparkSession, data_root: str, region: str = REGION) -> DataFrame:
@@ -40,14 +40,18 @@ def build_transit_skim(spark: SparkSession, data_root: str, region: str = REGION
     """Composite region transit skim, written as the job's ``transit_skim`` table."""
     ctx = JobContext(spark, data_root, "build_transit_skim")
     od = sk.build_transit_skim(ctx.tables.taz_zones, ctx.tables.transit_skim, region)
-    return write_skim(od, ctx.output_path("transit_skim"))
+    return write_skim(od, ctx.output_path("transit_skim"), mode="overwrite")
 
 
 def write_composite_skims(ctx: JobContext, region: str = REGION) -> tuple[DataFrame, DataFrame]:
     """Build and write both region composite skims with their period times; return them as written."""
     t = ctx.tables
-    auto = write_skim(sk.build_auto_skim(t.taz_zones, t.auto_skim, region), ctx.output_path("auto_skim"))
-    transit = write_skim(sk.build_transit_skim(t.taz_zones, t.transit_skim, region), ctx.output_path("transit_skim"))
+    auto = write_skim(
+        sk.build_auto_skim(t.taz_zones, t.auto_skim, region), ctx.output_path("auto_skim"), mode="overwrite"
+    )
+    transit = write_skim(
+        sk.build_transit_skim(t.taz_zones, t.transit_skim, region), ctx.output_path("transit_skim"), mode="overwrite"
+    )
     return auto, transit
 
 

@@ -34,21 +34,23 @@ def run_folder(spark: SparkSession, job: str, data_root: str) -> str:
     return f"{shared_root(spark)}/motorshed/{job}/{key}"
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet, replacing earlier output, and return the written table.
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet and return the written table.
 
-    Reading the table back cuts the lineage, so later steps restart from it
-    rather than recomputing the plan after a lost executor.
+    An existing table at ``path`` is an error unless ``mode="overwrite"``
+    (the jobs replace their own tables this way). Reading the table back
+    cuts the lineage, so later steps restart from it rather than
+    recomputing the plan after a lost executor.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV part files, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as headed CSV part files; ``mode="overwrite"`` replaces an existing folder."""
+    df.write.mode(mode).option("header", True).csv(path)
 
 
-def write_skim(od: DataFrame, path: str) -> DataFrame:
+def write_skim(od: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Store a composite skim with its source period times, one column per core."""
-    return write_table(od, path)
+    return write_table(od, path, mode)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from motorshed.sources.files import read_csv, read_csv_columns, read_csv_positional
@@ -23,7 +24,9 @@ def test_csv_round_trip_keeps_infinities(spark):
     write_csv(df, path)
     back = read_csv(spark, path, "taz bigint, actden double")
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == [(1, 2.5), (2, float("inf")), (3, None)]
-    write_csv(df.where("taz = 1"), path)
+    with pytest.raises(Exception):
+        write_csv(df, path)
+    write_csv(df.where("taz = 1"), path, mode="overwrite")
     assert read_csv(spark, path).count() == 1
 
 
@@ -42,7 +45,7 @@ def test_parquet_table_and_skim_round_trip(spark):
     od = spark.createDataFrame([(1, 2, 3.0, None, 1.5)], "orig bigint, dest bigint, am double, pm double, t double")
     folder = _folder()
     assert write_skim(od, f"{folder}/skim").collect() == od.collect()
-    assert write_table(od.limit(0), f"{folder}/skim").count() == 0
+    assert write_table(od.limit(0), f"{folder}/skim", mode="overwrite").count() == 0
 
 
 def test_employment_is_bound_by_position(spark):

@@ -26,18 +26,18 @@ def _split_persons(spark, root: str) -> tuple[str, list[str]]:
     return tempfile.mkdtemp(prefix="persons-arriving-", dir="/tmp"), parts
 
 
-def _deliver(spark, part: str, inbox: str, n: int) -> None:
+def _deliver(spark, part: str, inbox: str) -> None:
     spark.read.parquet(part).coalesce(1).write.mode("append").parquet(inbox)
 
 
 def test_household_scores_survive_a_restart(spark, duck):
     root = tables_dir("sf0.01")
     inbox, parts = _split_persons(spark, root)
-    _deliver(spark, parts[0], inbox, 0)
+    _deliver(spark, parts[0], inbox)
     first = stream_household_scoring(spark, root, inbox).count()
     assert 0 < first
-    _deliver(spark, parts[1], inbox, 1)
-    _deliver(spark, parts[2], inbox, 2)
+    _deliver(spark, parts[1], inbox)
+    _deliver(spark, parts[2], inbox)
     again = stream_household_scoring(spark, root, inbox)
     expected = duck(root).sql(SQL["stream_household_scoring"]).fetchall()
     assert_same_rows(spark_rows(again), expected)
@@ -48,12 +48,12 @@ def test_household_scores_survive_a_restart(spark, duck):
 def test_zone_totals_survive_a_restart(spark, duck):
     root = tables_dir("sf0.01")
     inbox, parts = _split_persons(spark, root)
-    _deliver(spark, parts[0], inbox, 0)
+    _deliver(spark, parts[0], inbox)
     partial = stream_zone_vehicle_totals(spark, root, inbox)
     assert partial.count() > 0
-    _deliver(spark, parts[1], inbox, 1)
+    _deliver(spark, parts[1], inbox)
     stream_zone_vehicle_totals(spark, root, inbox)
-    _deliver(spark, parts[2], inbox, 2)
+    _deliver(spark, parts[2], inbox)
     final = stream_zone_vehicle_totals(spark, root, inbox)
     expected = duck(root).sql(SQL["apply_vehicle_model"]).fetchall()
     assert_same_rows(spark_rows(final), expected)

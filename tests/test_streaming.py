@@ -57,3 +57,12 @@ def test_zone_totals_survive_a_restart(spark, duck):
     final = stream_zone_vehicle_totals(spark, root, inbox)
     expected = duck(root).sql(SQL["apply_vehicle_model"]).fetchall()
     assert_same_rows(spark_rows(final), expected)
+
+
+def test_stream_scores_on_odd_rows(spark, duck):
+    root = tables_dir("odd")
+    got = stream_household_scoring(spark, root)
+    expected = duck(root).sql(SQL["stream_household_scoring"]).fetchall()
+    assert_same_rows(spark_rows(got), expected, got.columns)
+    totals = stream_zone_vehicle_totals(spark, root)
+    assert_same_rows(spark_rows(totals), duck(root).sql(SQL["apply_vehicle_model"]).fetchall(), totals.columns)

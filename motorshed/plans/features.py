@@ -80,6 +80,8 @@ def model_input_table(
 
 @dataclass
 class Features:
+    """The preprocessing tables as written: the three feature tables and the model input."""
+
     access: DataFrame
     activity: DataFrame
     intersections: DataFrame

@@ -14,4 +14,4 @@ Every operator is lazy and side-effect free; only the jobs in ``plans`` and
 ``streaming`` read paths or write tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -94,6 +94,11 @@ def linear_predictor(spec: ModelSpec) -> Column:
 def poisson_count(log_mean: Column) -> Column:
     """The mean count ``exp(log_mean)`` rounded half to even to a whole number.
 
-    There is no random draw. A mean too large for a long raises under ANSI mode.
+    There is no random draw. A mean too large for a long, or NaN, raises an
+    error whatever the session's ANSI setting.
     """
-    return F.bround(F.exp(log_mean), 0).cast("long")
+    rounded = F.bround(F.exp(log_mean), 0)
+    fits = rounded.isNull() | (rounded < F.lit(9.2e18))
+    return F.when(fits, rounded.cast("long")).otherwise(
+        F.raise_error(F.lit("predicted vehicle count is too large or not a number"))
+    )

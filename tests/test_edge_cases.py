@@ -198,3 +198,15 @@ def test_apportioning_conserves_population(spark):
     pop = {r.taz: r.hh_pop for r in lu.zone_population(heads, split).collect()}
     assert pop == {1: 1.75, 2: 5.25 + 2.0, 3: 0.0}
     assert sum(pop.values()) == 9.0
+
+
+def test_overflowing_prediction_fails_without_ansi(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        for value in (1000.0, float("nan")):
+            df = spark.createDataFrame([(value,)], "log_veh double")
+            with pytest.raises(PySparkException):
+                df.select(poisson_count(F.col("log_veh"))).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

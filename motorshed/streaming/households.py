@@ -95,29 +95,36 @@ def start_zone_totals(
     return writer.start()
 
 
-def _stream_context(spark: SparkSession, data_root: str, job: str, persons_path: str | None):
+def _stream_context(
+    spark: SparkSession, data_root: str, job: str, persons_path: str | None, max_files_per_trigger: int | None
+):
     ctx = JobContext(spark, data_root, job, persons_path or "")
     access, activity, intersections = write_feature_tables(ctx)
-    persons = person_stream(spark, persons_path or ctx.tables.path("synth_persons"))
+    persons = person_stream(spark, persons_path or ctx.tables.path("synth_persons"), max_files_per_trigger)
     return ctx, scored_households(persons, ctx.tables, access, activity, intersections)
 
 
-def stream_household_scoring(spark: SparkSession, data_root: str, persons_path: str | None = None) -> DataFrame:
+def stream_household_scoring(
+    spark: SparkSession, data_root: str, persons_path: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Score person rows as a stream until caught up; returns the household score table.
 
     Persons come from ``persons_path`` (a folder that files arrive in) or
     else the person table under ``data_root``. Running again resumes from
     the checkpoint and scores only files that arrived since.
+    ``max_files_per_trigger`` caps the files of one micro-batch.
     """
-    ctx, scores = _stream_context(spark, data_root, "stream_household_scoring", persons_path)
+    ctx, scores = _stream_context(spark, data_root, "stream_household_scoring", persons_path, max_files_per_trigger)
     sink = ctx.output_path("household_scores")
     start_household_scoring(scores, sink, ctx.output_path("checkpoints/household_scores")).awaitTermination()
     return spark.read.parquet(sink)
 
 
-def stream_zone_vehicle_totals(spark: SparkSession, data_root: str, persons_path: str | None = None) -> DataFrame:
+def stream_zone_vehicle_totals(
+    spark: SparkSession, data_root: str, persons_path: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep zone totals current over the person stream until caught up; returns the totals table."""
-    ctx, scores = _stream_context(spark, data_root, "stream_zone_vehicle_totals", persons_path)
+    ctx, scores = _stream_context(spark, data_root, "stream_zone_vehicle_totals", persons_path, max_files_per_trigger)
     table = ctx.output_path("zone_totals")
     totals = running_zone_totals(scores, ctx.tables.block_taz_split)
     start_zone_totals(totals, table, ctx.output_path("checkpoints/zone_totals")).awaitTermination()

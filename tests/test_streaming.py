@@ -38,7 +38,8 @@ def test_household_scores_survive_a_restart(spark, duck):
     assert 0 < first
     _deliver(spark, parts[1], inbox)
     _deliver(spark, parts[2], inbox)
-    again = stream_household_scoring(spark, root, inbox)
+    # One file per micro-batch: the two new files arrive in two batches.
+    again = stream_household_scoring(spark, root, inbox, max_files_per_trigger=1)
     expected = duck(root).sql(SQL["stream_household_scoring"]).fetchall()
     assert_same_rows(spark_rows(again), expected)
     # A run with nothing new leaves the table as it is.

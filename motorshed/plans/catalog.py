@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "household_only_vehicle_totals": model.household_only_vehicle_totals,
     "regional_vehicle_distribution": model.regional_vehicle_distribution,
     "zone_vehicle_ownership_rates": model.zone_vehicle_ownership_rates,
+    "vehicle_totals_by_county": model.vehicle_totals_by_county,
     "stream_household_scoring": streams.stream_household_scoring,
     "stream_zone_vehicle_totals": streams.stream_zone_vehicle_totals,
 }

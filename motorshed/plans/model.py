@@ -11,6 +11,7 @@ from motorshed.operators import households as hh
 from motorshed.operators import scoring as sc
 from motorshed.operators import skims as sk
 from motorshed.operators import summary as su
+from motorshed.operators.joins import join_dimension
 from motorshed.plans import features as fe
 from motorshed.plans import skims as sj
 from motorshed.plans.context import JobContext
@@ -166,3 +167,17 @@ def zone_vehicle_ownership_rates(spark: SparkSession, data_root: str) -> DataFra
     """
     t = JobContext(spark, data_root, "zone_vehicle_ownership_rates").tables
     return su.ownership_rates(_results(t), "taz")
+
+
+def vehicle_totals_by_county(spark: SparkSession, data_root: str) -> DataFrame:
+    """Vehicle and household-class totals per county, summed exactly from the household results.
+
+    Each household piece is credited to the county of its household's zone
+    (``taz_zones.county_fips``); rounding is applied to the county sums, not
+    to zone totals. Zones without a county or missing from the zone layer
+    are left out.
+    """
+    t = JobContext(spark, data_root, "vehicle_totals_by_county").tables
+    counties = t.taz_zones.select("taz", "county_fips")
+    results = join_dimension(_results(t), counties, "taz", "left")
+    return su.totals_by(results, "county_fips")

@@ -63,11 +63,11 @@ def results_ctes(scored_ctes_, crosswalk_zone: bool = False):
     ]
 
 
-def totals_sql(ctes, key: str, fields=TOTAL_FLAGS) -> str:
+def totals_sql(ctes, key: str, fields=TOTAL_FLAGS, source: str = "results") -> str:
     sums = ", ".join(
         f"CAST(round_even(sum(CAST({c} AS DECIMAL(22,12))), 0) AS DOUBLE) AS {c}" for c in fields
     )
-    return with_ctes(ctes, f"SELECT {key}, {sums} FROM results WHERE {key} IS NOT NULL GROUP BY {key}")
+    return with_ctes(ctes, f"SELECT {key}, {sums} FROM {source} WHERE {key} IS NOT NULL GROUP BY {key}")
 
 
 RESULTS_CTES = results_ctes(SCORED_CTES)
@@ -170,3 +170,10 @@ SELECT taz, CAST(households AS DOUBLE) AS households, CAST(vehicles AS DOUBLE) A
 FROM rate_sums
 """,
 )
+
+VEHICLE_TOTALS_BY_COUNTY_SQL = totals_sql(
+    RESULTS_CTES
+    + [("county_results", "SELECT r.*, z.county_fips FROM results r LEFT JOIN taz_zones z ON z.taz = r.taz")],
+    "county_fips",
+    source="county_results",
+)

@@ -127,6 +127,12 @@ EXPECTED = {
         "double, employed_cat3 double, hhinc_cat1 double, hhinc_cat2 double, hhinc_cat3 double, "
         "hhinc_cat4 double, hh_veh0 double, hh_veh1 double, hh_veh2 double, hh_veh3p double"
     ),
+    "vehicle_totals_by_county": (
+        "county_fips int, hhsize_cat1 double, hhsize_cat2 double, hhsize_cat3 double, hhsize_cat4 double, "
+        "hhsize_cat5 double, employed_cat0 double, employed_cat1 double, employed_cat2 double, employed_cat3 double, "
+        "hhinc_cat1 double, hhinc_cat2 double, hhinc_cat3 double, hhinc_cat4 double, hh_veh0 double, hh_veh1 double, "
+        "hh_veh2 double, hh_veh3p double"
+    ),
     "block_split_share_audit": "block_id bigint, pieces bigint, share_sum double, missing_shares bigint",
     "zone_vehicle_ownership_rates": (
         "taz bigint, households double, vehicles double, vehicles_per_household double, "

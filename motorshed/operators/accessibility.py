@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorshed.defaults import AUTO_CORE, AUTO_THRESHOLDS, TRANSIT_CORE, TRANSIT_THRESHOLDS
@@ -174,3 +174,50 @@ def od_accessibility(
     weighted = cells.join(ids, weight_on).join(jobs, weight_on, "left")
     sums = _sums(weighted, group_on, measures, "mode", "emp").withColumnRenamed(group_on, "taz")
     return _shares(sums, zones.select("taz"), "taz", measures, total)
+
+
+def accessibility_profile(
+    rows: DataFrame,
+    index: DataFrame,
+    employment: DataFrame,
+    max_minutes: int = 60,
+    sources: Sequence[tuple[str, str]] = (("auto", AUTO_CORE), ("transit", TRANSIT_CORE)),
+    missing_as_zero: bool = False,
+) -> DataFrame:
+    """Share of regional jobs that can reach each index zone within every whole minute up to ``max_minutes``.
+
+    Returns ``taz, mode, minutes, share``, one row per zone, mode and minute
+    from 1. The share at ``T`` minutes equals the inbound accessibility share
+    at threshold ``T``: reachability, denominator and null rules are those of
+    ``matrix_accessibility``. Jobs are summed once per destination, mode and
+    minute bucket, then accumulated over the minutes of each zone (at most
+    ``max_minutes`` rows per window partition).
+    """
+    total = regional_total(zone_employment(index, employment), missing_as_zero, employment)
+    mode = F.lit(None).cast("string")
+    for name, core in reversed(list(sources)):
+        mode = F.when(F.col("core") == core, F.lit(name)).otherwise(mode)
+    cores = [core for _, core in sources]
+    origins = small_side(index.select("row_offset", "taz"))
+    jobs = small_side(employment.select("taz", "emp"))
+    cells = (
+        spread(rows.where(F.col("core").isin(*cores)))
+        .join(origins, "row_offset")
+        .join(jobs, "taz", "left")
+        .select(mode.alias("mode"), "emp", F.posexplode("cells").alias("pos", "time"))
+        .where(reachable(F.col("time"), max_minutes))
+    )
+    minute = F.greatest(F.ceil(F.col("time")), F.lit(1)).cast("int")
+    steps = cells.groupBy(F.col("pos").alias("row_offset"), "mode", minute.alias("minutes")).agg(
+        F.sum("emp").alias("jobs")
+    )
+    grid = index.select(
+        "taz",
+        "row_offset",
+        F.explode(F.array(*[F.lit(name) for name, _ in sources])).alias("mode"),
+    ).select("taz", "row_offset", "mode", F.explode(F.sequence(F.lit(1), F.lit(max_minutes))).alias("minutes"))
+    upto = Window.partitionBy("taz", "mode").orderBy("minutes").rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.sum(F.coalesce(F.col("jobs"), F.lit(0.0))).over(upto)
+    return grid.join(steps, ["row_offset", "mode", "minutes"], "left").select(
+        "taz", "mode", "minutes", F.try_divide(reached, F.when(total != 0, total)).alias("share")
+    )

@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
     "employment_accessibility_missing_as_zero": features.employment_accessibility_missing_as_zero,
     "employment_accessibility_custom_thresholds": features.employment_accessibility_custom_thresholds,
     "accessibility_from_built_skims": features.accessibility_from_built_skims,
+    "accessibility_threshold_profile": features.accessibility_threshold_profile,
     "apportion_households": features.apportion_households,
     "zone_household_population": features.zone_household_population,
     "zone_land_use_inputs": features.zone_land_use_inputs,

@@ -157,6 +157,12 @@ def employment_accessibility_custom_thresholds(
     return accessibility_table(t, acc.threshold_measures(auto_thresholds, transit_thresholds, AUTO_CORE, TRANSIT_CORE))
 
 
+def accessibility_threshold_profile(spark: SparkSession, data_root: str, max_minutes: int = 60) -> DataFrame:
+    """Share of regional jobs reaching each skim zone within every whole minute up to ``max_minutes``, by mode."""
+    t = JobContext(spark, data_root, "accessibility_threshold_profile").tables
+    return acc.accessibility_profile(t.skim_matrix_rows, t.zone_skim_index, employment(t), max_minutes)
+
+
 def built_skim_accessibility(t: TableSet, auto: DataFrame, transit: DataFrame, region_zones: DataFrame) -> DataFrame:
     """Job accessibility per region zone from the composite region skims."""
     measures = acc.threshold_measures(auto_source="auto", transit_source="transit")

@@ -286,3 +286,35 @@ GROUP BY block_id
 HAVING count(*) > count(area_fct) OR sum(CAST(area_fct AS DECIMAL(22,12))) IS NULL
     OR sum(CAST(area_fct AS DECIMAL(22,12))) <> 1
 """
+
+ACCESSIBILITY_THRESHOLD_PROFILE_SQL = with_ctes(
+    ZONE_EMPLOYMENT_CTES
+    + MATRIX_OD_CTES
+    + [
+        ("acc_total", "SELECT CASE WHEN count(emp) = count(*) THEN sum(emp) END AS total FROM zone_emp"),
+        (
+            "profile_cells",
+            """
+SELECT CASE c.core WHEN 'CongTime' THEN 'auto' WHEN 'TotalTime' THEN 'transit' END AS mode, c.dest AS taz,
+       CAST(greatest(ceil(c.time), 1) AS INTEGER) AS minutes, e.emp
+FROM matrix_od c JOIN zone_emp e ON e.taz = c.orig
+WHERE c.core IN ('CongTime', 'TotalTime') AND c.time IS NOT NULL AND c.time <> 0 AND c.time <= 60
+""",
+        ),
+        ("profile_steps", "SELECT taz, mode, minutes, sum(emp) AS jobs FROM profile_cells GROUP BY taz, mode, minutes"),
+        (
+            "profile_grid",
+            "SELECT i.taz, m.mode, CAST(g.minutes AS INTEGER) AS minutes FROM zone_skim_index i, "
+            "(VALUES ('auto'), ('transit')) m(mode), generate_series(1, 60) g(minutes)",
+        ),
+    ],
+    """
+SELECT g.taz, g.mode, g.minutes,
+       CASE WHEN t.total <> 0 THEN
+            sum(coalesce(s.jobs, 0)) OVER (PARTITION BY g.taz, g.mode ORDER BY g.minutes
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / t.total END AS share
+FROM profile_grid g
+LEFT JOIN profile_steps s ON s.taz = g.taz AND s.mode = g.mode AND s.minutes = g.minutes
+CROSS JOIN acc_total t
+""",
+)

@@ -133,6 +133,7 @@ EXPECTED = {
         "hhinc_cat1 double, hhinc_cat2 double, hhinc_cat3 double, hhinc_cat4 double, hh_veh0 double, hh_veh1 double, "
         "hh_veh2 double, hh_veh3p double"
     ),
+    "accessibility_threshold_profile": "taz bigint, mode string, minutes int, share double",
     "block_split_share_audit": "block_id bigint, pieces bigint, share_sum double, missing_shares bigint",
     "zone_vehicle_ownership_rates": (
         "taz bigint, households double, vehicles double, vehicles_per_household double, "

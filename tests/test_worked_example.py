@@ -130,3 +130,15 @@ def test_a_custom_scorer_feeds_the_split_and_totals(spark, example):
     # Zone 10 holds households 1 (no worker) and 2 (one worker); zone 20 holds 3, 4 and 6 (3+, 2, 3+ workers).
     assert tuple(rows[10][c] for c in ("hh_veh0", "hh_veh1", "hh_veh2", "hh_veh3p")) == (1.0, 1.0, 0.0, 0.0)
     assert tuple(rows[20][c] for c in ("hh_veh0", "hh_veh1", "hh_veh2", "hh_veh3p")) == (0.0, 0.0, 1.0, 2.0)
+
+
+def test_threshold_profile_agrees_with_the_shares(spark, example):
+    profile = {(r.taz, r.mode, r.minutes): r.share for r in features.accessibility_threshold_profile(spark, example).collect()}
+    assert len(profile) == 3 * 2 * 60
+    shares = _by_key(features.employment_accessibility(spark, example))
+    for z in (10, 20, 30):
+        assert profile[(z, "auto", 10)] == pytest.approx(shares[z].pctemp10a)
+        assert profile[(z, "auto", 30)] == pytest.approx(shares[z].pctemp30a)
+        assert profile[(z, "transit", 30)] == pytest.approx(shares[z].pctemp30t)
+        auto = [profile[(z, "auto", m)] for m in range(1, 61)]
+        assert auto == sorted(auto)

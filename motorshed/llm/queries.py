@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorshed.llm import quality
+from motorshed.llm import pii, quality, toxicity
 from motorshed.llm.bpe import encode_and_decode, vocabulary_file
 from motorshed.llm.decontamination import benchmark_overlap
 from motorshed.llm.exact_dedup import exact_duplicates
 from motorshed.llm.near_dedup import near_duplicates
+from motorshed.llm.ppm import code_lengths
 
 #: The vocabulary that token counts refer to.
 VOCABULARY = "word_bpe_49k.json"
@@ -61,3 +62,36 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = quality.train(documents, labels.filter(~held_out), quality.quality_features, label="quality")
     scores = quality.score_quality(documents, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
+
+
+def private_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document has e-mail or IP addresses, card or phone numbers."""
+    documents = table(spark, tables, "documents")
+    found = pii.private_spans(documents, pii.train_on(documents))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    number = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+    order = F.array(*map(F.lit, pii.KINDS))
+    by_place = F.transform(F.concat("spans", "added"), lambda x: F.struct(x["start"].alias("start"), F.array_position(order, x["kind"]).alias("at"), x["kind"].alias("kind"), x["end"].alias("end")))
+    return found.select(
+        "doc_id",
+        *(number(kind).alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(listed(F.col("spans")), 256).alias("base_sha256"),
+        listed(F.array_sort(by_place)).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's chance of being toxic, from a classifier that never saw the labels of a held-out quarter."""
+    documents, labels = table(spark, tables, "documents"), table(spark, tables, "labels")
+    held_out = quality.in_fold(F.col("doc_id"), 4, 2)
+    features = toxicity.share_letters(documents)
+    model = quality.train(documents, labels.filter(~held_out), features, label="toxic")
+    scores = toxicity.score_toxicity(documents, model, features)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's log chance by token counts and by PPM; a seventh of the documents is held out of training."""
+    held_out = quality.in_fold(F.col("doc_id"), 7, 2)
+    found = code_lengths(table(spark, tables, "documents"), ~held_out)
+    return found.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

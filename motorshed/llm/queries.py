@@ -9,7 +9,9 @@ from motorshed.llm import pii, quality, toxicity
 from motorshed.llm.bpe import encode_and_decode, vocabulary_file
 from motorshed.llm.decontamination import benchmark_overlap
 from motorshed.llm.exact_dedup import exact_duplicates
+from motorshed.llm.licenses import license_notices
 from motorshed.llm.near_dedup import near_duplicates
+from motorshed.llm.paragraph_dedup import repeated_passages
 from motorshed.llm.ppm import code_lengths
 
 #: The vocabulary that token counts refer to.
@@ -95,3 +97,13 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     held_out = quality.in_fold(F.col("doc_id"), 7, 2)
     found = code_lengths(table(spark, tables, "documents"), ~held_out)
     return found.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The passages that documents share with others, and where each stays."""
+    return repeated_passages(table(spark, tables, "documents"))
+
+
+def license_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The license notices in each document that has any."""
+    return license_notices(table(spark, tables, "documents"))

@@ -27,7 +27,7 @@ from motorshed.llm.storage import materialise
 ORDER = 6
 
 #: The most frequent keys whose values every task gets; the values of all others are joined.
-SHARED_KEYS = 2**20
+SHARED_KEYS = 2**18
 
 #: The key of the mark that ends each text. No word is empty, so it is written as an empty one.
 END_KEY = 0

@@ -38,16 +38,6 @@ def threshold_measures(
     ]
 
 
-class DuplicateZoneError(ValueError):
-    """A zone table lists the same zone more than once."""
-
-
-def require_unique(df: DataFrame, key: str = "taz", what: str = "table") -> None:
-    """Raise when ``key`` repeats in ``df`` (one small aggregation job)."""
-    if df.groupBy(key).count().where(F.col("count") > 1).limit(1).count() > 0:
-        raise DuplicateZoneError(f"{what} repeats a value of {key}")
-
-
 def zone_employment(zones: DataFrame, employment: DataFrame) -> DataFrame:
     """``(taz, emp)`` for every zone of ``zones``; jobs of other zones drop out, a zone without a row gets null."""
     return zones.select("taz").join(small_side(employment.select("taz", "emp")), "taz", "left")

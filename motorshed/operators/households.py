@@ -65,6 +65,7 @@ def attach_accessibility(
     access: DataFrame,
     placeholders: bool = True,
     access_columns: Sequence[str] = ACCESS_COLUMNS,
+    used_zones: DataFrame | None = None,
 ) -> DataFrame:
     """Keep households of accessibility zones and add their shares.
 
@@ -73,13 +74,14 @@ def attach_accessibility(
     households are joined to the zone table as the build side (broadcast, or
     salted when it is too large), and the empty zones are found from the
     distinct household zones, so the household table is not shuffled on its
-    (possibly skewed) zone alone.
+    (possibly skewed) zone alone. ``used_zones`` may name those zones where
+    they are known at less cost.
     """
     shares = access.select("taz", *access_columns)
     matched = join_dimension(households, shares, "taz", "inner", size_of=access)
     if not placeholders:
         return matched
-    used = households.select("taz").where(F.col("taz").isNotNull()).distinct()
+    used = (households if used_zones is None else used_zones).select("taz").where(F.col("taz").isNotNull()).distinct()
     empty = shares.join(used, "taz", "left_anti")
     return matched.unionByName(empty, allowMissingColumns=True).select(*matched.columns)
 
@@ -103,8 +105,7 @@ def assemble_inputs(
     zone's ``actden`` and ``jobpop`` are attached after the placeholders are
     added, so placeholders carry them too.
     """
-    zoned = assign_zone(heads, block_zone)
-    households = with_household_flags(zoned if zoned.isStreaming else spread(zoned))
+    households = with_household_flags(assign_zone(heads if heads.isStreaming else spread(heads), block_zone))
     order = households.columns
     households = attach_blockgroup(households, intersections)
     if not placeholder_zone_features:
@@ -113,7 +114,9 @@ def assemble_inputs(
         households = households.withColumns({c: F.lit(None).cast("double") for c in ZONE_COLUMNS})
     households = households.select(*order, *BLOCKGROUP_COLUMNS, *ZONE_COLUMNS)
     shares = [c for c in access.columns if c != "taz"]
-    with_access = attach_accessibility(households, access, placeholders, shares)
+    # Blocks are few beside households, so the zones in use are found from them.
+    used = assign_zone(heads.select("block_id").distinct(), block_zone).select("taz") if placeholders else None
+    with_access = attach_accessibility(households, access, placeholders, shares, used)
     if placeholder_zone_features:
         with_access = attach_zone_features(with_access.drop(*ZONE_COLUMNS), activity)
     return with_access.select(*order, *BLOCKGROUP_COLUMNS, *shares, *ZONE_COLUMNS)

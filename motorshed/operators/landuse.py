@@ -13,6 +13,7 @@ from motorshed.functions.landuse import (
     job_pop_balance,
 )
 from motorshed.operators.joins import join_dimension, small_side
+from motorshed.operators.summary import exact_sum
 
 
 def apportion_households(heads: DataFrame, block_split: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def split_share_audit(block_split: DataFrame) -> DataFrame:
     The sum is exact (decimal) and reported as a double; a block with a
     missing share is always listed.
     """
-    exact = F.sum(F.col("area_fct").cast("decimal(22,12)"))
+    exact = exact_sum("area_fct")
     per_block = block_split.groupBy("block_id").agg(
         F.count(F.lit(1)).alias("pieces"),
         exact.alias("exact_sum"),

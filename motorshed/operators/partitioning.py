@@ -12,7 +12,8 @@ def spread(df: DataFrame) -> DataFrame:
     into one cell per zone: a table stored as one row group is read by a
     single task, and every stage that follows it without a shuffle inherits
     that task. On a cluster a large table has far more splits than there are
-    cores, so this adds no shuffle there.
+    cores, so this adds no shuffle there. Call it on a scan, before any join or
+    aggregation: counting the partitions of a plan with a shuffle runs that shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -15,7 +15,14 @@ CROSSWALK_ZONE = "crosswalk"
 
 # Decimal type that holds a weight at its shortest decimal form, so that sums
 # of weighted flags are exact and rounding cannot depend on summation order.
-EXACT_WEIGHT = "decimal(22,12)"
+EXACT_WEIGHT = "decimal(28,20)"
+
+
+def exact(c: str) -> F.Column:
+    """The value at its shortest decimal form; one that does not fit ``EXACT_WEIGHT`` stops the job."""
+    value = F.col(c).cast(EXACT_WEIGHT)
+    fits = F.col(c).isNull() | (value.cast("double") == F.col(c))
+    return F.when(fits, value).otherwise(F.raise_error(F.lit(f"{c} has more digits than {EXACT_WEIGHT} holds")).cast(EXACT_WEIGHT))
 
 
 def weight_flags(df: DataFrame, fields: Sequence[str] = TOTAL_FLAGS, weight: str = SPLIT_WEIGHT) -> DataFrame:
@@ -49,7 +56,7 @@ def split_households(
 
 def exact_sum(c: str) -> F.Column:
     """Exact sum of a weighted flag: each value is taken at its shortest decimal form."""
-    return F.sum(F.col(c).cast(EXACT_WEIGHT))
+    return F.sum(exact(c))
 
 
 def totals_by(df: DataFrame, key: str, fields: Sequence[str] = TOTAL_FLAGS) -> DataFrame:
@@ -71,9 +78,10 @@ def ordered_by_key(totals: DataFrame, key: str) -> DataFrame:
 
     Totals hold one row per zone or block group, a number bounded by
     geography rather than by the data, so one task sorts them without the
-    sampling pass of a range-partitioned sort.
+    sampling pass of a range-partitioned sort. The totals themselves are still
+    merged in parallel before that task reads them.
     """
-    return totals.coalesce(1).sortWithinPartitions(key)
+    return totals.repartition(1).sortWithinPartitions(key)
 
 
 def ownership_rates(results: DataFrame, key: str = "taz", weight: str = SPLIT_WEIGHT) -> DataFrame:
@@ -82,13 +90,13 @@ def ownership_rates(results: DataFrame, key: str = "taz", weight: str = SPLIT_WE
     ``results`` are split household rows whose ``hh_veh0`` is already weighted
     and whose ``vehicles`` is not. All sums are exact decimals.
     """
-    w = F.col(weight).cast(EXACT_WEIGHT)
+    w = exact(weight)
     sums = (
         results.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(
             F.sum(w).alias("households"),
-            F.sum(w * F.col("vehicles")).alias("vehicles"),
+            F.sum(w * F.col("vehicles").cast("decimal(9,0)")).alias("vehicles"),
             exact_sum("hh_veh0").alias("zero_vehicle"),
         )
     )

@@ -279,12 +279,12 @@ __all__ = [n for n in dir() if n.endswith("_SQL")] + ["REGION_CTES"]
 
 BLOCK_SPLIT_SHARE_AUDIT_SQL = """
 SELECT block_id, CAST(count(*) AS BIGINT) AS pieces,
-       CAST(sum(CAST(area_fct AS DECIMAL(22,12))) AS DOUBLE) AS share_sum,
+       CAST(sum(CAST(CAST(area_fct AS VARCHAR) AS DECIMAL(28,20))) AS DOUBLE) AS share_sum,
        CAST(count(*) - count(area_fct) AS BIGINT) AS missing_shares
 FROM block_taz_split
 GROUP BY block_id
-HAVING count(*) > count(area_fct) OR sum(CAST(area_fct AS DECIMAL(22,12))) IS NULL
-    OR sum(CAST(area_fct AS DECIMAL(22,12))) <> 1
+HAVING count(*) > count(area_fct) OR sum(CAST(CAST(area_fct AS VARCHAR) AS DECIMAL(28,20))) IS NULL
+    OR sum(CAST(CAST(area_fct AS VARCHAR) AS DECIMAL(28,20))) <> 1
 """
 
 ACCESSIBILITY_THRESHOLD_PROFILE_SQL = with_ctes(

@@ -65,7 +65,7 @@ def results_ctes(scored_ctes_, crosswalk_zone: bool = False):
 
 def totals_sql(ctes, key: str, fields=TOTAL_FLAGS, source: str = "results") -> str:
     sums = ", ".join(
-        f"CAST(round_even(sum(CAST({c} AS DECIMAL(22,12))), 0) AS DOUBLE) AS {c}" for c in fields
+        f"CAST(round_even(sum(CAST(CAST({c} AS VARCHAR) AS DECIMAL(28,20))), 0) AS DOUBLE) AS {c}" for c in fields
     )
     return with_ctes(ctes, f"SELECT {key}, {sums} FROM {source} WHERE {key} IS NOT NULL GROUP BY {key}")
 
@@ -118,7 +118,7 @@ HOUSEHOLD_ONLY_VEHICLE_TOTALS_SQL = with_ctes(
         )
     ],
     "SELECT taz, "
-    + ", ".join(f"CAST(round_even(sum(CAST({c} AS DECIMAL(22,12))), 0) AS DOUBLE) AS {c}" for c in VEHICLE_FLAGS)
+    + ", ".join(f"CAST(round_even(sum(CAST(CAST({c} AS VARCHAR) AS DECIMAL(28,20))), 0) AS DOUBLE) AS {c}" for c in VEHICLE_FLAGS)
     + " FROM results GROUP BY taz",
 )
 
@@ -156,9 +156,9 @@ ZONE_VEHICLE_OWNERSHIP_RATES_SQL = with_ctes(
         (
             "rate_sums",
             """
-SELECT taz, sum(CAST(area_fct AS DECIMAL(22,12))) AS households,
-       sum(CAST(area_fct AS DECIMAL(22,12)) * vehicles) AS vehicles,
-       sum(CAST(hh_veh0 AS DECIMAL(22,12))) AS zero_vehicle
+SELECT taz, sum(CAST(CAST(area_fct AS VARCHAR) AS DECIMAL(28,20))) AS households,
+       sum(CAST(CAST(area_fct AS VARCHAR) AS DECIMAL(28,20)) * vehicles) AS vehicles,
+       sum(CAST(CAST(hh_veh0 AS VARCHAR) AS DECIMAL(28,20))) AS zero_vehicle
 FROM results WHERE taz IS NOT NULL GROUP BY taz
 """,
         )

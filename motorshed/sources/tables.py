@@ -82,7 +82,12 @@ class TableSet:
         if name not in self._opened:
             reader = self.spark.read
             if name in INPUT_SCHEMAS:
-                reader = reader.schema(INPUT_SCHEMAS[name])
+                # A declared column that the file lacks would read as null.
+                declared = [field.split()[0] for field in INPUT_SCHEMAS[name].split(", ")]
+                found = reader.parquet(self.path(name)).columns
+                if missing := [c for c in declared if c not in found]:
+                    raise ValueError(f"table {name} lacks the columns {', '.join(missing)}; it has {', '.join(found)}")
+                reader = self.spark.read.schema(INPUT_SCHEMAS[name])
             self._opened[name] = reader.parquet(table_path(self.root, name))
         return self._opened[name]
 
@@ -95,11 +100,6 @@ class TableSet:
         return self.table(name)
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Keep the columns named in ``mapping``, in its order, renamed to its values."""
-    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
-
-
 def by_position(df: DataFrame, names: Sequence[str], types: Sequence[str]) -> DataFrame:
     """Bind the first ``len(names)`` columns by position, whatever their headers, and cast them."""
     if len(df.columns) < len(names):

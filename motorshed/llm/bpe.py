@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from motorshed.llm.hashing import chunks
 
 #: Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 #: What str.split takes for white space and patterns do not.
 CONTROLS = re.compile("[\x1c-\x1f]")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorshed.llm import nbsvm
-from motorshed.llm.hashing import hash_words, hashed_grams
+from motorshed.llm.hashing import chunks, hash_words, hashed_grams
 
 #: Labelled texts that a classifier is fitted on at most: those whose ids have the lowest hashes.
 TRAINING_ROWS = 8000
@@ -44,6 +44,11 @@ def quality_features(texts: pa.Array) -> list[np.ndarray]:
     return [np.concatenate([g, np.flatnonzero([p > 0, t > 0]) + FEATURES - 2]) for g, p, t in zip(grams, pairs, triples, strict=True)]
 
 
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """The same texts in parts of bounded size, since a batch of long ones may be large."""
+    return (part["text"] for part in chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text"))
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves ``fold`` when divided by ``folds``."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
@@ -66,7 +71,7 @@ def train(
     """
     chosen = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("y")).filter("y in (0, 1)").dropna()
     chosen = chosen.orderBy(F.xxhash64("id"), "id", "y").limit(max_rows)
-    find = F.arrow_udf(lambda texts: pa.array(features(texts), pa.list_(pa.int32())), "array<int>")
+    find = F.arrow_udf(lambda texts: pa.array([x for part in _parts(texts) for x in features(part)], pa.list_(pa.int32())), "array<int>")
     found = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
     table = found.select("id", "y", find("text").alias("features")).toArrow().sort_by([("id", "ascending"), ("y", "ascending")])
     return nbsvm.fit([np.asarray(x.values) for x in table["features"]], table["y"].to_numpy(), FEATURES)
@@ -77,7 +82,8 @@ def scorer(spark: SparkSession, model: nbsvm.Model, features: Features) -> Calla
     shared = spark.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.chance(np.array([shared.value.margin(x) for x in features(texts)])), pa.float64())
+        margins = [shared.value.margin(x) for part in _parts(texts) for x in features(part)]
+        return pa.array(shared.value.chance(np.array(margins)), pa.float64())
 
     return F.arrow_udf(score, "double")
 

@@ -41,16 +41,18 @@ def signature(shingles: np.ndarray, bins: int = BINS) -> np.ndarray:
     edges = np.arange(bins, dtype=np.uint64) * width
     values = shingles[np.minimum(np.searchsorted(shingles, edges), len(shingles) - 1)]
     filled = values // width == np.arange(bins, dtype=np.uint64)
-    for tries in (32, 4096):
+    most = 16 * bins
+    for tries in (32, most):
         empty = np.flatnonzero(~filled)
         if not len(empty):
             break
-        probes = _probes(bins, 4096)[empty, :tries]
+        probes = _probes(bins, most)[empty, :tries]
         found = filled[probes]
         first = found.argmax(axis=1)
         lender = probes[np.arange(len(empty)), first]
         hit = found[np.arange(len(empty)), first]
-        if tries == 4096:
+        if tries == most:
+            # One case in nine million: any lender will do.
             lender, hit = np.where(hit, lender, np.flatnonzero(filled)[0]), hit | True
         values[empty[hit]] = values[lender[hit]]
         if hit.all():
@@ -69,7 +71,7 @@ def set_keys(shingles: np.ndarray) -> tuple[int, int]:
     return int(mix(shingles).sum().view(np.int64)), int(mix(~shingles).sum().view(np.int64))
 
 
-def _profile(shingle_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _profile(shingle_words: int, bins: int, band_bins: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             found = list(shingle_sets(hash_words(batch["text"]), shingle_words))
@@ -78,8 +80,8 @@ def _profile(shingle_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             bands = np.empty(0, dtype=np.int64)
             if filled.any():
                 keys[:, filled] = np.array([set_keys(s) for s in found if len(s)]).T
-                bands = band_keys(np.array([signature(s) for s in found if len(s)])).view(np.int64)
-            ends = np.concatenate([[0], np.cumsum(filled)]) * (BINS // BAND_BINS)
+                bands = band_keys(np.array([signature(s, bins) for s in found if len(s)]), band_bins).view(np.int64)
+            ends = np.concatenate([[0], np.cumsum(filled)]) * (bins // band_bins)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([len(s) for s in found], pa.int64()), pa.array(keys[0]), pa.array(keys[1]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands.ravel()))],
                 ["id", "n_shingles", "key_a", "key_b", "bands"],
@@ -159,6 +161,8 @@ def near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     similar_percent: int = SIMILAR_PERCENT,
     group_sets: int = GROUP_SETS,
+    bins: int = BINS,
+    band_bins: int = BAND_BINS,
 ) -> DataFrame:
     """Group the documents that a chain of near duplicates joins.
 
@@ -176,7 +180,7 @@ def near_duplicates(
     """
     texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     shape = "id long, n_shingles long, key_a long, key_b long, bands array<long>"
-    profile = materialise(texts.mapInArrow(_profile(shingle_words), shape))
+    profile = materialise(texts.mapInArrow(_profile(shingle_words, bins, band_bins), shape))
 
     # Documents with equal sets are one node from here on, however many there are.
     filled = profile.filter("n_shingles > 0 and id is not null")

@@ -189,7 +189,9 @@ def near_duplicates(
     candidates = materialise(_candidates(classes, group_sets))
 
     wanted = candidates.select("node").distinct().join(classes, "node").select("node", "key_a", F.col("first_id").alias("id"))
-    sets = texts.join(wanted, "id").select("node", "key_a", "text").mapInArrow(_sets(shingle_words), "node long, shingles array<long>")
+    # Rows that repeat an id and text bring their set once.
+    needed = texts.join(wanted, "id").withColumn("copy", F.xxhash64("text")).dropDuplicates(["node", "copy"])
+    sets = needed.select("node", "key_a", "text").mapInArrow(_sets(shingle_words), "node long, shingles array<long>")
     links = candidates.join(sets, "node").groupBy("bucket", "part").applyInArrow(_verify(similar_percent), "a long, b long")
 
     joined = classes.join(connected_components(links), "node", "left").select("key_a", "key_b", "first_id", F.coalesce("component", "node").alias("component"))

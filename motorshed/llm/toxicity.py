@@ -28,7 +28,7 @@ TOXIC = 0.3
 MEANT = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"}
 
 #: Words with signs between letters, letters set apart one by one, or a letter three times in a row.
-DISGUISED = re.compile(r"(?<!\w)(?:[^\W\d_](?:[ .\-_*][^\W\d_]){3,}(?!\w)|[^\W_]*[^\W\d_][0-9@$!|+*]++[^\W\d_][^\W_]*|[0-9@$!|+*]{1,3}[^\W\d_]{2,}[^\W_]*)|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
+DISGUISED = re.compile(r"(?<!\w)(?:[^\W\d_](?:[ .\-_*][^\W\d_]){3,}(?!\w)|[^\W_]*[^\W\d_][0-9@$!|+*]++[^\W\d_][^\W_]*|[0-9@$!|+*]{1,3}[^\W\d_]{2,}[^\W_]*)|(?<![^\W\d_])[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
 
 #: Cost, as a logarithm, of a sign for a letter and of a letter that only repeats the one before.
 SIGN_COST, REPEAT_COST = -1.5, -0.5

@@ -145,7 +145,7 @@ def _verify(percent: int) -> Callable[[pa.Table], pa.Table]:
 def _candidates(classes: DataFrame, group_sets: int) -> DataFrame:
     """Which sets meet in which task: (bucket, part, node), one row for each set and meeting."""
     members = classes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.hash("node").cast("long")).alias("who")).filter("n > 1")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")).filter("n > 1")
     # Similar sets share many bands: of buckets with the same members one is enough.
     buckets = buckets.groupBy("n", "who").agg(F.min("bucket").alias("bucket"))
     parts = F.ceil(F.col("n") / group_sets).cast("int")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorshed.defaults import HOUSEHOLD_FIELDS
+from motorshed.defaults import HOUSEHOLD_FIELDS, INCOME_BREAKS
 from motorshed.functions.flags import household_flags
 from motorshed.operators.joins import join_dimension
 from motorshed.operators.partitioning import spread
@@ -35,9 +35,32 @@ def assign_zone(heads: DataFrame, block_zone: DataFrame) -> DataFrame:
     return joined.select(*heads.columns, "taz")
 
 
-def with_household_flags(households: DataFrame) -> DataFrame:
+def clean_households(persons: DataFrame) -> DataFrame:
+    """One row per household of the person file, in the form of a head row.
+
+    Rows that repeat a person count once. The head is the member with the
+    lowest number, number 1 before all others, then the lowest person id; the
+    household fields are the head's. ``members`` counts the persons and
+    ``issue`` says where the file had ``no_head`` or ``several_heads``.
+    """
+    fields = [c for c in HOUSEHOLD_FIELDS if c != "hid"]
+    people = persons.groupBy("hid", "person_id").agg(F.min(F.struct("person_num", *fields)).alias("own"))
+    first = F.col("own.person_num") == 1
+    households = people.groupBy("hid").agg(
+        F.min_by("own", F.struct(~first, F.col("own.person_num"), F.col("person_id"))).alias("head"),
+        F.count("*").alias("members"),
+        F.count_if(first).alias("heads"),
+    )
+    issue = F.when(F.col("heads") == 0, "no_head").when(F.col("heads") > 1, "several_heads")
+    return households.select(
+        "hid", F.lit(1).cast("bigint").alias("person_num"), *[f"head.{c}" for c in fields], "members", issue.alias("issue")
+    )
+
+
+def with_household_flags(households: DataFrame, income_breaks: Sequence[float] = INCOME_BREAKS) -> DataFrame:
     """Add the size, worker and income flags computed from each row alone."""
-    return households.withColumns(household_flags(F.col("persons"), F.col("workers"), F.col("hh_inc")))
+    flags = household_flags(F.col("persons"), F.col("workers"), F.col("hh_inc"), income_breaks=income_breaks)
+    return households.withColumns(flags)
 
 
 def attach_blockgroup(households: DataFrame, intersections: DataFrame) -> DataFrame:
@@ -94,6 +117,7 @@ def assemble_inputs(
     activity: DataFrame,
     placeholders: bool = True,
     placeholder_zone_features: bool = False,
+    income_breaks: Sequence[float] = INCOME_BREAKS,
 ) -> DataFrame:
     """The model input: one row per household head and whole-block zone, with flags and features.
 
@@ -105,7 +129,8 @@ def assemble_inputs(
     zone's ``actden`` and ``jobpop`` are attached after the placeholders are
     added, so placeholders carry them too.
     """
-    households = with_household_flags(assign_zone(heads if heads.isStreaming else spread(heads), block_zone))
+    households = assign_zone(heads if heads.isStreaming else spread(heads), block_zone)
+    households = with_household_flags(households, income_breaks)
     order = households.columns
     households = attach_blockgroup(households, intersections)
     if not placeholder_zone_features:

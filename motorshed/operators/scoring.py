@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from motorshed.defaults import VEHICLE_FLAGS
 from motorshed.functions.flags import vehicle_flags
-from motorshed.functions.model import ModelSpec, check_terms, linear_predictor, poisson_count, require_terms
+from motorshed.functions.model import ModelSpec, check_terms, linear_predictor, poisson_count, require_terms, shipped_spec
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -59,3 +59,20 @@ def score_custom_model(inputs: DataFrame, scorer: Scorer) -> DataFrame:
     split and totals downstream do not depend on how they were predicted.
     """
     return fill_missing(inputs).transform(scorer)
+
+
+def ownership_chances(inputs: DataFrame, spec: ModelSpec | None = None) -> DataFrame:
+    """A scorer that keeps the spread of the count: the chances of 0, 1, 2 and 3 or more vehicles.
+
+    ``vehicles`` is the mean of a Poisson count; the vehicle class columns are
+    chances that add up to 1.
+    """
+    spec = spec or shipped_spec()
+    require_terms(spec, inputs.columns)
+    mean = F.col("vehicles")
+    # Beyond this mean the chance of so few vehicles is too small for a double.
+    few = lambda term: F.when(mean > 700, F.lit(0.0)).otherwise(F.exp(-mean) * term)
+    chances = dict(zip(VEHICLE_FLAGS, (few(F.lit(1.0)), few(mean), few(mean * mean / 2)), strict=False))
+    scored = inputs.withColumn("vehicles", F.exp(linear_predictor(spec))).withColumns(chances)
+    most = F.greatest(F.lit(0.0), 1 - sum((F.col(c) for c in chances), F.lit(0.0)))
+    return scored.withColumn(VEHICLE_FLAGS[3], most)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -158,3 +158,32 @@ def matrix_to_od(rows: DataFrame, index: DataFrame, cells: str = "cells") -> Dat
         "core", "orig", F.posexplode(cells).alias("pos", "time")
     )
     return exploded.join(dests, "pos").select("core", "orig", "dest", "time")
+
+
+def zone_index(zones: DataFrame) -> DataFrame:
+    """``taz`` and ``row_offset``: each zone's position from 0 in order of id.
+
+    One list of all zones, as long as one matrix row.
+    """
+    ordered = zones.agg(F.array_sort(F.collect_set("taz")).alias("ids"))
+    return ordered.select(F.posexplode("ids").alias("row_offset", "taz")).select("taz", "row_offset")
+
+
+def od_to_matrix(cells: DataFrame, index: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+    """Full matrices ``core, row_offset, taz, cells`` from a long table ``mode, orig, dest, time``.
+
+    ``sources`` names the core of each mode. Every index zone has a row of
+    as many cells as there are zones; a pair that is not in the table is null.
+    """
+    size = index.agg(F.count("*").cast("int")).scalar()
+    cores = F.explode(F.array(*[F.lit(c) for c in sources.values()]))
+    empty = index.select(cores.alias("core"), "row_offset", F.explode(F.sequence(F.lit(0), size - 1)).alias("at"), F.lit(None).cast("double").alias("time"))
+    core = F.create_map(*[F.lit(x) for pair in sources.items() for x in pair])[F.col("mode")]
+    placed = cells.join(small_side(index.withColumnsRenamed({"taz": "orig"})), "orig").join(
+        small_side(index.withColumnsRenamed({"taz": "dest", "row_offset": "at"})), "dest"
+    )
+    full = placed.select(core.alias("core"), "row_offset", "at", "time").unionByName(empty)
+    full = full.groupBy("core", "row_offset", "at").agg(F.max("time").alias("time"))
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct("at", "time"))), lambda x: x["time"])
+    rows = full.groupBy("core", "row_offset").agg(ordered.alias("cells"))
+    return rows.join(small_side(index), "row_offset").select("core", "row_offset", "taz", "cells")

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorshed.defaults import SPLIT_WEIGHT, TOTAL_FLAGS
-from motorshed.operators.joins import join_dimension
+from motorshed.defaults import INCOME_FLAGS, SIZE_FLAGS, SPLIT_WEIGHT, TOTAL_FLAGS, VEHICLE_FLAGS, WORKER_FLAGS
+from motorshed.operators.joins import declare_bound, join_dimension
 
 HOUSEHOLD_ZONE = "household"
 CROSSWALK_ZONE = "crosswalk"
@@ -73,6 +73,31 @@ def totals_by(df: DataFrame, key: str, fields: Sequence[str] = TOTAL_FLAGS) -> D
     )
 
 
+def sums_by(df: DataFrame, key: str, fields: Sequence[str] = TOTAL_FLAGS) -> DataFrame:
+    """Per ``key``: plain sums of ``fields``, not rounded; a missing value adds nothing."""
+    sums = [F.coalesce(F.sum(c), F.lit(0.0)).cast("double").alias(c) for c in fields]
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*sums)
+
+
+def cross_classify(scored: DataFrame, block_split: DataFrame, weight: str = SPLIT_WEIGHT) -> DataFrame:
+    """Weighted ``households`` per zone and combination of size, worker, income and vehicle class.
+
+    A class is the name of the flag that is set, or ``none``. Households are
+    counted per block before the crosswalk join, and a household keeps its
+    zone whatever pieces its block has, so each block needs only the sum of
+    its shares. Households whose block is not in the crosswalk drop.
+    """
+    families = {"size_class": SIZE_FLAGS, "worker_class": WORKER_FLAGS, "income_class": INCOME_FLAGS, "vehicle_class": VEHICLE_FLAGS}
+    named = {
+        name: F.coalesce(*[F.when(F.col(c) == 1, F.lit(c)) for c in flags], F.lit("none")) for name, flags in families.items()
+    }
+    counts = scored.withColumns(named).groupBy("taz", "block_id", *families).agg(F.count("*").alias("n"))
+    shares = block_split.groupBy("block_id").agg(F.coalesce(exact_sum(weight), F.lit(0)).cast(EXACT_WEIGHT).alias("share"))
+    joined = join_dimension(counts, declare_bound(shares, block_split), "block_id")
+    weighted = F.sum(F.col("n").cast("decimal(10,0)") * F.col("share")).cast("double")
+    return joined.groupBy("taz", *families).agg(weighted.alias("households"))
+
+
 def ordered_by_key(totals: DataFrame, key: str) -> DataFrame:
     """Totals in one partition sorted by ``key``, to be written as one ordered file.
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorshed.plans import features, features_sql, model, model_sql, skims, skims_sql
+from motorshed.plans import estimation, features, features_sql, model, model_sql, skims, skims_sql
 from motorshed.streaming import households as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -52,6 +52,14 @@ JOBS: dict[str, Job] = {
     "regional_vehicle_distribution": model.regional_vehicle_distribution,
     "zone_vehicle_ownership_rates": model.zone_vehicle_ownership_rates,
     "vehicle_totals_by_county": model.vehicle_totals_by_county,
+    "export_skim_matrices": skims.export_skim_matrices,
+    "clean_households": features.clean_households,
+    "run_user_model": model.run_user_model,
+    "expected_vehicle_totals": model.expected_vehicle_totals,
+    "zone_household_crosstab": model.zone_household_crosstab,
+    "compare_transit_scenario": model.compare_transit_scenario,
+    "estimate_vehicle_model": estimation.estimate_vehicle_model,
+    "validate_vehicle_model": estimation.validate_vehicle_model,
     "stream_household_scoring": streams.stream_household_scoring,
     "stream_zone_vehicle_totals": streams.stream_zone_vehicle_totals,
 }

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorshed.defaults import AUTO_CORE, STATE_FIPS, TRANSIT_CORE
+from motorshed.defaults import AUTO_CORE, AUTO_THRESHOLDS, INCOME_BREAKS, STATE_FIPS, TRANSIT_CORE, TRANSIT_THRESHOLDS
 from motorshed.operators import accessibility as acc
 from motorshed.operators import households as hh
 from motorshed.operators import landuse as lu
@@ -71,10 +71,12 @@ def model_input_table(
     activity: DataFrame,
     intersections: DataFrame,
     placeholders: bool = True,
+    income_breaks: Sequence[float] = INCOME_BREAKS,
 ) -> DataFrame:
     """One model-input row per household head of an accessibility zone, plus placeholders."""
+    heads = hh.household_heads(t.synth_persons)
     return hh.assemble_inputs(
-        hh.household_heads(t.synth_persons), t.block_taz_whole, intersections, access, activity, placeholders
+        heads, t.block_taz_whole, intersections, access, activity, placeholders, income_breaks=income_breaks
     )
 
 
@@ -88,28 +90,36 @@ class Features:
     model_input: DataFrame
 
 
-def write_feature_tables(ctx: JobContext, access: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def write_feature_tables(
+    ctx: JobContext, access: DataFrame | None = None, zones: DataFrame | None = None, state: int = STATE_FIPS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write the accessibility, activity density and intersection density tables; return them as written.
 
     ``access`` replaces the accessibility from the exported matrices (the
-    all-steps run passes the one from its freshly built skims).
+    all-steps run passes the one from its freshly built skims); it has at most
+    one row for each of ``zones``, by default those of the exported matrices.
     """
     t = ctx.tables
-    if access is None:
-        access, zones = accessibility_table(t), t.zone_skim_index
-    else:
-        zones = sk.select_zones(t.taz_zones)
+    access = accessibility_table(t) if access is None else access
+    zones = t.zone_skim_index if zones is None else zones
     # The tables as written keep the size bounds of the tables they were built from.
     access = declare_bound(ctx.write(access, "accessibility"), zones)
     activity = declare_bound(ctx.write(activity_table(t), "activity_density"), t.taz_land_area)
-    intersections = declare_bound(ctx.write(intersections_table(t), "intersection_density"), t.smart_location)
+    intersections = declare_bound(ctx.write(intersections_table(t, state), "intersection_density"), t.smart_location)
     return access, activity, intersections
 
 
-def write_features(ctx: JobContext, access: DataFrame | None = None) -> Features:
+def write_features(
+    ctx: JobContext,
+    access: DataFrame | None = None,
+    zones: DataFrame | None = None,
+    state: int = STATE_FIPS,
+    income_breaks: Sequence[float] = INCOME_BREAKS,
+) -> Features:
     """The preprocessing job: write the three feature tables, then the model input built from them."""
-    access, activity, intersections = write_feature_tables(ctx, access)
-    model_input = ctx.write(model_input_table(ctx.tables, access, activity, intersections), "model_input")
+    access, activity, intersections = write_feature_tables(ctx, access, zones, state)
+    inputs = model_input_table(ctx.tables, access, activity, intersections, income_breaks=income_breaks)
+    model_input = ctx.write(inputs, "model_input")
     return Features(access, activity, intersections, model_input)
 
 
@@ -163,9 +173,16 @@ def accessibility_threshold_profile(spark: SparkSession, data_root: str, max_min
     return acc.accessibility_profile(t.skim_matrix_rows, t.zone_skim_index, employment(t), max_minutes)
 
 
-def built_skim_accessibility(t: TableSet, auto: DataFrame, transit: DataFrame, region_zones: DataFrame) -> DataFrame:
+def built_skim_accessibility(
+    t: TableSet,
+    auto: DataFrame,
+    transit: DataFrame,
+    region_zones: DataFrame,
+    auto_thresholds: Sequence[float] = AUTO_THRESHOLDS,
+    transit_thresholds: Sequence[float] = TRANSIT_THRESHOLDS,
+) -> DataFrame:
     """Job accessibility per region zone from the composite region skims."""
-    measures = acc.threshold_measures(auto_source="auto", transit_source="transit")
+    measures = acc.threshold_measures(auto_thresholds, transit_thresholds, "auto", "transit")
     access = acc.od_accessibility(sk.composite_times(auto, transit), region_zones, employment(t), measures)
     return declare_bound(access, region_zones)
 
@@ -221,6 +238,16 @@ def household_heads(spark: SparkSession, data_root: str) -> DataFrame:
     return hh.household_heads(JobContext(spark, data_root, "household_heads").tables.synth_persons)
 
 
+def clean_households(spark: SparkSession, data_root: str) -> DataFrame:
+    """The person file repaired to one marked row per household, written as the job's ``households`` table.
+
+    A model run reads that table in place of the person file when its path is
+    given as ``households``.
+    """
+    ctx = JobContext(spark, data_root, "clean_households")
+    return ctx.write(hh.clean_households(ctx.tables.synth_persons), "households")
+
+
 def household_zone_assignment(spark: SparkSession, data_root: str) -> DataFrame:
     """Each household head with its whole-block zone, or null."""
     t = JobContext(spark, data_root, "household_zone_assignment").tables

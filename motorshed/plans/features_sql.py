@@ -318,3 +318,16 @@ LEFT JOIN profile_steps s ON s.taz = g.taz AND s.mode = g.mode AND s.minutes = g
 CROSS JOIN acc_total t
 """,
 )
+
+CLEAN_HOUSEHOLDS_SQL = """
+WITH people AS (SELECT DISTINCT ON (person_id) * FROM synth_persons),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY hid ORDER BY (person_num = 1) DESC, person_num, person_id) AS place,
+    count(*) OVER (PARTITION BY hid) AS members,
+    count(*) FILTER (person_num = 1) OVER (PARTITION BY hid) AS heads
+  FROM people
+)
+SELECT hid, CAST(1 AS BIGINT) AS person_num, blockgroup_id, block_id, persons, workers, hh_inc, members,
+  CASE WHEN heads = 0 THEN 'no_head' WHEN heads > 1 THEN 'several_heads' END AS issue
+FROM ranked WHERE place = 1
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from motorshed.defaults import SHIPPED_COEFFICIENTS, TOTAL_FLAGS, VEHICLE_FLAGS
+from motorshed.defaults import INCOME_FLAGS, SHIPPED_COEFFICIENTS, SIZE_FLAGS, TOTAL_FLAGS, VEHICLE_FLAGS, WORKER_FLAGS
 from motorshed.plans.features_sql import (
     BUILT_ACCESS_CTES,
     FLAG_COLUMNS,
@@ -177,3 +177,30 @@ VEHICLE_TOTALS_BY_COUNTY_SQL = totals_sql(
     "county_fips",
     source="county_results",
 )
+
+
+def _class_name(flags) -> str:
+    return "CASE " + " ".join(f"WHEN {c} = 1 THEN '{c}'" for c in flags) + " ELSE 'none' END"
+
+
+ZONE_HOUSEHOLD_CROSSTAB_SQL = with_ctes(
+    SCORED_CTES,
+    f"""
+SELECT taz, {_class_name(SIZE_FLAGS)} AS size_class, {_class_name(WORKER_FLAGS)} AS worker_class,
+  {_class_name(INCOME_FLAGS)} AS income_class, {_class_name(VEHICLE_FLAGS)} AS vehicle_class,
+  coalesce(sum(area_fct), 0) AS households
+FROM (SELECT s.*, b.area_fct FROM scored s JOIN block_taz_split b USING (block_id))
+GROUP BY ALL
+""",
+)
+
+EXPECTED_VEHICLE_TOTALS_SQL = with_ctes(
+    SCORED_CTES,
+    """
+SELECT taz, coalesce(sum(area_fct * m), 0) AS vehicles, coalesce(sum(area_fct * exp(-m)), 0) AS hh_veh0,
+  coalesce(sum(area_fct * exp(-m) * m), 0) AS hh_veh1, coalesce(sum(area_fct * exp(-m) * m * m / 2), 0) AS hh_veh2,
+  coalesce(sum(area_fct * (1 - exp(-m) * (1 + m + m * m / 2))), 0) AS hh_veh3p
+FROM (SELECT s.taz, exp(s.log_veh) AS m, b.area_fct FROM scored s JOIN block_taz_split b USING (block_id))
+GROUP BY taz
+""",
+)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorshed.defaults import REGION
+from motorshed.defaults import AUTO_CORE, REGION, TRANSIT_CORE
 from motorshed.operators import skims as sk
+from motorshed.operators.joins import declare_bound
 from motorshed.plans.context import JobContext
 from motorshed.sources.sinks import write_skim
 
@@ -61,6 +62,18 @@ def export_skims(spark: SparkSession, data_root: str, region: str = REGION) -> D
     return sk.composite_times(auto, transit)
 
 
+def export_skim_matrices(spark: SparkSession, data_root: str, region: str = REGION) -> DataFrame:
+    """Both composite skims as full matrices, written as ``skim_matrix_rows`` beside their ``zone_skim_index``."""
+    ctx = JobContext(spark, data_root, "export_skim_matrices")
+    t = ctx.tables
+    zones = sk.select_zones(t.taz_zones, region)
+    index = declare_bound(ctx.write(sk.zone_index(zones), "zone_skim_index"), t.taz_zones)
+    auto = sk.build_auto_skim(t.taz_zones, t.auto_skim, region)
+    transit = sk.build_transit_skim(t.taz_zones, t.transit_skim, region)
+    cores = {"auto": AUTO_CORE, "transit": TRANSIT_CORE}
+    return ctx.write(sk.od_to_matrix(sk.composite_times(auto, transit), index, cores), "skim_matrix_rows")
+
+
 def matrix_rows_to_od(spark: SparkSession, data_root: str) -> DataFrame:
     """Exported dense matrix rows as a long table labelled with zone ids."""
     t = JobContext(spark, data_root, "matrix_rows_to_od").tables

@@ -46,9 +46,10 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as headed CSV part files; ``mode="overwrite"`` replaces an existing folder."""
-    df.write.mode(mode).option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as headed CSV part files and return the written table; ``mode="overwrite"`` replaces an existing folder."""
+    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    return df.sparkSession.read.schema(df.schema).option("header", True).option("escape", '"').csv(path)
 
 
 def write_skim(od: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

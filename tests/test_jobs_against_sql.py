@@ -16,8 +16,19 @@ SQL = result_sql()
 CHECKED = sorted(name for name in JOBS if name in SQL)
 
 
-def test_every_job_but_the_term_check_has_sql():
-    assert set(JOBS) - set(SQL) == {"check_model_terms"}
+# These are tested by what their results must satisfy.
+WITHOUT_SQL = {
+    "check_model_terms",
+    "compare_transit_scenario",
+    "estimate_vehicle_model",
+    "export_skim_matrices",
+    "run_user_model",
+    "validate_vehicle_model",
+}
+
+
+def test_all_other_jobs_have_sql():
+    assert set(JOBS) - set(SQL) == WITHOUT_SQL
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -139,6 +139,30 @@ EXPECTED = {
         "taz bigint, households double, vehicles double, vehicles_per_household double, "
         "zero_vehicle_share double"
     ),
+    "clean_households": (
+        "hid bigint, person_num bigint, blockgroup_id bigint, block_id bigint, persons bigint, workers bigint, "
+        "hh_inc double, members bigint, issue string"
+    ),
+    "compare_transit_scenario": (
+        "taz bigint, households bigint, base_pctemp30t double, scenario_pctemp30t double, base_vehicles double, "
+        "scenario_vehicles double"
+    ),
+    "estimate_vehicle_model": "ord int, term string, coefficient double",
+    "expected_vehicle_totals": (
+        "taz bigint, vehicles double, hh_veh0 double, hh_veh1 double, hh_veh2 double, hh_veh3p double"
+    ),
+    "export_skim_matrices": "core string, row_offset int, taz bigint, cells array<double>",
+    "run_user_model": (
+        "taz bigint, hh_veh0 double, hh_veh1 double, hh_veh2 double, hh_veh3 double, hh_veh4p double"
+    ),
+    "validate_vehicle_model": (
+        "model string, households bigint, mean_observed double, mean_expected double, mean_abs_error double, "
+        "class_accuracy double"
+    ),
+    "zone_household_crosstab": (
+        "taz bigint, size_class string, worker_class string, income_class string, vehicle_class string, "
+        "households double"
+    ),
 }
 
 

@@ -2,7 +2,8 @@
 
 A word with digits or signs among its letters, with letters spaced out or drawn
 out, is a lattice of letters that may have been meant. The Viterbi path through
-it that a character language model finds likeliest replaces the word.
+it that a character language model finds likeliest replaces the word. Scores
+rest on how words begin, since insults share their stems and not their endings.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorshed.llm import nbsvm
-from motorshed.llm.hashing import LOWER, chunks, hashed_grams, utf8
-from motorshed.llm.quality import FEATURES, GRAM_BYTES
+from motorshed.llm.hashing import BYTE_VALUES, LOWER, PUNCTUATION, chunks, distinct, hash_words, mix, utf8, weights
+from motorshed.llm.quality import FEATURES
 
 #: Chance from which a text counts as toxic.
 TOXIC = 0.3
 
+#: Bytes of the beginnings of a word that are its features; shorter words have none of that length.
+BEGINNINGS = (4, 5, 6, 7, 8)
+
 #: Signs that stand for letters in disguised words.
 MEANT = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou"}
 
@@ -91,10 +95,28 @@ class Restorer:
         return DISGUISED.sub(lambda m: self.word(m[0]), text)
 
 
+def word_beginnings(texts: pa.Array, sizes: tuple[int, ...] = BEGINNINGS) -> list[np.ndarray]:
+    """Each text's distinct word beginnings of the given numbers of bytes, as sorted numbers below ``FEATURES``."""
+    words = hash_words(texts, PUNCTUATION)
+    owner, lengths = words.text_of_word(), words.ends - words.starts
+    numbers, owners = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)]
+    for size in sizes:
+        long_enough = np.flatnonzero(lengths >= size)
+        total = np.zeros(len(long_enough), dtype=np.uint64)
+        for k, weight in enumerate(weights(size, seed=5)):
+            total += BYTE_VALUES[words.data[words.starts[long_enough] + k]] * weight
+        numbers.append(((mix(total) >> np.uint64(32)) * np.uint64(FEATURES) >> np.uint64(32)).astype(np.int32))
+        owners.append(owner[long_enough])
+    found, owner = np.concatenate(numbers), np.concatenate(owners)
+    found = found[np.argsort(owner, kind="stable")]
+    bounds = np.cumsum(np.bincount(owner, minlength=len(texts)))
+    return [distinct(part) for part in np.split(found, bounds[:-1])] if len(texts) else []
+
+
 def _features(restorer: Restorer, texts: pa.Array) -> list[np.ndarray]:
-    """Distinct byte n-grams of the restored texts in lower case."""
+    """The word beginnings of the restored texts in lower case."""
     restored = [restorer(t or "").lower() for t in texts.to_pylist()]
-    return hashed_grams(pa.array(restored, pa.large_string()), GRAM_BYTES, FEATURES)
+    return word_beginnings(pa.array(restored, pa.large_string()))
 
 
 _restorers: dict[int, Restorer] = {}

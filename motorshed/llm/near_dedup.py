@@ -130,7 +130,7 @@ def star_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             labels[labels == label] = labels[centre]
 
 
-def _verify(percent: int) -> Callable[[pa.Table], pa.Table]:
+def verify(percent: int) -> Callable[[pa.Table], pa.Table]:
     def verify(group: pa.Table) -> pa.Table:
         nodes = group["node"].to_numpy()
         column = group["shingles"].combine_chunks()
@@ -142,7 +142,7 @@ def _verify(percent: int) -> Callable[[pa.Table], pa.Table]:
     return verify
 
 
-def _candidates(classes: DataFrame, group_sets: int) -> DataFrame:
+def bucket_meetings(classes: DataFrame, group_sets: int) -> DataFrame:
     """Which sets meet in which task: (bucket, part, node), one row for each set and meeting."""
     members = classes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")).filter("n > 1")
@@ -186,13 +186,13 @@ def near_duplicates(
     filled = profile.filter("n_shingles > 0 and id is not null")
     classes = filled.groupBy("key_a", "key_b").agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands"))
     classes = materialise(classes.withColumn("node", F.monotonically_increasing_id()))
-    candidates = materialise(_candidates(classes, group_sets))
+    candidates = materialise(bucket_meetings(classes, group_sets))
 
     wanted = candidates.select("node").distinct().join(classes, "node").select("node", "key_a", F.col("first_id").alias("id"))
     # Rows that repeat an id and text bring their set once.
     needed = texts.join(wanted, "id").withColumn("copy", F.xxhash64("text")).dropDuplicates(["node", "copy"])
     sets = needed.select("node", "key_a", "text").mapInArrow(_sets(shingle_words), "node long, shingles array<long>")
-    links = candidates.join(sets, "node").groupBy("bucket", "part").applyInArrow(_verify(similar_percent), "a long, b long")
+    links = candidates.join(sets, "node").groupBy("bucket", "part").applyInArrow(verify(similar_percent), "a long, b long")
 
     joined = classes.join(connected_components(links), "node", "left").select("key_a", "key_b", "first_id", F.coalesce("component", "node").alias("component"))
     joined = materialise(joined)

@@ -17,15 +17,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorshed.llm.filters import filter_of, passes
 from motorshed.llm.hashing import PUNCTUATION, Words, chunks, hash_runs, hash_words
 from motorshed.llm.storage import materialise
 
 #: Words of a window, the shortest shared passage that counts, and words of a fingerprint's k-gram.
 WINDOW_WORDS, GRAM_WORDS = 10, 5
 
-#: Bits of the filter that spares most windows the join. Its size is fixed; more fingerprints only let more windows pass.
-FILTER_BITS = 2**25
-
 WINDOWS = "array<struct<print:long,window:long,start:int,words:int>>"
 
 
@@ -59,28 +57,16 @@ def _item_windows(window_words: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return find
 
 
-def _filter_of(prints: DataFrame) -> np.ndarray:
-    """A table of ``FILTER_BITS`` bits, as 64-bit words, in which the slot of each fingerprint is set."""
-    slot = F.pmod("print", F.lit(FILTER_BITS))
-    packed = prints.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
-    found = packed.toArrow()
-    bits = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bits
-
-
 def _document_windows(bits: Broadcast, lengths: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each document's word count and those of its windows whose fingerprint passes the filter."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = bits.value
         for batch in chunks(batches, "text"):
             words = hash_words(batch["text"], PUNCTUATION)
             parts = []
             for length in lengths:
                 starts, prints, windows = fingerprints(words, length)
-                slots = prints % np.uint64(FILTER_BITS)
-                passed = np.flatnonzero(table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
+                passed = np.flatnonzero(passes(bits.value, prints))
                 parts.append((starts[passed], prints[passed], windows[passed], np.full(len(passed), length)))
             starts, prints, windows, sizes = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.int64),) * 4
             owner = np.searchsorted(words.bounds, starts, side="right") - 1
@@ -121,7 +107,7 @@ def benchmark_overlap(
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text"))
     items = items.mapInArrow(_item_windows(window_words), "item string, print long, window long, words int")
     lengths = [row[0] for row in items.select("words").distinct().collect()]
-    bits = documents.sparkSession.sparkContext.broadcast(_filter_of(items))
+    bits = documents.sparkSession.sparkContext.broadcast(filter_of(items, "print"))
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     rows = texts.mapInArrow(_document_windows(bits, lengths), f"id {kind}, n_words long, windows {WINDOWS}")

@@ -142,14 +142,18 @@ def verify(percent: int) -> Callable[[pa.Table], pa.Table]:
     return verify
 
 
-def bucket_meetings(classes: DataFrame, group_sets: int) -> DataFrame:
-    """Which sets meet in which task: (bucket, part, node), one row for each set and meeting."""
-    members = classes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")).filter("n > 1")
+def bucket_meetings(classes: DataFrame, group_sets: int, home: str = "node") -> DataFrame:
+    """Which sets meet in which task: (bucket, part, node), one row for each set and meeting.
+
+    Buckets whose members all have the same ``home`` are left out.
+    """
+    members = classes.select("node", F.col(home).alias("home"), F.posexplode("bands").alias("band", "value")).select("node", "home", F.xxhash64("band", "value").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"), F.min("home").alias("low"), F.max("home").alias("high"))
+    buckets = buckets.filter("low < high")
     # Similar sets share many bands: of buckets with the same members one is enough.
     buckets = buckets.groupBy("n", "who").agg(F.min("bucket").alias("bucket"))
     parts = F.ceil(F.col("n") / group_sets).cast("int")
-    own = F.pmod(F.xxhash64("node", "bucket"), parts).cast("int")
+    own = F.pmod(F.xxhash64("node", "home", "bucket"), parts).cast("int")
     meetings = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.least(k, own) * parts + F.greatest(k, own))
     return members.join(buckets, "bucket").select("bucket", "node", F.explode(meetings).alias("part"))
 

@@ -1,10 +1,10 @@
-"""License notices in texts, in DataFrame functions only.
+"""License notices and license texts in texts, in DataFrame functions only.
 
-Overlapping windows of a text are looked up by MinHash bands among the notices'
-own signatures; what a band finds is verified by how many of the notice's word
-shingles the window contains. Shingles that no notice has are left out before
-hashing: they say nothing about containment, and without them a window that
-holds a whole notice has its very signature, so that every band finds it.
+Every word shingle of a text is looked up among those of all notices. What is
+found is counted for each notice by itself, in overlapping windows twice as long
+as the notice, so a notice that is there as a whole is always found, whatever
+stands beside it. Licenses borrow from each other: one of which nothing is there
+but what belongs to another that is there more fully is not reported.
 """
 
 from __future__ import annotations
@@ -26,11 +26,8 @@ NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain",
 }
 
-#: Words of a shingle, the share of a notice's shingles that must be there, words of a window (each begins half a window after the last).
-SHINGLE_WORDS, CONTAINED, WINDOW_WORDS = 5, 0.75, 64
-
-#: Bands of two rows each: a window with three quarters of a notice is found in all but 1 of 700 cases, a whole one always.
-BANDS, ROWS = 8, 2
+#: Words of a shingle, the share of a notice's shingles that must be there, the least words between the beginnings of two windows.
+SHINGLE_WORDS, CONTAINED, STEP_WORDS = 5, 0.75, 32
 
 
 def shingles(text: Column) -> Column:
@@ -41,41 +38,41 @@ def shingles(text: Column) -> Column:
     return F.transform(runs, lambda r: F.xxhash64(r))
 
 
-def bands(found: Column) -> Column:
-    """A key for each band of a shingle set's MinHash signature."""
-    smallest = lambda seed: F.array_min(F.transform(found, lambda h: F.xxhash64(h, F.lit(seed))))
-    return F.array(*(F.xxhash64(F.lit(b), *(smallest(b * ROWS + r) for r in range(ROWS))) for b in range(BANDS)))
-
-
-def notice_table(like: DataFrame, notices: dict[str, str]) -> DataFrame:
-    """One row for each notice with its shingle set."""
-    table = like.sparkSession.createDataFrame(list(notices.items()), "license string, notice string")
-    return table.select("license", F.array_distinct(shingles(F.col("notice"))).alias("wanted"))
+def notice_shingles(like: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
+    """One row for each notice and distinct shingle of it, with their number and the step of the notice's windows."""
+    table = like.sparkSession.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, wording string")
+    table = table.select("notice", "license", shingles(F.col("wording")).alias("runs"))
+    step = F.greatest(F.size("runs") + SHINGLE_WORDS - 1, F.lit(STEP_WORDS))
+    return table.select("notice", "license", step.alias("step"), F.size(F.array_distinct("runs")).alias("wanted"), F.explode(F.array_distinct("runs")).alias("h"))
 
 
 def license_notices(documents: DataFrame, notices: dict[str, str] | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Find license notices in every text.
+    """Find license notices and license texts in every text.
 
-    Returns one row for each document and notice it has: the id, ``license``,
-    ``contained`` (largest share of the notice's shingles in one window) and ``at`` (number of the
-    first word of the first such window's first shingle). Notices have at least five words
-    and at most half a window.
+    Returns one row for each document and license it has: the id, ``license``,
+    ``contained`` (largest share of a notice's shingles in one window) and ``at`` (number of the
+    first word of the notice's first shingle in the first such window). Notices have at least five words.
 
     A null or empty text has none. Rows that repeat an id have one result; rows without an id
     are reported together under a null id. Other columns are not read.
     """
-    table = notice_table(documents, notices or NOTICES)
-    known = [h for row in table.select("wanted").collect() for h in row[0]]
-    hits = F.filter(F.transform(shingles(F.col(text)), lambda h, i: F.struct(i.alias("at"), h.alias("h"))), lambda x: x["h"].isin(known))
-    found = documents.select(F.col(doc_id).alias("id"), hits.alias("hits")).filter(F.size("hits") > 0)
-    # A shingle lies in two windows; each holds the hits of its whole width.
-    half = WINDOW_WORDS // 2
-    first = F.array_distinct(F.flatten(F.transform("hits", lambda x: F.array(F.floor(x["at"] / half), F.floor(x["at"] / half) - 1))))
-    windows = found.select("id", "hits", F.explode(first).alias("window"))
-    inside = F.filter("hits", lambda x: F.floor(x["at"] / half).between(F.col("window"), F.col("window") + 1))
-    windows = windows.select("id", inside.alias("hits")).select("id", F.col("hits")[0]["at"].alias("at"), F.array_distinct(F.col("hits.h")).alias("own"))
-    keyed = table.select("license", "wanted", F.explode(bands(F.col("wanted"))).alias("band"))
-    candidates = windows.select("id", "at", "own", F.explode(bands(F.col("own"))).alias("band")).join(F.broadcast(keyed), "band")
-    share = F.size(F.array_intersect("own", "wanted")) / F.size("wanted")
-    verified = candidates.withColumn("contained", share).filter(F.col("contained") >= CONTAINED)
+    known = notice_shingles(documents, list((notices or NOTICES).items()))
+    texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).withColumn("row", F.monotonically_increasing_id())
+    # The outer form keeps Spark from computing all shingles a second time to filter by them.
+    hits = texts.select("id", "row", F.posexplode_outer(shingles(F.col("text"))).alias("at", "h")).join(F.broadcast(known), "h")
+    # A shingle lies in two windows, each two steps long.
+    last = F.floor(F.col("at") / F.col("step"))
+    windows = hits.withColumn("window", F.explode(F.array(last, last - 1))).groupBy("row", "id", "notice", "license", "wanted", "window")
+    windows = windows.agg(F.collect_set("h").alias("found"), F.min("at").alias("at")).withColumn("contained", F.size("found") / F.col("wanted"))
+    whole = windows.filter(F.col("contained") >= CONTAINED).groupBy("row", "id", "notice", "license")
+    whole = whole.agg(F.max("contained").alias("contained"), F.min("at").alias("at"), F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
+    together = whole.groupBy("row", "id").agg(F.collect_list(F.struct("license", "contained", "at", "found")).alias("all"))
+
+    def borrowed(x: Column, y: Column) -> Column:
+        """Whether x has nothing that y does not have, and y has more or is there more fully."""
+        more = (F.size(y["found"]) > F.size(x["found"])) | (y["contained"] > x["contained"])
+        return (x["license"] != y["license"]) & more & (F.size(F.array_except(x["found"], y["found"])) == 0)
+
+    own = F.filter("all", lambda x: ~F.exists("all", lambda y: borrowed(x, y)))
+    verified = together.select("id", F.inline(own))
     return verified.groupBy("id", "license").agg(F.max("contained").alias("contained"), F.min("at").alias("at")).withColumnRenamed("id", doc_id)

@@ -9,6 +9,8 @@ but what belongs to another that is there more fully is not reported.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,33 @@ NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain",
 }
 
+#: Further wordings: the usual file headers, from where they no longer name the program, and references to a license.
+HEADERS = {
+    "AGPL-3.0": "is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "CC-BY-4.0": "Licensed under CC BY 4.0",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "CC-BY-NC-ND-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "CC-BY-ND-4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    "GPL-2.0": "is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "GPL-3.0": "is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "LGPL-2.1": "is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version",
+    "LGPL-3.0": "is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "MIT": "Licensed under the MIT License",
+}
+
 #: Words of a shingle, the share of a notice's shingles that must be there, the least words between the beginnings of two windows.
 SHINGLE_WORDS, CONTAINED, STEP_WORDS = 5, 0.75, 32
 
 
+def known_notices() -> list[tuple[str, str]]:
+    """Name and wording of every notice, header and whole license text."""
+    texts = sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files("motorshed.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt"))
+    return [*NOTICES.items(), *HEADERS.items(), *texts]
+
+
 def shingles(text: Column) -> Column:
     """Hashes of each run of words, lower-cased; words are runs of ASCII letters and digits."""
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("[a-z0-9]+"), F.lit(0))
@@ -56,7 +81,7 @@ def license_notices(documents: DataFrame, notices: dict[str, str] | None = None,
     A null or empty text has none. Rows that repeat an id have one result; rows without an id
     are reported together under a null id. Other columns are not read.
     """
-    known = notice_shingles(documents, list((notices or NOTICES).items()))
+    known = notice_shingles(documents, list(notices.items()) if notices else known_notices())
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).withColumn("row", F.monotonically_increasing_id())
     # The outer form keeps Spark from computing all shingles a second time to filter by them.
     hits = texts.select("id", "row", F.posexplode_outer(shingles(F.col("text"))).alias("at", "h")).join(F.broadcast(known), "h")

@@ -3,9 +3,9 @@
 A trie holds how often each byte followed each context of up to ``ORDER`` bytes in
 the training texts. A byte is predicted from the longest context in which it was
 seen; each longer context that lacks it costs an escape (method D), and what
-that context would have offered is excluded from the shorter ones. Contexts do
-not reach across white space, so equal words have equal code lengths and the
-trie is asked once for each distinct word of the corpus.
+that context would have offered is excluded from the shorter ones. Contexts reach
+across words, so the order of the words counts; any white space between two
+words is one space.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorshed.llm.hashing import chunks, hash_words
+from motorshed.llm.hashing import Words, chunks, hash_words
 from motorshed.llm.storage import materialise
 
 #: Bytes of the longest context.
@@ -29,51 +28,50 @@ ORDER = 6
 #: The most frequent keys whose values every task gets; the values of all others are joined.
 SHARED_KEYS = 2**18
 
-#: The key of the mark that ends each text. No word is empty, so it is written as an empty one.
+#: The key of the mark that ends each text.
 END_KEY = 0
 
 SPACE, END = 0x20, 0x00
 
+#: Bytes of text whose contexts are counted at once.
+COUNTED_BYTES = 4_000_000
 
-def word_symbols(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of each word and the space after it, with the context before: as one number each, and where each word begins."""
-    data = words.cast(pa.large_binary())
-    lengths = pc.binary_length(data).to_numpy(zero_copy_only=False).astype(np.int64)
-    sizes = lengths + ORDER + 1
-    starts = np.cumsum(sizes) - sizes
-    flat = np.zeros(int(sizes.sum()), dtype=np.int64)
-    flat[starts + ORDER - 1] = SPACE
-    flat[starts + sizes - 1] = np.where(lengths > 0, SPACE, END)
+
+def text_symbols(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of each text, a space after each word and the end mark, with the context before: as one number each, and the text it is in."""
+    lengths, texts = words.ends - words.starts, len(words.bounds) - 1
+    before = np.concatenate([[0], np.cumsum(lengths + 1)])
+    starts = before[words.bounds] + np.arange(texts + 1) * (ORDER + 1)
+    flat = np.full(int(starts[-1]), SPACE, dtype=np.uint8)
+    flat[(starts[:-1, None] + np.arange(ORDER - 1)).ravel()] = 0
+    flat[starts[1:] - 1] = END
+    owner = words.text_of_word()
     place = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    flat[np.repeat(starts + ORDER, lengths) + place] = np.frombuffer(b"".join(data.to_pylist()), dtype=np.uint8)
+    flat[np.repeat(before[:-1] + owner * (ORDER + 1) + ORDER, lengths) + place] = words.data[np.repeat(words.starts, lengths) + place]
     grams = np.zeros(len(flat), dtype=np.int64)
     for back in range(ORDER + 1):
-        grams[ORDER:] |= flat[ORDER - back : len(flat) - back] << (8 * back)
-    place = np.arange(len(flat)) - np.repeat(starts, sizes)
-    return grams[place >= ORDER], np.cumsum(lengths + 1) - lengths - 1
+        grams[ORDER:] |= flat[ORDER - back : len(flat) - back].astype(np.int64) << (8 * back)
+    real = np.ones(len(flat), dtype=bool)
+    real[(starts[:-1, None] + np.arange(ORDER)).ravel()] = False
+    return grams[real], np.repeat(np.arange(texts), np.diff(starts) - ORDER)
+
+
+def _counted(keys: np.ndarray, learn: np.ndarray) -> pa.RecordBatch:
+    """The distinct keys, with their number in training texts."""
+    keys, inverse = np.unique(keys, return_inverse=True)
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(inverse, weights=learn, minlength=len(keys)).astype(np.int64))], ["key", "n"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each batch, with their number in training texts."""
     for batch in chunks(batches, "text", 16_000_000):
-        words = hash_words(batch["text"])
-        learn = batch["learn"].to_numpy(zero_copy_only=False).astype(np.int64)
-        keys, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        counts = np.bincount(inverse, weights=learn[words.text_of_word()], minlength=len(keys)).astype(np.int64)
-        data = words.data.tobytes()
-        spelled = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(keys.view(np.int64), END_KEY)), pa.array([*spelled, b""], pa.binary()), pa.array(np.append(counts, learn.sum()))],
-            ["key", "word", "n"],
-        )
+        words, learn = hash_words(batch["text"]), batch["learn"].to_numpy(zero_copy_only=False)
+        yield _counted(np.append(words.hashes.view(np.int64), np.full(len(learn), END_KEY)), np.append(learn[words.text_of_word()], learn))
 
 
 def _count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grams, starts = word_symbols(batch["word"])
-        times = np.repeat(batch["n"].to_numpy(), np.diff(np.append(starts, len(grams))))
-        keys, inverse = np.unique(grams, return_inverse=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(inverse, weights=times, minlength=len(keys)).astype(np.int64))], ["key", "n"])
+    for batch in chunks(batches, "text", COUNTED_BYTES):
+        grams, owner = text_symbols(hash_words(batch["text"]))
+        yield _counted(grams, batch["learn"].to_numpy(zero_copy_only=False)[owner])
 
 
 def predict(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray, order: int = ORDER) -> np.ndarray:
@@ -129,8 +127,14 @@ class Shared:
         at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
         here = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), dtype=bool)
         sums = [np.bincount(owner[here], weights=times[here] * column[at[here]], minlength=owners) for column in self.values.T]
-        ends = np.searchsorted(owner[~here], np.arange(owners + 1))
-        rest = pa.StructArray.from_arrays([pa.array(keys[~here]), pa.array(times[~here].astype(np.int64))], ["key", "times"])
+        keys, times, owner = keys[~here], times[~here], owner[~here]
+        # A key that an owner has several times is joined once.
+        order = np.lexsort((keys, owner))
+        keys, times, owner = keys[order], times[order], owner[order]
+        first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])])[: len(keys)])
+        times = np.add.reduceat(times, first) if len(first) else times
+        ends = np.searchsorted(owner[first], np.arange(owners + 1))
+        rest = pa.StructArray.from_arrays([pa.array(keys[first]), pa.array(times.astype(np.int64))], ["key", "times"])
         return sums, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)
 
 
@@ -139,33 +143,30 @@ def _share(table: DataFrame, values: list[str]) -> Broadcast:
     return table.sparkSession.sparkContext.broadcast(Shared(most, values))
 
 
-def _with_rest(rows: DataFrame, row: str, table: DataFrame, values: list[str]) -> DataFrame:
+def _with_rest(rows: DataFrame, rest: str, table: DataFrame, values: list[str]) -> DataFrame:
     """Add to each row's sums the values of the keys that were not shared."""
-    rest = rows.select(row, F.inline("rest")).join(table.select("key", *values), "key")
-    rest = rest.groupBy(row).agg(*(F.sum(F.col("times") * F.col(v)).alias(f"rest_{v}") for v in values))
-    joined = rows.drop("rest").join(rest, row, "left")
-    return joined.withColumns({v: F.col(v) + F.coalesce(f"rest_{v}", F.lit(0.0)) for v in values}).drop(*(f"rest_{v}" for v in values))
+    found = rows.select("row", F.inline(rest)).join(table.select("key", *values), "key")
+    found = found.groupBy("row").agg(*(F.sum(F.col("times") * F.col(v)).alias(f"more_{v}") for v in values))
+    joined = rows.drop(rest).join(found, "row", "left")
+    return joined.withColumns({v: F.col(v) + F.coalesce(f"more_{v}", F.lit(0.0)) for v in values}).drop(*(f"more_{v}" for v in values))
 
 
-def _score_words(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grams, starts = word_symbols(batch["word"])
-        owner = np.repeat(np.arange(batch.num_rows), np.diff(np.append(starts, len(grams))))
-        (score,), rest = shared.value.sums(grams, np.ones(len(grams)), owner, batch.num_rows)
-        yield pa.RecordBatch.from_arrays([batch["word_key"], batch["n"], pa.array(score), rest], ["word_key", "n", "score", "rest"])
+VALUES = ["known", "base_score"]
 
 
-VALUES = ["known", "base_score", "score"]
-
-
-def _score_texts(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_texts(known: Broadcast, trie: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text"):
         words, n = hash_words(batch["text"]), batch.num_rows
         # Each text ends with the end mark.
         keys = np.insert(words.hashes.view(np.int64), words.bounds[1:], END_KEY)
         owner = np.repeat(np.arange(n), np.diff(words.bounds) + 1)
-        sums, rest = shared.value.sums(keys, np.ones(len(keys)), owner, n)
-        yield pa.RecordBatch.from_arrays([batch["id"], batch["learn"], pa.array(np.bincount(owner, minlength=n)), *map(pa.array, sums), rest], ["id", "learn", "n_tokens", *VALUES, "rest"])
+        sums, rest = known.value.sums(keys, np.ones(len(keys)), owner, n)
+        grams, place = text_symbols(words)
+        (score,), rest_grams = trie.value.sums(grams, np.ones(len(grams)), place, n)
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], batch["learn"], pa.array(np.bincount(owner, minlength=n)), *map(pa.array, sums), pa.array(score), rest, rest_grams],
+            ["id", "learn", "n_tokens", *VALUES, "score", "rest", "rest_grams"],
+        )
 
 
 def code_lengths(documents: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,11 +184,11 @@ def code_lengths(documents: DataFrame, learn: Column, doc_id: str = "doc_id", te
     empty result.
     """
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    words = texts.mapInArrow(_count_words, "key long, word binary, n long").groupBy("key", "word").agg(F.sum("n").alias("n"))
+    words = texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     words = materialise(words)
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("kinds")).first()
 
-    grams = words.select("word", "n").mapInArrow(_count_symbols, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    grams = texts.select("text", "learn").mapInArrow(_count_symbols, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     grams = materialise(grams)
     pairs = np.zeros(65536)
     found = grams.groupBy(F.expr("key & 65535").alias("pair")).agg(F.sum("n").alias("n")).toArrow()
@@ -195,16 +196,15 @@ def code_lengths(documents: DataFrame, learn: Column, doc_id: str = "doc_id", te
     trie: Callable[[pa.Table], pa.Table] = partial(_predict, documents.sparkSession.sparkContext.broadcast(pairs.reshape(256, 256)))
     grams = materialise(grams.groupBy(F.expr("shiftright(key, 8) & 65535")).applyInArrow(lambda group: trie(group), "key long, n long, score double"))
 
-    spelled = words.select(F.col("key").alias("word_key"), "word", "n")
-    scored = spelled.mapInArrow(partial(_score_words, _share(grams, ["score"])), "word_key long, n long, score double, rest array<struct<key:long,times:long>>")
-    scored = _with_rest(materialise(scored), "word_key", grams, ["score"])
     base = F.log10((F.col("n") + 1) / F.lit(float(size["tokens"] + size["kinds"] + 1)))
-    scored = materialise(scored.select(F.col("word_key").alias("key"), "n", (F.col("n") > 0).cast("double").alias("known"), base.alias("base_score"), "score"))
+    scored = materialise(words.select("key", "n", (F.col("n") > 0).cast("double").alias("known"), base.alias("base_score")))
 
     kind = texts.schema["id"].dataType.simpleString()
-    shape = f"id {kind}, learn boolean, n_tokens long, known double, base_score double, score double, rest array<struct<key:long,times:long>>"
-    rows = texts.mapInArrow(partial(_score_texts, _share(scored, VALUES)), shape)
-    rows = _with_rest(materialise(rows.withColumn("row", F.monotonically_increasing_id())), "row", scored, VALUES)
+    keys = "array<struct<key:long,times:long>>"
+    shape = f"id {kind}, learn boolean, n_tokens long, known double, base_score double, score double, rest {keys}, rest_grams {keys}"
+    rows = texts.mapInArrow(partial(_score_texts, _share(scored, VALUES), _share(grams, ["score"])), shape)
+    rows = materialise(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = _with_rest(_with_rest(rows, "rest_grams", grams, ["score"]), "rest", scored, VALUES)
     return rows.select(
         F.col("id").alias(doc_id), "learn", "n_tokens", F.round("known").cast("long").alias("n_known"), F.lit(size["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -4,7 +4,8 @@ The patterns find what has the full form of an address or number. Every other
 word with a digit or an @ is a variable of the field. It shares a potential with
 the such word next to it and, over any distance, with the next one that has the
 same digits or letters, so that a number found once in full form is also known
-where only part of its form is left.
+where only part of its form is left. The field learns this from bare repeats that
+are added to the training texts.
 """
 
 from __future__ import annotations
@@ -36,6 +37,12 @@ MARKED = re.compile(r"[0-9@]")
 
 Span = tuple[int, int, int]
 
+#: Neighbouring words that may together repeat a full form, and full forms of a text that the field is shown bare.
+REPEAT_WORDS, SHOWN = 6, 4
+
+#: Makes another word of the same look.
+OTHER = str.maketrans("0123456789abcdefghijklmnopqrstuvwxyz", "3456789012defghijklmnopqrstuvwxyzabc")
+
 
 def luhn(digits: str) -> bool:
     """Whether a card number's check digit is right."""
@@ -71,6 +78,34 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _core(form: str) -> str:
+    """What a full form and its bare repeats have in common: what stands before the @, or the digits."""
+    return form[: form.index("@") + 1].lower().lstrip("(<\"'") if "@" in form else re.sub("[^0-9]", "", form)
+
+
+def _bare(kind: int, form: str) -> set[str]:
+    """A full form without the signs that the patterns know it by; a phone number in one word and in its own."""
+    if KINDS[kind] == "email":
+        name, _, domain = form.partition("@")
+        return {f"{name}@{domain.replace('.', '')}"}
+    between = {"ip": "-", "card": ".", "phone": " "}[KINDS[kind]]
+    return {sign.join(re.findall("[0-9]+", form)) for sign in (between, between.strip())}
+
+
+def with_repeats(text: str) -> tuple[str, list[Span]]:
+    """The text with its spans, followed by bare repeats of some, which are spans too, and by other words of the same look, which are none."""
+    known = pattern_spans(text)
+    for start, kind, end in known[:SHOWN]:
+        for bare in sorted(_bare(kind, text[start:end])):
+            other = bare.translate(OTHER)
+            if pattern_spans(f"{bare} and {other}"):
+                continue
+            text += f" and {bare}"
+            known.append((len(text) - len(bare), kind, len(text)))
+            text += f" and {other} and {other}"
+    return text, known
+
+
 @dataclass
 class Graph:
     """The marked words of some texts: place, hashed features, known label (0: none seen) and the two kinds of links."""
@@ -94,6 +129,10 @@ def graph(texts: Iterable[str], spans: Iterable[list[Span]]) -> Graph:
     places, features, labels, near, far = [], [], [], [], []
     for t, (text, known) in enumerate(zip(texts, spans, strict=True)):
         last: dict[str, int] = {}
+        full = {_core(text[a:b]): -1 for a, _, b in known}
+        repeats: list[tuple[str, int]] = []
+        same: list[tuple[int, int]] = []
+        run: list[str] = []
         end, at = 0, 0
         mark = MARKED.search(text)
         while mark:
@@ -110,14 +149,30 @@ def graph(texts: Iterable[str], spans: Iterable[list[Span]]) -> Graph:
             labels.append(covers[1] + 1 if covers else 0)
             if places and places[-1][0] == t and gap <= 1:
                 near.append((node - 1, node))
-            digits = re.sub("[^0-9]", "", word)
-            key = digits if len(digits) >= 4 else word.strip(".,;:!?()").lower()
-            if key in last:
-                far.append((last[key], node))
-            last[key] = node
+                run = run[1 - REPEAT_WORDS :]
+            else:
+                run = []
+            run.append(_core(word))
+            if covers:
+                # A part of a full form says nothing about the same digits elsewhere; the whole does.
+                core = _core(text[covers[0] : covers[2]])
+                if full[core] < 0:
+                    full[core] = node
+                elif end >= covers[2]:
+                    repeats.append((core, node))
+            else:
+                whole = next((k for k in range(1, len(run) + 1) if len(core := "".join(run[-k:])) >= 4 and core in full), 0)
+                repeats += [(core, node - k) for k in range(whole)]
+                key = run[-1] if len(run[-1]) >= 4 else word.strip(".,;:!?()").lower()
+                if not whole and key in last:
+                    same.append((last[key], node))
+                last[key] = node
             places.append((t, start, end))
             features.append(_features(word))
             mark = MARKED.search(text, end)
+        parts = {node for _, node in repeats}
+        far += [pair for pair in same if parts.isdisjoint(pair)]
+        far += [(full[core], node) for core, node in repeats if full[core] >= 0 and full[core] != node]
     pairs = tuple(np.array(x, dtype=np.int64).reshape(-1, 2) for x in (near, far))
     return Graph(places, np.array(features, dtype=np.int64).reshape(-1, 6), np.array(labels, dtype=np.int64), pairs)
 
@@ -142,6 +197,10 @@ def train(seen: Graph, steps: int = 200, rate: float = 0.3, decay: float = 1e-4)
     if not n:
         return field
     truth = np.eye(size)[seen.labels]
+    # The patterns do not know whether a word that repeats a full form is one.
+    a, b = seen.links[1].T
+    unsure = np.zeros(n, dtype=bool)
+    unsure[b[(seen.labels[a] > 0) & (seen.labels[b] == 0)]] = True
     squares = [np.full_like(field.features, 1e-8), np.full_like(field.links, 1e-8)]
     for _ in range(steps):
         scores = field.features[seen.features].sum(axis=1)
@@ -149,6 +208,7 @@ def train(seen: Graph, steps: int = 200, rate: float = 0.3, decay: float = 1e-4)
             np.add.at(scores, b, potential[seen.labels[a]])
             np.add.at(scores, a, potential.T[seen.labels[b]])
         missing = (truth - _softmax(scores)) / n
+        missing[unsure] = 0
         slopes = [np.zeros_like(field.features), np.zeros_like(field.links)]
         np.add.at(slopes[0], seen.features, missing[:, None])
         for slope, (a, b) in zip(slopes[1], (x.T for x in seen.links), strict=True):
@@ -196,13 +256,19 @@ def added_spans(field: Field, texts: list[str], known: list[list[Span]]) -> list
     return found
 
 
+def train_on_texts(texts: list[str]) -> Field:
+    """Train on texts as the patterns label them, with bare repeats added."""
+    shown = [with_repeats(t) for t in texts]
+    return train(graph([t for t, _ in shown], [known for _, known in shown]))
+
+
 def train_on(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", max_rows: int = TRAINING_ROWS) -> Field:
     """Train on at most ``max_rows`` texts with a digit or @, those whose ids have the lowest hashes, as the patterns label them."""
     chosen = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter(F.col("text").rlike("[0-9@]"))
     rows = chosen.select("id", F.xxhash64("id", "text").alias("order")).orderBy("order").limit(max_rows)
     texts = [r[0] for r in chosen.withColumn("order", F.xxhash64("id", "text")).join(F.broadcast(rows.select("order")), "order", "left_semi").select("text").collect()]
     texts.sort()
-    return train(graph(texts, map(pattern_spans, texts)))
+    return train_on_texts(texts)
 
 
 def _find(shared: object, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

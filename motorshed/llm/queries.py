@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorshed.llm import pii, quality, toxicity
 from motorshed.llm.bpe import encode_and_decode, vocabulary_file
+from motorshed.llm.centroids import cluster_vectors
 from motorshed.llm.decontamination import benchmark_overlap
 from motorshed.llm.exact_dedup import exact_duplicates
 from motorshed.llm.licenses import license_notices
 from motorshed.llm.near_dedup import near_duplicates
 from motorshed.llm.paragraph_dedup import repeated_passages
 from motorshed.llm.ppm import code_lengths
+from motorshed.llm.ranked_search import best_documents
 
 #: The vocabulary that token counts refer to.
 VOCABULARY = "word_bpe_49k.json"
@@ -107,3 +111,19 @@ def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
 def license_report(spark: SparkSession, tables: str) -> DataFrame:
     """The license notices in each document that has any."""
     return license_notices(table(spark, tables, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of each vector, how tight it is, and a digest of its centroid."""
+    assigned, centroids = cluster_vectors(table(spark, tables, "embeddings"))
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
+    tight = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    tight = tight.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    clusters = tight.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    # One row for each of a fixed number of clusters.
+    return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents nearest to each benchmark item by the terms they share."""
+    return best_documents(table(spark, tables, "documents"), table(spark, tables, "benchmark"))

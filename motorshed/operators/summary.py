@@ -13,16 +13,19 @@ from motorshed.operators.joins import declare_bound, join_dimension
 HOUSEHOLD_ZONE = "household"
 CROSSWALK_ZONE = "crosswalk"
 
-# Decimal type that holds a weight at its shortest decimal form, so that sums
-# of weighted flags are exact and rounding cannot depend on summation order.
-EXACT_WEIGHT = "decimal(28,20)"
+# Decimal types that hold a value at its shortest decimal form, so that sums
+# are exact and rounding cannot depend on summation order. A share leaves room
+# for its product with the number of households that have it.
+EXACT_VALUE = "decimal(38,24)"
+EXACT_SHARE = "decimal(26,24)"
+HOUSEHOLD_COUNT = "decimal(11,0)"
 
 
-def exact(c: str) -> F.Column:
-    """The value at its shortest decimal form; one that does not fit ``EXACT_WEIGHT`` stops the job."""
-    value = F.col(c).cast(EXACT_WEIGHT)
-    fits = F.col(c).isNull() | (value.cast("double") == F.col(c))
-    return F.when(fits, value).otherwise(F.raise_error(F.lit(f"{c} has more digits than {EXACT_WEIGHT} holds")).cast(EXACT_WEIGHT))
+def exact(c: str, kind: str = EXACT_VALUE) -> F.Column:
+    """The value at its shortest decimal form; one that does not fit ``kind`` stops the job."""
+    value = F.col(c).try_cast(kind)
+    fits = F.col(c).isNull() | value.cast("double").eqNullSafe(F.col(c))
+    return F.when(fits, value).otherwise(F.raise_error(F.lit(f"{c} has more digits than {kind} holds")).cast(kind))
 
 
 def weight_flags(df: DataFrame, fields: Sequence[str] = TOTAL_FLAGS, weight: str = SPLIT_WEIGHT) -> DataFrame:
@@ -59,18 +62,38 @@ def exact_sum(c: str) -> F.Column:
     return F.sum(exact(c))
 
 
-def totals_by(df: DataFrame, key: str, fields: Sequence[str] = TOTAL_FLAGS) -> DataFrame:
-    """Per ``key``: each field summed exactly and rounded half to even to a whole number, as a double.
+def share_counts(
+    results: DataFrame, key: str, fields: Sequence[str] = TOTAL_FLAGS, weight: str = SPLIT_WEIGHT
+) -> DataFrame:
+    """Per ``key`` and share of a block: how many split household rows have each weighted flag set.
 
-    Columns are rounded separately, so class totals need not add up. Rows
-    with a null key drop. The aggregation is partial per task before the
-    shuffle, so a key holding many rows costs one row per task.
+    Rows with a null key drop. Blocks have few shares, so the counts are far
+    fewer than the households and the exact arithmetic is left to them.
     """
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(*[F.coalesce(F.bround(exact_sum(c), 0), F.lit(0)).cast("double").alias(c) for c in fields])
-    )
+    flags = [F.count_if(F.col(c) != 0).alias(c) for c in fields]
+    return results.where(F.col(key).isNotNull()).groupBy(key, weight).agg(*flags)
+
+
+def totals_of(counts: DataFrame, key: str, fields: Sequence[str] = TOTAL_FLAGS, weight: str = SPLIT_WEIGHT) -> DataFrame:
+    """Per ``key``: the counts of ``share_counts`` times their shares, summed exactly and rounded half to even, as doubles."""
+    total = lambda c: F.sum(exact(weight, EXACT_SHARE) * F.col(c).cast(HOUSEHOLD_COUNT))
+    return counts.groupBy(key).agg(*[F.coalesce(F.bround(total(c), 0), F.lit(0)).cast("double").alias(c) for c in fields])
+
+
+def flag_totals_by(df: DataFrame, key: str, fields: Sequence[str] = TOTAL_FLAGS, weight: str = SPLIT_WEIGHT) -> DataFrame:
+    """Per ``key``: each weighted flag of split households summed exactly and rounded half to even to a whole number, as a double.
+
+    ``fields`` hold 0 or the row's ``weight``. Columns are rounded separately,
+    so class totals need not add up. Rows with a null key drop. Both aggregations
+    are partial per task before the shuffle.
+    """
+    return totals_of(share_counts(df, key, fields, weight), key, fields, weight)
+
+
+def totals_by(df: DataFrame, key: str, fields: Sequence[str] = TOTAL_FLAGS) -> DataFrame:
+    """As ``flag_totals_by`` for fields of any value, such as those of a scorer that the user plugs in."""
+    totals = [F.coalesce(F.bround(exact_sum(c), 0), F.lit(0)).cast("double").alias(c) for c in fields]
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*totals)
 
 
 def sums_by(df: DataFrame, key: str, fields: Sequence[str] = TOTAL_FLAGS) -> DataFrame:
@@ -92,9 +115,9 @@ def cross_classify(scored: DataFrame, block_split: DataFrame, weight: str = SPLI
         name: F.coalesce(*[F.when(F.col(c) == 1, F.lit(c)) for c in flags], F.lit("none")) for name, flags in families.items()
     }
     counts = scored.withColumns(named).groupBy("taz", "block_id", *families).agg(F.count("*").alias("n"))
-    shares = block_split.groupBy("block_id").agg(F.coalesce(exact_sum(weight), F.lit(0)).cast(EXACT_WEIGHT).alias("share"))
+    shares = block_split.groupBy("block_id").agg(F.coalesce(exact_sum(weight), F.lit(0)).cast(EXACT_SHARE).alias("share"))
     joined = join_dimension(counts, declare_bound(shares, block_split), "block_id")
-    weighted = F.sum(F.col("n").cast("decimal(10,0)") * F.col("share")).cast("double")
+    weighted = F.sum(F.col("n").cast(HOUSEHOLD_COUNT) * F.col("share")).cast("double")
     return joined.groupBy("taz", *families).agg(weighted.alias("households"))
 
 
@@ -115,16 +138,10 @@ def ownership_rates(results: DataFrame, key: str = "taz", weight: str = SPLIT_WE
     ``results`` are split household rows whose ``hh_veh0`` is already weighted
     and whose ``vehicles`` is not. All sums are exact decimals.
     """
-    w = exact(weight)
-    sums = (
-        results.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(
-            F.sum(w).alias("households"),
-            F.sum(w * F.col("vehicles").cast("decimal(9,0)")).alias("vehicles"),
-            exact_sum("hh_veh0").alias("zero_vehicle"),
-        )
-    )
+    groups = results.where(F.col(key).isNotNull()).groupBy(key, weight)
+    counts = groups.agg(F.count("*").alias("n"), F.sum("vehicles").alias("owned"), F.count_if(F.col("hh_veh0") != 0).alias("without"))
+    total = lambda c: F.sum(exact(weight, EXACT_SHARE) * F.col(c).cast(HOUSEHOLD_COUNT))
+    sums = counts.groupBy(key).agg(total("n").alias("households"), total("owned").alias("vehicles"), total("without").alias("zero_vehicle"))
     households = F.when(F.col("households") != 0, F.col("households").cast("double"))
     return sums.select(
         key,

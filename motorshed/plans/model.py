@@ -77,15 +77,17 @@ def apply_model(
     spec: ModelSpec | None = None,
     scorer: sc.Scorer | None = None,
     vehicle_fields: Sequence[str] = VEHICLE_FLAGS,
-    totals: Callable[[DataFrame, str, Sequence[str]], DataFrame] = su.totals_by,
+    totals: Callable[[DataFrame, str, Sequence[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """Score, split and total: writes the household results, then the zone totals ordered by zone.
 
     The model terms are checked against the input's columns before anything
     is scored. A ``scorer`` (a function of the zero-filled model input that
     adds ``vehicles`` and the vehicle class flags) replaces the count model.
-    ``totals`` adds up the weighted fields by zone. Returns the zone totals as written.
+    ``totals`` adds up the weighted fields by zone, by default exactly and then
+    rounded. Returns the zone totals as written.
     """
+    totals = totals or (su.flag_totals_by if scorer is None else su.totals_by)
     if scorer is None:
         spec = spec or shipped_spec()
         require_terms(spec, model_input.columns)
@@ -253,13 +255,13 @@ def _results(t: TableSet, zone_from: str = su.HOUSEHOLD_ZONE) -> DataFrame:
 def zone_vehicle_totals_crosswalk_zone(spark: SparkSession, data_root: str) -> DataFrame:
     """Zone totals that credit each block piece to the zone it lies in."""
     t = JobContext(spark, data_root, "zone_vehicle_totals_crosswalk_zone").tables
-    return su.totals_by(_results(t, su.CROSSWALK_ZONE), "taz")
+    return su.flag_totals_by(_results(t, su.CROSSWALK_ZONE), "taz")
 
 
 def vehicle_totals_by_blockgroup(spark: SparkSession, data_root: str) -> DataFrame:
     """Vehicle and household-class totals per census block group."""
     t = JobContext(spark, data_root, "vehicle_totals_by_blockgroup").tables
-    return su.totals_by(_results(t), "blockgroup_id")
+    return su.flag_totals_by(_results(t), "blockgroup_id")
 
 
 def household_only_vehicle_totals(spark: SparkSession, data_root: str) -> DataFrame:
@@ -274,7 +276,7 @@ def household_only_vehicle_totals(spark: SparkSession, data_root: str) -> DataFr
     spec = ModelSpec.of(SHIPPED_COEFFICIENTS[:9])
     scored = sc.score_households(households, spec)
     results = su.split_households(scored, t.block_taz_split)
-    return su.totals_by(results, "taz", VEHICLE_FLAGS)
+    return su.flag_totals_by(results, "taz", VEHICLE_FLAGS)
 
 
 def regional_vehicle_distribution(spark: SparkSession, data_root: str) -> DataFrame:
@@ -305,7 +307,7 @@ def vehicle_ownership(t: TableSet, spec: ModelSpec | None = None) -> DataFrame:
     inputs = fe.model_input_table(t, access, fe.activity_table(t), fe.intersections_table(t))
     require_terms(spec, inputs.columns)
     scored = sc.score_households(inputs, spec)
-    return su.totals_by(su.split_households(scored, t.block_taz_split), "taz")
+    return su.flag_totals_by(su.split_households(scored, t.block_taz_split), "taz")
 
 
 def zone_vehicle_ownership_rates(spark: SparkSession, data_root: str) -> DataFrame:
@@ -330,4 +332,4 @@ def vehicle_totals_by_county(spark: SparkSession, data_root: str) -> DataFrame:
     t = JobContext(spark, data_root, "vehicle_totals_by_county").tables
     counties = t.taz_zones.select("taz", "county_fips")
     results = join_dimension(_results(t), counties, "taz", "left")
-    return su.totals_by(results, "county_fips")
+    return su.flag_totals_by(results, "county_fips")

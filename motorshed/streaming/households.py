@@ -11,6 +11,7 @@ loses nor repeats rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motorshed.defaults import TOTAL_FLAGS, VEHICLE_FLAGS
@@ -41,6 +42,13 @@ def person_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
+def content_key(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file at ``path`` is added, removed or replaced; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    own = F.xxhash64("path", "length", "modificationTime")
+    return str(tuple(files.agg(F.count("*"), F.bit_xor(own)).first()))
+
+
 def scored_households(
     persons: DataFrame,
     tables: TableSet,
@@ -68,29 +76,29 @@ def start_household_scoring(
     return writer.start(sink)
 
 
-def running_zone_totals(scores: DataFrame, block_split: DataFrame) -> DataFrame:
-    """Per zone, the exact running sums of the 17 weighted flags, rounded half to even on output.
+def running_share_counts(scores: DataFrame, block_split: DataFrame) -> DataFrame:
+    """Per zone and block share, how many households so far have each of the 17 flags.
 
-    The state holds the exact decimal sums; rounding is applied to the
-    running sums each time they are emitted, never to increments.
+    The state holds whole numbers; shares are applied and sums rounded each
+    time the totals are written, never to increments.
     """
-    return su.totals_by(su.split_households(scores, block_split), "taz")
+    return su.share_counts(su.split_households(scores, block_split), "taz")
 
 
 def start_zone_totals(
-    totals: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+    counts: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the Parquet table at ``table`` equal to the current totals, one row per zone.
+    """Keep the Parquet table at ``table`` equal to the totals of the current ``counts``, one row per zone.
 
-    Each micro-batch emits the complete totals (one row per zone, bounded by
-    the zone count) and replaces the table; replaying a batch after a restart
-    writes the same rows again.
+    Each micro-batch emits the complete counts (bounded by the crosswalk) and
+    replaces the table; replaying a batch after a restart writes the same rows
+    again.
     """
 
     def replace(batch: DataFrame, _batch_id: int) -> None:
-        su.ordered_by_key(batch, "taz").write.mode("overwrite").parquet(table)
+        su.ordered_by_key(su.totals_of(batch, "taz"), "taz").write.mode("overwrite").parquet(table)
 
-    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")
     return writer.start()
 
@@ -98,7 +106,9 @@ def start_zone_totals(
 def _stream_context(
     spark: SparkSession, data_root: str, job: str, persons_path: str | None, max_files_per_trigger: int | None
 ):
-    ctx = JobContext(spark, data_root, job, persons_path or "")
+    # Files arriving in a folder belong to one stream; a replaced person table starts a new one.
+    table = TableSet(spark, data_root).path("synth_persons")
+    ctx = JobContext(spark, data_root, job, persons_path or content_key(spark, table))
     access, activity, intersections = write_feature_tables(ctx)
     persons = person_stream(spark, persons_path or ctx.tables.path("synth_persons"), max_files_per_trigger)
     return ctx, scored_households(persons, ctx.tables, access, activity, intersections)
@@ -126,6 +136,6 @@ def stream_zone_vehicle_totals(
     """Keep zone totals current over the person stream until caught up; returns the totals table."""
     ctx, scores = _stream_context(spark, data_root, "stream_zone_vehicle_totals", persons_path, max_files_per_trigger)
     table = ctx.output_path("zone_totals")
-    totals = running_zone_totals(scores, ctx.tables.block_taz_split)
-    start_zone_totals(totals, table, ctx.output_path("checkpoints/zone_totals")).awaitTermination()
+    counts = running_share_counts(scores, ctx.tables.block_taz_split)
+    start_zone_totals(counts, table, ctx.output_path("checkpoints/zone_totals")).awaitTermination()
     return spark.read.parquet(table).select("taz", *TOTAL_FLAGS)

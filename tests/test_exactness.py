@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from motorshed.operators.summary import totals_by
+from motorshed.operators.summary import flag_totals_by, totals_by
 from motorshed.sources.tables import TableSet
 
 
@@ -24,3 +24,11 @@ def test_a_missing_input_column_is_named(spark, tmp_path):
     spark.createDataFrame([(1, 2)], "block_id long, zone long").write.parquet(str(tmp_path / "block_taz_whole.parquet"))
     with pytest.raises(ValueError, match="block_taz_whole lacks the columns taz"):
         TableSet(spark, str(tmp_path)).table("block_taz_whole")
+
+
+def test_tiny_shares_count_and_shares_are_multiplied_once(spark):
+    share = 0.00001 / 3
+    rows = [(1, share, share)] * 300_000 + [(1, 0.0, share), (1, 0.5, 0.5), (2, None, None), (None, 0.5, 0.5)]
+    results = spark.createDataFrame(rows, "taz long, hh_veh0 double, area_fct double")
+    assert sorted(tuple(r) for r in flag_totals_by(results, "taz", ["hh_veh0"]).collect()) == [(1, 2.0), (2, 0.0)]
+    assert sorted(tuple(r) for r in totals_by(results, "taz", ["hh_veh0"]).collect()) == [(1, 2.0), (2, 0.0)]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from motorshed.plans.catalog import result_sql
+from motorshed.plans.model import apply_vehicle_model, score_household_vehicles
 from motorshed.streaming.households import stream_household_scoring, stream_zone_vehicle_totals
 
 from conftest import assert_same_rows, spark_rows, tables_dir
@@ -67,3 +69,16 @@ def test_stream_scores_on_odd_rows(spark, duck):
     assert_same_rows(spark_rows(got), expected, got.columns)
     totals = stream_zone_vehicle_totals(spark, root)
     assert_same_rows(spark_rows(totals), duck(root).sql(SQL["apply_vehicle_model"]).fetchall(), totals.columns)
+
+
+def test_a_replaced_person_table_is_scored_anew(spark, tmp_path):
+    root = tables_dir("sf0.001")
+    for path in Path(root).glob("*.parquet"):
+        (tmp_path / path.name).symlink_to(path)
+    persons = spark.read.parquet(f"{root}/synth_persons.parquet")
+    (tmp_path / "synth_persons.parquet").unlink()
+    for share in (2, 3):
+        persons.where(F.pmod("hid", F.lit(share)) == 0).write.mode("overwrite").parquet(str(tmp_path / "synth_persons.parquet"))
+        scored = score_household_vehicles(spark, str(tmp_path)).where("block_id != 0")
+        assert stream_household_scoring(spark, str(tmp_path)).count() == scored.count() > 0
+        assert_same_rows(spark_rows(stream_zone_vehicle_totals(spark, str(tmp_path))), spark_rows(apply_vehicle_model(spark, str(tmp_path))))

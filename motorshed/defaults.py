@@ -80,3 +80,6 @@ BROADCAST_MAX_ROWS = 2_000_000
 # times so that the rows of any one key (say a block holding a third of all
 # households) are spread over as many tasks.
 SALT_BUCKETS = 16
+
+# How fast commuting falls with each minute of auto travel time.
+COMMUTE_DECAY = 0.1

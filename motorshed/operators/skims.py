@@ -105,6 +105,30 @@ def build_transit_skim(
     )
 
 
+def fill_gaps(auto_skim: DataFrame, zones: DataFrame, ways: DataFrame, periods: Sequence[str] = (AM, PM)) -> DataFrame:
+    """Every ordered pair of ``zones`` with its time per period, gaps filled where a way exists, and their mean.
+
+    ``auto_skim`` holds known times only and ``ways`` the fastest ways over
+    other zones (``period, orig, dest, time``). A known time stays even where a
+    way over other zones is faster. A gap within a zone gets half the least
+    time to another zone. ``<period>_filled`` marks filled gaps; ``cong_time``
+    is the mean of both times, or the only one.
+    """
+    known = auto_skim.select("period", "orig", "dest", F.col("cong_time").alias("known"), F.lit(None).cast("double").alias("way"))
+    between = ways.where("orig != dest").select("period", "orig", "dest", F.lit(None).cast("double").alias("known"), F.col("time").alias("way"))
+    nearest = auto_skim.where("orig != dest").groupBy("period", "orig").agg((F.min("cong_time") / 2).alias("way"))
+    within = nearest.select("period", "orig", F.col("orig").alias("dest"), F.lit(None).cast("double").alias("known"), "way")
+    ids = zones.agg(F.collect_set("taz")).scalar()
+    pairs = zones.select("taz").distinct().select(F.lit(None).cast("string").alias("period"), F.col("taz").alias("orig"), F.explode(ids).alias("dest"), F.lit(None).cast("double").alias("known"), F.lit(None).cast("double").alias("way"))
+    cells = subset_od(known.unionByName(between).unionByName(within), zones).unionByName(pairs)
+    of = lambda p, c: F.min(F.when(F.col("period") == p, F.col(c)))
+    found = cells.groupBy("orig", "dest").agg(*[of(p, c).alias(f"{p.lower()}_{c}") for p in periods for c in ("known", "way")])
+    times = [F.coalesce(f"{p.lower()}_known", f"{p.lower()}_way") for p in periods]
+    filled = [(F.col(f"{p.lower()}_known").isNull() & F.col(f"{p.lower()}_way").isNotNull()).alias(f"{p.lower()}_filled") for p in periods]
+    mean = F.coalesce((times[0] + times[1]) / 2, *times).alias("cong_time")
+    return found.select("orig", "dest", *[t.alias(f"{p.lower()}_cong_time") for t, p in zip(times, periods, strict=True)], mean, *filled)
+
+
 def composite_times(auto: DataFrame, transit: DataFrame) -> DataFrame:
     """Both composite skims as one long table ``mode, orig, dest, time``."""
     return auto.select(F.lit("auto").alias("mode"), "orig", "dest", F.col("cong_time").alias("time")).unionByName(

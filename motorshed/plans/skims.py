@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorshed.defaults import AUTO_CORE, REGION, TRANSIT_CORE
+from motorshed.defaults import AM, AUTO_CORE, PM, REGION, TRANSIT_CORE
 from motorshed.operators import skims as sk
 from motorshed.operators.joins import declare_bound
+from motorshed.operators.paths import fastest_ways
 from motorshed.plans.context import JobContext
 from motorshed.sources.sinks import write_skim
 
@@ -74,6 +75,22 @@ def export_skim_matrices(spark: SparkSession, data_root: str, region: str = REGI
     return ctx.write(sk.od_to_matrix(sk.composite_times(auto, transit), index, cores), "skim_matrix_rows")
 
 
+def fill_skim_gaps(spark: SparkSession, data_root: str, region: str = REGION) -> DataFrame:
+    """Auto times between all region zones, missing ones filled by the fastest way over other zones.
+
+    Written as the job's ``auto_skim`` table, which the accessibility step reads
+    like a composite auto skim.
+    """
+    ctx = JobContext(spark, data_root, "fill_skim_gaps")
+    t = ctx.tables
+    known = t.auto_skim.where((F.col("cong_time") > 0) & ~F.isnan("cong_time") & F.col("period").isin(AM, PM))
+    region_zones = sk.select_zones(t.taz_zones, region)
+    ends = [known.select(F.col(c).alias("taz")) for c in ("orig", "dest")]
+    index = ctx.write(sk.zone_index(ends[0].union(ends[1]).distinct()), "zones_on_the_way")
+    ways = fastest_ways(known.withColumnRenamed("cong_time", "time"), index)
+    return ctx.write(sk.fill_gaps(known, region_zones, ways), "auto_skim")
+
+
 def matrix_rows_to_od(spark: SparkSession, data_root: str) -> DataFrame:
     """Exported dense matrix rows as a long table labelled with zone ids."""
     t = JobContext(spark, data_root, "matrix_rows_to_od").tables

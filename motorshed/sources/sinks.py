@@ -34,6 +34,14 @@ def run_folder(spark: SparkSession, job: str, data_root: str) -> str:
     return f"{shared_root(spark)}/motorshed/{job}/{key}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and read it from the shared folder from then on, as loops need it."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet and return the written table.
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from motorshed.functions.model import ModelSpec, linear_predictor
@@ -44,6 +45,37 @@ def fit_count_model(surveyed: DataFrame, terms: Sequence[str], constant: str = "
     return ModelSpec.of([(c, found.get(c, 0.0)) for c in (constant, *terms)])
 
 
+def standard_errors(surveyed: DataFrame, spec: ModelSpec) -> dict[str, float]:
+    """The standard error of each coefficient of a fitted count model, by term, households being independent.
+
+    Rows of one household (``hid``) count as one observation. Terms with a
+    single value in all rows have no error and are left out.
+    """
+    constant, *terms = [name for name, _ in spec.coefficients]
+    ranges = surveyed.agg(F.count("*").alias("n"), *[(F.min(c) < F.max(c)).alias(c) for c in terms]).first()
+    if not ranges["n"]:
+        return {}
+    varied = [c for c in terms if ranges[c]]
+    own = [F.lit(1.0), *[F.col(c).cast("double") for c in varied]]
+    mean, places = F.exp(linear_predictor(spec)), range(len(own))
+    pairs = [(i, j) for i in places for j in places if i <= j]
+
+    def matrix(sums: Row) -> np.ndarray:
+        found = np.zeros((len(own), len(own)))
+        for (i, j), value in zip(pairs, sums, strict=True):
+            found[i, j] = found[j, i] = value
+        return found
+
+    information = matrix(surveyed.agg(*[F.sum(mean * own[i] * own[j]) for i, j in pairs]).first())
+    scores = surveyed.groupBy("hid").agg(*[F.sum((F.col("observed") - mean) * x).alias(f"u{i}") for i, x in enumerate(own)])
+    spread = matrix(scores.agg(*[F.sum(F.col(f"u{i}") * F.col(f"u{j}")) for i, j in pairs]).first())
+    # In units in which each term weighs alike, the inverse is accurate.
+    unit = 1 / np.sqrt(np.diag(information))
+    inverse = np.linalg.pinv(information * np.outer(unit, unit), hermitian=True) * np.outer(unit, unit)
+    errors = np.sqrt(np.diag(inverse @ spread @ inverse))
+    return dict(zip([constant, *varied], errors.tolist(), strict=True))
+
+
 def accuracy(surveyed: DataFrame, models: dict[str, ModelSpec]) -> DataFrame:
     """One row per model: how near its expected vehicles come to the observed ones, over the same rows.
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorshed.plans import estimation, features, features_sql, model, model_sql, skims, skims_sql
+from motorshed.plans import estimation, features, features_sql, households, model, model_sql, skims, skims_sql, trips
 from motorshed.streaming import households as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -60,6 +60,14 @@ JOBS: dict[str, Job] = {
     "compare_transit_scenario": model.compare_transit_scenario,
     "estimate_vehicle_model": estimation.estimate_vehicle_model,
     "validate_vehicle_model": estimation.validate_vehicle_model,
+    "vehicle_model_standard_errors": estimation.vehicle_model_standard_errors,
+    "run_ordered_choice_model": estimation.run_ordered_choice_model,
+    "calibrate_vehicle_totals": estimation.calibrate_vehicle_totals,
+    "distribute_commute_trips": trips.distribute_commute_trips,
+    "fill_skim_gaps": skims.fill_skim_gaps,
+    "expand_vehicle_survey": households.expand_vehicle_survey,
+    "place_households": households.place_households,
+    "job_access_equity": households.job_access_equity,
     "stream_household_scoring": streams.stream_household_scoring,
     "stream_zone_vehicle_totals": streams.stream_zone_vehicle_totals,
 }

@@ -18,12 +18,20 @@ CHECKED = sorted(name for name in JOBS if name in SQL)
 
 # These are tested by what their results must satisfy.
 WITHOUT_SQL = {
+    "calibrate_vehicle_totals",
     "check_model_terms",
     "compare_transit_scenario",
+    "distribute_commute_trips",
     "estimate_vehicle_model",
+    "expand_vehicle_survey",
     "export_skim_matrices",
+    "fill_skim_gaps",
+    "job_access_equity",
+    "place_households",
+    "run_ordered_choice_model",
     "run_user_model",
     "validate_vehicle_model",
+    "vehicle_model_standard_errors",
 }
 
 

@@ -9,6 +9,20 @@ from motorshed.plans.catalog import JOBS
 from conftest import tables_dir
 
 EXPECTED = {
+    "calibrate_vehicle_totals": "taz bigint, surveyed bigint, factor double, vehicles double",
+    "distribute_commute_trips": "orig bigint, dest bigint, commuters double",
+    "expand_vehicle_survey": "hid bigint, vehicles int, weight double",
+    "fill_skim_gaps": (
+        "orig bigint, dest bigint, am_cong_time double, pm_cong_time double, cong_time double, "
+        "am_filled boolean, pm_filled boolean"
+    ),
+    "job_access_equity": (
+        "mode string, household_group string, households bigint, mean_access double, "
+        "median_access double, gini double"
+    ),
+    "place_households": "hid bigint, persons bigint, workers bigint, hh_inc double, vehicles bigint, taz bigint",
+    "run_ordered_choice_model": "taz bigint, hh_veh0 double, hh_veh1 double, hh_veh2 double, hh_veh3p double",
+    "vehicle_model_standard_errors": "ord int, term string, coefficient double, std_error double, z_value double",
     "accessibility_from_built_skims": "taz bigint, pctemp10a double, pctemp30a double, pctemp30t double",
     "apply_vehicle_model": (
         "taz bigint, hhsize_cat1 double, hhsize_cat2 double, hhsize_cat3 double, hhsize_cat4 "

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorshed.llm.filters import filter_of, passes
+from motorshed.llm.filters import filter_of, passes, unused, without
 from motorshed.llm.hashing import PUNCTUATION, Words, chunks, hash_runs, hash_words
 from motorshed.llm.storage import materialise
 
@@ -142,4 +142,6 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, doc_id: str =
     Rows without an id cannot be told apart and stay.
     """
     found = benchmark_overlap(documents, benchmark, doc_id, item_id, text)
-    return documents.join(found.filter("n_hit > 0").select(doc_id).distinct(), doc_id, "left_anti").select(*documents.columns)
+    hit = materialise(found.filter(F.col("n_hit") > 0).filter(F.col(doc_id).isNotNull()).select(F.xxhash64(doc_id)))
+    key = unused(documents, "id_hash")
+    return without(documents.withColumn(key, F.when(F.col(doc_id).isNotNull(), F.xxhash64(doc_id))), key, hit).select(*documents.columns)

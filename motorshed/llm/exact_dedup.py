@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorshed.llm.filters import marked, unused
 from motorshed.llm.storage import materialise
 
 #: Characters of a block. Most texts are one block; a text of a million characters takes eight levels of pairs.
@@ -142,7 +143,14 @@ def _groups(identified: DataFrame, doc_id: str) -> DataFrame:
 def drop_exact_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``documents`` that ``exact_duplicates`` keeps, with all their columns unchanged."""
     own = lambda identity, digest: F.sha2(F.concat_ws(":", F.coalesce(identity.cast("string"), F.lit("none")), digest), 256)
-    kept = exact_duplicates(documents, doc_id, text).filter("kept")
-    kept = kept.select(own(F.col(doc_id), F.col("text_sha256")).alias("row_key"))
-    keyed = documents.withColumn("row_key", own(F.col(doc_id), F.sha2(normalised(F.col(text)), 256)))
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*documents.columns)
+    found = exact_duplicates(documents, doc_id, text).groupBy(own(F.col(doc_id), F.col("text_sha256")).alias("own")).agg(F.count("*").alias("n"), F.count_if("kept").alias("kept"))
+    # Most rows are alone and stay where they are; only those that may have a copy are shuffled.
+    copied = materialise(found.filter("n > 1 or kept = 0").select("own", F.xxhash64("own").alias("hash"), (F.col("kept") > 0).alias("stays")))
+    key, place, flag = (unused(documents, name) for name in ("row_key", "row_hash", "row_copied"))
+    keyed = documents.withColumn(key, own(F.col(doc_id), F.sha2(normalised(F.col(text)), 256))).withColumn(place, F.xxhash64(key))
+    told = marked(keyed, place, copied.select("hash"), flag)
+    gone = copied.filter("not stays").select(F.col("own").alias(key))
+    twice = copied.filter("stays").select(F.col("own").alias(key))
+    shuffled = told.filter(flag).join(gone, key, "left_anti")
+    once = shuffled.join(twice, key, "left_semi").dropDuplicates([key]).unionByName(shuffled.join(twice, key, "left_anti"))
+    return told.filter(~F.col(flag)).unionByName(once).select(*documents.columns)

@@ -30,7 +30,9 @@ def log_count_ratios(rows: Sequence[np.ndarray], labels: np.ndarray, size: int,
     counts = []
     for label in (1, 0):
         own = [r for r, y in zip(rows, labels, strict=True) if y == label]
-        found = smoothing + np.bincount(np.concatenate(own) if own else np.zeros(0, np.int64), minlength=size)
+        found = np.full(size, smoothing)
+        for features in own:
+            found[features] += 1
         counts.append(np.log((found / (len(own) + 2 * smoothing))))
     return counts[0] - counts[1]
 
@@ -43,18 +45,20 @@ def dual_coordinate_descent(rows: Sequence[np.ndarray], scales: np.ndarray, labe
     """
     signs = np.where(labels == 1, 1.0, -1.0)
     limits = np.where(labels == 1, cost * len(labels) / (2 * max(1, (labels == 1).sum())), cost * len(labels) / (2 * max(1, (labels == 0).sum())))
-    values = [scales[r] / np.sqrt(max(1, len(r))) for r in rows]
-    lengths = np.array([v @ v for v in values]) + 1
+    # Computed anew for each row, since all together take much more memory than the feature numbers.
+    values = lambda i: scales[rows[i]] / np.sqrt(max(1, len(rows[i])))
+    lengths = np.array([values(i) @ values(i) for i in range(len(rows))]) + 1
     weights, bias, duals = np.zeros(len(scales)), 0.0, np.zeros(len(rows))
     random = np.random.default_rng(seed)
     for _ in range(epochs):
         largest = 0.0
         for i in random.permutation(len(rows)):
-            gradient = signs[i] * (weights[rows[i]] @ values[i] + bias) - 1
+            own = values(i)
+            gradient = signs[i] * (weights[rows[i]] @ own + bias) - 1
             dual = min(max(duals[i] - gradient / lengths[i], 0.0), limits[i])
             step = (dual - duals[i]) * signs[i]
             if step:
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * own
                 bias += step
                 duals[i] = dual
                 largest = max(largest, abs(step))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorshed.llm.components import connected_components
+from motorshed.llm.filters import marked, unused, without
 from motorshed.llm.hashing import chunks, hash_words, mix, shingle_sets, weights
 from motorshed.llm.storage import materialise
 
@@ -83,8 +84,8 @@ def _profile(shingle_words: int, bins: int, band_bins: int) -> Callable[[Iterato
                 bands = band_keys(np.array([signature(s, bins) for s in found if len(s)]), band_bins).view(np.int64)
             ends = np.concatenate([[0], np.cumsum(filled)]) * (bins // band_bins)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([len(s) for s in found], pa.int64()), pa.array(keys[0]), pa.array(keys[1]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands.ravel()))],
-                ["id", "n_shingles", "key_a", "key_b", "bands"],
+                [batch["id"], batch["place"], pa.array([len(s) for s in found], pa.int64()), pa.array(keys[0]), pa.array(keys[1]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands.ravel()))],
+                ["id", "place", "n_shingles", "key_a", "key_b", "bands"],
             )
 
     return profile
@@ -93,13 +94,8 @@ def _profile(shingle_words: int, bins: int, band_bins: int) -> Callable[[Iterato
 def _sets(shingle_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
-            found = list(shingle_sets(hash_words(batch["text"]), shingle_words))
-            # An id that stands for several texts brings them all; only the wanted set goes on.
-            wanted = [i for i, (s, a) in enumerate(zip(found, batch["key_a"].to_pylist(), strict=True)) if len(s) and set_keys(s)[0] == a]
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"].take(pa.array(wanted, pa.int64())), pa.array([found[i].view(np.int64) for i in wanted], pa.list_(pa.int64()))],
-                ["node", "shingles"],
-            )
+            found = shingle_sets(hash_words(batch["text"]), shingle_words)
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["node", "shingles"])
 
     return sets
 
@@ -158,6 +154,40 @@ def bucket_meetings(classes: DataFrame, group_sets: int, home: str = "node") ->
     return members.join(buckets, "bucket").select("bucket", "node", F.explode(meetings).alias("part"))
 
 
+def _groups(texts: DataFrame, shingle_words: int, similar_percent: int, group_sets: int, bins: int, band_bins: int) -> DataFrame:
+    """The group of each row of ``texts`` (id, text, place): (id, place, n_shingles, first), the last being the group's first id and place."""
+    kind = texts.schema["id"].dataType.simpleString()
+    shape = f"id {kind}, place long, n_shingles long, key_a long, key_b long, bands array<long>"
+    profile = materialise(texts.mapInArrow(_profile(shingle_words, bins, band_bins), shape))
+
+    # Documents with equal sets are one node from here on, however many there are.
+    filled = profile.filter("n_shingles > 0 and id is not null")
+    classes = filled.groupBy("key_a", "key_b").agg(F.min(F.struct("id", "place")).alias("first"), F.any_value("bands").alias("bands"))
+    classes = materialise(classes.withColumn("node", F.monotonically_increasing_id()))
+    candidates = materialise(bucket_meetings(classes, group_sets))
+
+    # Texts without a candidate stay where they are.
+    wanted = materialise(candidates.select("node").distinct().join(classes, "node").select("node", F.col("first.id").alias("id"), F.col("first.place").alias("place")))
+    needed = marked(texts, "place", wanted.select("place"), "needed").filter("needed").join(wanted, ["id", "place"]).dropDuplicates(["node"])
+    sets = needed.select("node", "text").mapInArrow(_sets(shingle_words), "node long, shingles array<long>")
+    links = candidates.join(sets, "node").groupBy("bucket", "part").applyInArrow(verify(similar_percent), "a long, b long")
+
+    joined = materialise(classes.join(connected_components(links), "node", "left").select("key_a", "key_b", "first", F.coalesce("component", "node").alias("component")))
+    smallest = joined.groupBy("component").agg(F.min("first").alias("group"))
+    groups = joined.join(smallest, "component").select("key_a", "key_b", "group")
+    linked = filled.drop("bands").join(groups, ["key_a", "key_b"]).select("id", "place", "n_shingles", F.col("group").alias("first"))
+    alone = profile.filter("n_shingles = 0 or id is null").select("id", "place", "n_shingles", F.struct("id", "place").alias("first"))
+    return linked.unionByName(alone)
+
+
+#: Tells apart texts that share an id.
+PLACE = "place"
+
+
+def _placed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(doc_id, text).alias(PLACE))
+
+
 def near_duplicates(
     documents: DataFrame,
     doc_id: str = "doc_id",
@@ -178,40 +208,23 @@ def near_duplicates(
 
     Words are lower-cased (A-Z) and parted by white space. A text without words, or
     null, has no shingles and is alone. A row without an id is alone too, with
-    a null ``component_id``, and is kept. Rows that repeat an id share its
-    group; ``kept`` is the same for them all. Other columns are not read. An empty
-    table gives an empty result.
+    a null ``component_id``, and is kept. Texts that share an id are grouped each
+    by itself. Ids may be of any type that has an order. Other columns are not read. An
+    empty table gives an empty result.
     """
-    texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    shape = "id long, n_shingles long, key_a long, key_b long, bands array<long>"
-    profile = materialise(texts.mapInArrow(_profile(shingle_words, bins, band_bins), shape))
-
-    # Documents with equal sets are one node from here on, however many there are.
-    filled = profile.filter("n_shingles > 0 and id is not null")
-    classes = filled.groupBy("key_a", "key_b").agg(F.min("id").alias("first_id"), F.any_value("bands").alias("bands"))
-    classes = materialise(classes.withColumn("node", F.monotonically_increasing_id()))
-    candidates = materialise(bucket_meetings(classes, group_sets))
-
-    wanted = candidates.select("node").distinct().join(classes, "node").select("node", "key_a", F.col("first_id").alias("id"))
-    # Rows that repeat an id and text bring their set once.
-    needed = texts.join(wanted, "id").withColumn("copy", F.xxhash64("text")).dropDuplicates(["node", "copy"])
-    sets = needed.select("node", "key_a", "text").mapInArrow(_sets(shingle_words), "node long, shingles array<long>")
-    links = candidates.join(sets, "node").groupBy("bucket", "part").applyInArrow(verify(similar_percent), "a long, b long")
-
-    joined = classes.join(connected_components(links), "node", "left").select("key_a", "key_b", "first_id", F.coalesce("component", "node").alias("component"))
-    joined = materialise(joined)
-    smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = joined.join(smallest, "component").select("key_a", "key_b", "component_id")
-    linked = filled.drop("bands").join(groups, ["key_a", "key_b"])
-    alone = profile.filter("n_shingles = 0 or id is null").select("id", "n_shingles", F.col("id").alias("component_id"))
-    return (
-        linked.select("id", "n_shingles", "component_id")
-        .unionByName(alone)
-        .select(F.col("id").alias(doc_id), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
-    )
+    groups = _groups(_placed(documents, doc_id, text), shingle_words, similar_percent, group_sets, bins, band_bins)
+    first = F.col("first.id")
+    return groups.select(F.col("id").alias(doc_id), "n_shingles", first.alias("component_id"), F.col("id").eqNullSafe(first).alias("kept"))
 
 
 def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``documents`` whose id stands for its group, or that have none, with all columns unchanged."""
-    dropped = near_duplicates(documents, doc_id, text).filter(~F.col("kept")).select(doc_id).distinct()
-    return documents.join(dropped, doc_id, "left_anti").select(*documents.columns)
+    """One document of each group of near duplicates (that with the smallest id), with all columns unchanged.
+
+    Rows without an id or without words stay. Rows are told apart by id and
+    text together, so a text stays even if its id is also that of another
+    group's copy; rows equal in both stay or go together.
+    """
+    groups = _groups(_placed(documents, doc_id, text), SHINGLE_WORDS, SIMILAR_PERCENT, GROUP_SETS, BINS, BAND_BINS)
+    dropped = materialise(groups.filter("place != first.place").select("place"))
+    place = unused(documents, PLACE)
+    return without(documents.withColumn(place, F.xxhash64(doc_id, text)), place, dropped).select(*documents.columns)

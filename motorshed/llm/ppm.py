@@ -26,7 +26,7 @@ from motorshed.llm.storage import materialise
 ORDER = 6
 
 #: The most frequent keys whose values every task gets; the values of all others are joined.
-SHARED_KEYS = 2**18
+SHARED_KEYS = 2**20
 
 #: The key of the mark that ends each text.
 END_KEY = 0

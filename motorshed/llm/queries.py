@@ -17,6 +17,7 @@ from motorshed.llm.near_dedup import near_duplicates
 from motorshed.llm.paragraph_dedup import repeated_passages
 from motorshed.llm.ppm import code_lengths
 from motorshed.llm.ranked_search import best_documents
+from motorshed.llm.substrings import cut_repeats
 
 #: The vocabulary that token counts refer to.
 VOCABULARY = "word_bpe_49k.json"
@@ -127,3 +128,9 @@ def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
     """The documents nearest to each benchmark item by the terms they share."""
     return best_documents(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+
+
+def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document repeats others with smaller ids, and a digest of what is left."""
+    found = cut_repeats(table(spark, tables, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorshed.llm.hashing import Words, chunks, hash_words
-from motorshed.llm.storage import materialise
+from motorshed.llm.storage import stored
 
 #: Bytes of the longest context.
 ORDER = 6
@@ -57,9 +57,10 @@ def text_symbols(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counted(keys: np.ndarray, learn: np.ndarray) -> pa.RecordBatch:
-    """The distinct keys, with their number in training texts."""
-    keys, inverse = np.unique(keys, return_inverse=True)
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(inverse, weights=learn, minlength=len(keys)).astype(np.int64))], ["key", "n"])
+    """The distinct keys, with their number in training texts; one that others have too may stand twice."""
+    known, times = np.unique(keys[learn], return_counts=True)
+    others = np.unique(keys[~learn])
+    return pa.RecordBatch.from_arrays([pa.array(np.append(known, others)), pa.array(np.append(times, np.zeros(len(others), dtype=np.int64)))], ["key", "n"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,17 +116,23 @@ def _predict(pairs: Broadcast, group: pa.Table) -> pa.Table:
 
 
 class Shared:
-    """Values of the most frequent keys, sorted by key."""
+    """Values of the most frequent keys, found by a hash; of keys that share a slot only one is here."""
+
+    SLOT_BITS = 23
 
     def __init__(self, table: pa.Table, values: list[str]) -> None:
-        table = table.sort_by("key")
-        self.keys = table["key"].to_numpy()
-        self.values = np.stack([table[v].to_numpy().astype(float) for v in values], axis=1)
+        self.keys = np.append(table["key"].to_numpy(), 0)
+        self.values = np.stack([np.append(table[v].to_numpy().astype(float), 0) for v in values], axis=1)
+        self.places = np.full(2**self.SLOT_BITS, -1, dtype=np.int32)
+        self.places[self._slots(self.keys[:-1])] = np.arange(len(self.keys) - 1)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.SLOT_BITS)
 
     def sums(self, keys: np.ndarray, times: np.ndarray, owner: np.ndarray, owners: int) -> tuple[list[np.ndarray], pa.Array]:
         """For each owner the values of its keys, added up, and a list of the keys that are not here."""
-        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
-        here = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), dtype=bool)
+        at = self.places[self._slots(keys)]
+        here = (at >= 0) & (self.keys[at] == keys)
         sums = [np.bincount(owner[here], weights=times[here] * column[at[here]], minlength=owners) for column in self.values.T]
         keys, times, owner = keys[~here], times[~here], owner[~here]
         # A key that an owner has several times is joined once.
@@ -185,25 +192,25 @@ def code_lengths(documents: DataFrame, learn: Column, doc_id: str = "doc_id", te
     """
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     words = texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    words = materialise(words)
+    words = stored(words)
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("kinds")).first()
 
     grams = texts.select("text", "learn").mapInArrow(_count_symbols, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    grams = materialise(grams)
+    grams = stored(grams)
     pairs = np.zeros(65536)
     found = grams.groupBy(F.expr("key & 65535").alias("pair")).agg(F.sum("n").alias("n")).toArrow()
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     trie: Callable[[pa.Table], pa.Table] = partial(_predict, documents.sparkSession.sparkContext.broadcast(pairs.reshape(256, 256)))
-    grams = materialise(grams.groupBy(F.expr("shiftright(key, 8) & 65535")).applyInArrow(lambda group: trie(group), "key long, n long, score double"))
+    grams = stored(grams.groupBy(F.expr("shiftright(key, 8) & 65535")).applyInArrow(lambda group: trie(group), "key long, n long, score double"))
 
     base = F.log10((F.col("n") + 1) / F.lit(float(size["tokens"] + size["kinds"] + 1)))
-    scored = materialise(words.select("key", "n", (F.col("n") > 0).cast("double").alias("known"), base.alias("base_score")))
+    scored = stored(words.select("key", "n", (F.col("n") > 0).cast("double").alias("known"), base.alias("base_score")))
 
     kind = texts.schema["id"].dataType.simpleString()
     keys = "array<struct<key:long,times:long>>"
     shape = f"id {kind}, learn boolean, n_tokens long, known double, base_score double, score double, rest {keys}, rest_grams {keys}"
     rows = texts.mapInArrow(partial(_score_texts, _share(scored, VALUES), _share(grams, ["score"])), shape)
-    rows = materialise(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
     rows = _with_rest(_with_rest(rows, "rest_grams", grams, ["score"]), "rest", scored, VALUES)
     return rows.select(
         F.col("id").alias(doc_id), "learn", "n_tokens", F.round("known").cast("long").alias("n_known"), F.lit(size["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"

@@ -29,7 +29,7 @@ LENGTH, ANCHOR = 50, 16
 #: Bytes of text whose suffixes one bucket sorts.
 BUCKET_BYTES = 2_000_000
 
-#: Documents, and anchors of each, from which splitters are sampled; splitters at most.
+#: Documents (about so many), and anchors of each, from which splitters are sampled; splitters at most.
 SAMPLE_ROWS, SAMPLE_ANCHORS, SPLITTERS = 4000, 100, 50_000
 
 #: An anchor is frequent if, by the sample, its suffixes would fill so many buckets.
@@ -193,9 +193,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_bytes(texts: DataFrame, bucket_bytes: int = BUCKET_BYTES, frequent: int = FREQUENT) -> DataFrame:
     """The spans ``id, tag, begin, end`` of ``texts`` (id, tag, text) that also begin in a text with a smaller id; they may overlap."""
-    total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    total, rows = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
     buckets = total // bucket_bytes + 1
-    sample = texts.select("text").orderBy(F.xxhash64("id", "tag"), "id").limit(SAMPLE_ROWS)
+    sample = texts.filter(F.pmod(F.xxhash64("id", "tag"), F.lit(2**40)) <= 2**40 * SAMPLE_ROWS // max(1, rows)).select("text")
     leads = np.sort(sample.mapInArrow(_leads, "lead long").toArrow()["lead"].to_numpy().view(np.uint64))
     known, times = np.unique(leads, return_counts=True)
     often = known[times * buckets > frequent * max(1, len(leads))]

@@ -116,23 +116,37 @@ def _predict(pairs: Broadcast, group: pa.Table) -> pa.Table:
 
 
 class Shared:
-    """Values of the most frequent keys, found by a hash; of keys that share a slot only one is here."""
+    """Values of the most frequent keys, found by two hashes; the few keys that find no slot in either table are not here."""
 
-    SLOT_BITS = 23
+    SLOT_BITS = 22
+    FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
     def __init__(self, table: pa.Table, values: list[str]) -> None:
         self.keys = np.append(table["key"].to_numpy(), 0)
         self.values = np.stack([np.append(table[v].to_numpy().astype(float), 0) for v in values], axis=1)
-        self.places = np.full(2**self.SLOT_BITS, -1, dtype=np.int32)
-        self.places[self._slots(self.keys[:-1])] = np.arange(len(self.keys) - 1)
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.SLOT_BITS)
+        self.tables, left = [], np.arange(len(self.keys) - 1)
+        for factor in self.FACTORS:
+            places = np.full(2**self.SLOT_BITS, -1, dtype=np.int32)
+            slots = self._slots(self.keys[left], factor)
+            places[slots] = left
+            self.tables.append(places)
+            left = left[places[slots] != left]
+
+    def _slots(self, keys: np.ndarray, factor: int) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(factor)) >> np.uint64(64 - self.SLOT_BITS)
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key is, and whether it is here."""
+        at, here = np.full(len(keys), -1, dtype=np.int32), np.zeros(len(keys), dtype=bool)
+        for places, factor in zip(self.tables, self.FACTORS, strict=True):
+            open_ = np.flatnonzero(~here)
+            found = places[self._slots(keys[open_], factor)]
+            at[open_], here[open_] = found, (found >= 0) & (self.keys[found] == keys[open_])
+        return at, here
 
     def sums(self, keys: np.ndarray, times: np.ndarray, owner: np.ndarray, owners: int) -> tuple[list[np.ndarray], pa.Array]:
         """For each owner the values of its keys, added up, and a list of the keys that are not here."""
-        at = self.places[self._slots(keys)]
-        here = (at >= 0) & (self.keys[at] == keys)
+        at, here = self._find(keys)
         sums = [np.bincount(owner[here], weights=times[here] * column[at[here]], minlength=owners) for column in self.values.T]
         keys, times, owner = keys[~here], times[~here], owner[~here]
         # A key that an owner has several times is joined once.

@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorshed.llm.hashing import Words, chunks, hash_words
-from motorshed.llm.storage import stored
+from motorshed.llm.storage import materialise
 
 #: Bytes of the longest context.
 ORDER = 6
 
 #: The most frequent keys whose values every task gets; the values of all others are joined.
-SHARED_KEYS = 2**20
+SHARED_KEYS = 2**21
 
 #: The key of the mark that ends each text.
 END_KEY = 0
@@ -124,7 +124,8 @@ class Shared:
     def __init__(self, table: pa.Table, values: list[str]) -> None:
         self.keys = np.append(table["key"].to_numpy(), 0)
         self.values = np.stack([np.append(table[v].to_numpy().astype(float), 0) for v in values], axis=1)
-        self.tables, left = [], np.arange(len(self.keys) - 1)
+        # Of keys that share a slot the last one gets it: the most frequent, as they come first in ``table``.
+        self.tables, left = [], np.arange(len(self.keys) - 1)[::-1]
         for factor in self.FACTORS:
             places = np.full(2**self.SLOT_BITS, -1, dtype=np.int32)
             slots = self._slots(self.keys[left], factor)
@@ -206,25 +207,25 @@ def code_lengths(documents: DataFrame, learn: Column, doc_id: str = "doc_id", te
     """
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     words = texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    words = stored(words)
+    words = materialise(words)
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("kinds")).first()
 
     grams = texts.select("text", "learn").mapInArrow(_count_symbols, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    grams = stored(grams)
+    grams = materialise(grams)
     pairs = np.zeros(65536)
     found = grams.groupBy(F.expr("key & 65535").alias("pair")).agg(F.sum("n").alias("n")).toArrow()
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     trie: Callable[[pa.Table], pa.Table] = partial(_predict, documents.sparkSession.sparkContext.broadcast(pairs.reshape(256, 256)))
-    grams = stored(grams.groupBy(F.expr("shiftright(key, 8) & 65535")).applyInArrow(lambda group: trie(group), "key long, n long, score double"))
+    grams = materialise(grams.groupBy(F.expr("shiftright(key, 8) & 65535")).applyInArrow(lambda group: trie(group), "key long, n long, score double"))
 
     base = F.log10((F.col("n") + 1) / F.lit(float(size["tokens"] + size["kinds"] + 1)))
-    scored = stored(words.select("key", "n", (F.col("n") > 0).cast("double").alias("known"), base.alias("base_score")))
+    scored = materialise(words.select("key", "n", (F.col("n") > 0).cast("double").alias("known"), base.alias("base_score")))
 
     kind = texts.schema["id"].dataType.simpleString()
     keys = "array<struct<key:long,times:long>>"
     shape = f"id {kind}, learn boolean, n_tokens long, known double, base_score double, score double, rest {keys}, rest_grams {keys}"
     rows = texts.mapInArrow(partial(_score_texts, _share(scored, VALUES), _share(grams, ["score"])), shape)
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = materialise(rows.withColumn("row", F.monotonically_increasing_id()))
     rows = _with_rest(_with_rest(rows, "rest_grams", grams, ["score"]), "rest", scored, VALUES)
     return rows.select(
         F.col("id").alias(doc_id), "learn", "n_tokens", F.round("known").cast("long").alias("n_known"), F.lit(size["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,10 +32,3 @@ def materialise(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint()
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """As ``materialise``, but as a Parquet table, which takes much less space where columns repeat values."""
-    path = f"{shared_folder(df.sparkSession)}/table-{uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,9 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, spark_rows, tables_dir
-from motorshed.defaults import INCOME_FLAGS, SIZE_FLAGS, VEHICLE_FLAGS, WORKER_FLAGS
-from motorshed.functions.model import shipped_spec
+from conftest import spark_rows, tables_dir
+from motorshed.defaults import VEHICLE_FLAGS
 from motorshed.operators.calibration import likeliest_evenness, weights_by_class
 from motorshed.operators.choice import fit_ordered_choice
 from motorshed.operators.placement import place_in_zones, rounded_table
@@ -30,7 +29,7 @@ def test_ordered_choice_is_likeliest(spark):
     chosen = np.random.default_rng(1)
     terms = np.column_stack([chosen.normal(0, 100, 800), chosen.integers(0, 2, 800), np.full(800, 7.0)])
     noise = chosen.logistic(size=800)
-    observed = np.searchsorted([-1, 0.5, 2], terms[:, 0] * 0.01 - terms[:, 1] + noise) + chosen.integers(0, 2, 800) * 0
+    observed = np.searchsorted([-1, 0.5, 2], terms[:, 0] * 0.01 - terms[:, 1] + noise)
     rows = [(float(k), *map(float, row)) for k, row in zip(observed, terms, strict=True)]
     cuts, found = fit_ordered_choice(spark.createDataFrame(rows, "observed double, a double, b double, c double"), ["a", "b", "c"])
     assert found["c"] == 0 and cuts == sorted(cuts)

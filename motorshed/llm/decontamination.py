@@ -3,8 +3,8 @@
 Of each window of consecutive words only the smallest k-gram hash is its
 fingerprint. A passage that a document shares with a benchmark item has the
 same windows in both, so the same fingerprints, and none can be missed. The
-windows that a common fingerprint brings together are then compared word by word
-and overlapping ones extended to one span.
+windows that a common fingerprint brings together are then compared by a 64-bit
+hash of all their words, and overlapping ones extended to one span.
 """
 
 from __future__ import annotations

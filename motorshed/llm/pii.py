@@ -37,8 +37,11 @@ MARKED = re.compile(r"[0-9@]")
 
 Span = tuple[int, int, int]
 
-#: Neighbouring words that may together repeat a full form, and full forms of a text that the field is shown bare.
-REPEAT_WORDS, SHOWN = 6, 4
+#: Neighbouring words that may together repeat a full form: one for each digit of the longest card number.
+REPEAT_WORDS = 19
+
+#: Full forms of a training text that the field is shown bare.
+SHOWN = 4
 
 #: Makes another word of the same look.
 OTHER = str.maketrans("0123456789abcdefghijklmnopqrstuvwxyz", "3456789012defghijklmnopqrstuvwxyzabc")
@@ -118,12 +121,21 @@ class Graph:
 
 def _features(word: str) -> list[int]:
     """The word's form, exact and with runs shortened, its first and last sign, and how many digits it has."""
-    exact = re.sub("[^\\W\\d_]", "a", re.sub("[0-9]", "9", word[:40]))
+    exact = re.sub("[^\\W\\d_]", "a", re.sub("[0-9]", "9", word))
     short = re.sub(r"(.)\1+", r"\1", exact)
     digits = min(20, sum(c == "9" for c in exact))
     return [crc32(x.encode()) % FEATURES for x in ("bias", "e" + exact, "s" + short, f"f{exact[0]}{exact[-1]}", f"n{digits}", f"@{'@' in word}{digits > 0}")]
 
 
+def _cover(known: list[Span], at: int, start: int, end: int) -> Span | None:
+    """The first span from number ``at`` on that shares a character with ``start`` to ``end``."""
+    while at < len(known) and known[at][0] < end:
+        if known[at][2] > start:
+            return known[at]
+        at += 1
+    return None
+
+
 def graph(texts: Iterable[str], spans: Iterable[list[Span]]) -> Graph:
     """Variables and links of some texts; no link leaves its text."""
     places, features, labels, near, far = [], [], [], [], []
@@ -145,7 +157,7 @@ def graph(texts: Iterable[str], spans: Iterable[list[Span]]) -> Graph:
             word, node = text[start:end], len(places)
             while at < len(known) and known[at][2] <= start:
                 at += 1
-            covers = next((k for k in known[at : at + 4] if k[0] < end and k[2] > start), None)
+            covers = _cover(known, at, start, end)
             labels.append(covers[1] + 1 if covers else 0)
             if places and places[-1][0] == t and gap <= 1:
                 near.append((node - 1, node))
@@ -161,7 +173,7 @@ def graph(texts: Iterable[str], spans: Iterable[list[Span]]) -> Graph:
                 elif end >= covers[2]:
                     repeats.append((core, node))
             else:
-                whole = next((k for k in range(1, len(run) + 1) if len(core := "".join(run[-k:])) >= 4 and core in full), 0)
+                whole = next((k for k in range(1, len(run) + 1) if len(core := "".join(run[-k:])) >= 4 and core in full), 0) if full else 0
                 repeats += [(core, node - k) for k in range(whole)]
                 key = run[-1] if len(run[-1]) >= 4 else word.strip(".,;:!?()").lower()
                 if not whole and key in last:
@@ -263,10 +275,11 @@ def train_on_texts(texts: list[str]) -> Field:
 
 
 def train_on(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", max_rows: int = TRAINING_ROWS) -> Field:
-    """Train on at most ``max_rows`` texts with a digit or @, those whose ids have the lowest hashes, as the patterns label them."""
-    chosen = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter(F.col("text").rlike("[0-9@]"))
-    rows = chosen.select("id", F.xxhash64("id", "text").alias("order")).orderBy("order").limit(max_rows)
-    texts = [r[0] for r in chosen.withColumn("order", F.xxhash64("id", "text")).join(F.broadcast(rows.select("order")), "order", "left_semi").select("text").collect()]
+    """Train on at most ``max_rows`` different rows with a digit or @, those of the lowest hashes, as the patterns label them."""
+    chosen = documents.select(F.xxhash64(doc_id, text).alias("order"), F.col(text).alias("text")).filter(F.col("text").rlike("[0-9@]"))
+    rows = chosen.select("order").distinct().orderBy("order").limit(max_rows)
+    # Of rows that repeat each other, one is sent to the driver.
+    texts = [r[0] for r in chosen.join(F.broadcast(rows), "order", "left_semi").groupBy("order").agg(F.min("text").alias("text")).select("text").collect()]
     texts.sort()
     return train_on_texts(texts)
 

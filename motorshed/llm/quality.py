@@ -73,7 +73,9 @@ def train(
     chosen = chosen.orderBy(F.xxhash64("id"), "id", "y").limit(max_rows)
     find = F.arrow_udf(lambda texts: pa.array([x for part in _parts(texts) for x in features(part)], pa.list_(pa.int32())), "array<int>")
     found = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    table = found.select("id", "y", find("text").alias("features")).toArrow().sort_by([("id", "ascending"), ("y", "ascending")])
+    # However often a row or a label is repeated, the driver gets it once.
+    found = found.select("id", "y", find("text").alias("features")).groupBy("id", "y", F.xxhash64("features").alias("same")).agg(F.min("features").alias("features"))
+    table = found.toArrow().sort_by([("id", "ascending"), ("y", "ascending"), ("same", "ascending")])
     return nbsvm.fit([np.asarray(x.values) for x in table["features"]], table["y"].to_numpy(), FEATURES)
 
 

@@ -25,7 +25,7 @@ from motorshed.llm.quality import FEATURES
 #: Chance from which a text counts as toxic.
 TOXIC = 0.3
 
-#: Bytes of the beginnings of a word that are its features; shorter words have none of that length.
+#: Bytes of the beginnings of a word that are its features; words that are shorter than all of them count whole.
 BEGINNINGS = (4, 5, 6, 7, 8)
 
 #: Signs that stand for letters in disguised words.
@@ -37,59 +37,93 @@ DISGUISED = re.compile(r"(?<!\w)(?:[^\W\d_](?:[ .\-_*][^\W\d_]){3,}(?!\w)|[^\W_]
 #: Cost, as a logarithm, of a sign for a letter and of a letter that only repeats the one before.
 SIGN_COST, REPEAT_COST = -1.5, -0.5
 
-LETTERS = 27
+#: Characters of the disguised words that are remembered; longer ones hardly come back.
+REMEMBERED = 64
+
+#: Kinds of letters, with 0 for the edge of a word, and letters of the runs that the language model counts.
+LETTERS, RUN = 27, 4
+CONTEXTS = LETTERS ** (RUN - 1)
 LETTER_OF = np.zeros(256, dtype=np.int64)
 LETTER_OF[97:123] = np.arange(1, LETTERS)
 
+#: Letters for which the chances after a shorter run count in those after a longer one.
+SHORTER_WEIGHT = 5.0
+
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of three letters; whatever is no letter from a to z counts as the edge of a word."""
-    counts = np.zeros(LETTERS**3, dtype=np.int64)
+    """Runs of letters; all that stands between two words, whatever it is, counts as one edge."""
+    counts = np.zeros(LETTERS**RUN, dtype=np.int64)
     for batch in chunks(batches, "text"):
         data, bounds = utf8(batch["text"])
         # An edge between texts, so that no run crosses from one to the next.
-        letters = np.insert(LETTER_OF[LOWER[data]], bounds[1:], 0)
-        letters = np.concatenate([[0, 0], letters])
-        counts += np.bincount(letters[:-2] * LETTERS**2 + letters[1:-1] * LETTERS + letters[2:], minlength=LETTERS**3)
+        letters = np.insert(LETTER_OF[LOWER[data]], bounds, 0)
+        edges = letters == 0
+        letters = letters[~(edges & np.concatenate([[False], edges[:-1]]))]
+        runs = np.zeros(max(0, len(letters) - RUN + 1), dtype=np.int64)
+        for k in range(RUN):
+            runs = runs * LETTERS + letters[k : k + len(runs)]
+        counts += np.bincount(runs, minlength=LETTERS**RUN)
     found = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["run", "n"])
 
 
 def letter_model(documents: DataFrame, text: str = "text") -> np.ndarray:
-    """Log chance of a letter after two others, counted over all of ``documents``."""
+    """Log chance of a letter (column) after the three before it (row), counted over all of ``documents``."""
     runs = documents.select(F.col(text).alias("text")).mapInArrow(_count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full(LETTERS**3, 0.1)
-    counts[runs["run"].to_numpy()] += runs["n"].to_numpy()
-    counts = counts.reshape(LETTERS, LETTERS, LETTERS)
-    return np.log(counts / counts.sum(axis=2, keepdims=True))
+    counts = np.zeros(LETTERS**RUN)
+    counts[runs["run"].to_numpy()] = runs["n"].to_numpy()
+    chances = np.full((1, LETTERS), 1 / LETTERS)
+    for length in range(RUN):
+        after = counts.reshape(-1, LETTERS**length, LETTERS).sum(axis=0)
+        shorter = np.tile(chances, (len(after) // len(chances), 1))
+        chances = (after + SHORTER_WEIGHT * shorter) / (after.sum(axis=1, keepdims=True) + SHORTER_WEIGHT)
+    return np.log(chances)
 
 
 def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest letters behind a disguised word; letters beyond a to z stay as they are."""
+    """The likeliest letters behind a disguised word; letters beyond a to z stay as they are.
+
+    Letters that are set apart one by one may be several words, so the path may
+    also put breaks between them.
+    """
     plain = re.sub(r"[ .\-_]", "", word.lower())
-    paths = {(0, 0): (0.0, "")}
+    apart = len(plain) < len(word)
+    # By the last letters: the best score, and what was written as a chain of the last letter and the chain before it.
+    paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
     for sign in plain:
         options = [(sign, 0.0)] if sign not in MEANT else [(letter, SIGN_COST) for letter in MEANT[sign]]
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, written) in paths.items():
+        following: dict[int, tuple[float, tuple]] = {}
+        for state, (score, written) in paths.items():
             steps = []
             for letter, cost in options:
                 c = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                steps.append(((b, c), score + cost + model[a, b, c], written + letter))
-                if written.endswith(letter):
-                    steps.append(((a, b), score + cost + REPEAT_COST, written))
-            for state, value, letters in steps:
-                if state not in following or value > following[state][0]:
-                    following[state] = value, letters
+                steps.append(((state * LETTERS + c) % CONTEXTS, score + cost + model[state, c], (letter, written)))
+                if written and written[0] == letter:
+                    steps.append((state, score + cost + REPEAT_COST, written))
+                if apart and state % LETTERS:
+                    edge = state * LETTERS % CONTEXTS
+                    steps.append(((edge * LETTERS + c) % CONTEXTS, score + cost + model[state, 0] + model[edge, c], (letter, (" ", written))))
+            for reached, value, letters in steps:
+                if reached not in following or value > following[reached][0]:
+                    following[reached] = value, letters
         paths = following
-    return max((score + model[a, b, 0], written) for (a, b), (score, written) in paths.items())[1]
+    written = max(((score + model[state, 0], written) for state, (score, written) in paths.items()), key=lambda path: path[0])[1]
+    letters = []
+    while written:
+        letter, written = written
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 class Restorer:
-    """Restores whole texts and remembers the words it has met."""
+    """Restores whole texts and remembers the short words it has met."""
 
     def __init__(self, model: np.ndarray) -> None:
-        self.word = lru_cache(100_000)(lambda word: restore(word, model) if len(word) <= 64 else word)
+        self.model = model
+        self.short = lru_cache(100_000)(lambda word: restore(word, model))
+
+    def word(self, word: str) -> str:
+        return self.short(word) if len(word) <= REMEMBERED else restore(word, self.model)
 
     def __call__(self, text: str) -> str:
         return DISGUISED.sub(lambda m: self.word(m[0]), text)
@@ -113,10 +147,19 @@ def word_beginnings(texts: pa.Array, sizes: tuple[int, ...] = BEGINNINGS) -> lis
     return [distinct(part) for part in np.split(found, bounds[:-1])] if len(texts) else []
 
 
+def short_words(texts: pa.Array) -> list[np.ndarray]:
+    """Each text's distinct words that are too short for a beginning, as sorted numbers below ``FEATURES``."""
+    words = hash_words(texts, PUNCTUATION)
+    short = np.flatnonzero(words.ends - words.starts < min(BEGINNINGS))
+    numbers = ((words.hashes[short] >> np.uint64(32)) * np.uint64(FEATURES) >> np.uint64(32)).astype(np.int32)
+    bounds = np.searchsorted(short, words.bounds)
+    return [distinct(numbers[begin:end]) for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+
+
 def _features(restorer: Restorer, texts: pa.Array) -> list[np.ndarray]:
-    """The word beginnings of the restored texts in lower case."""
-    restored = [restorer(t or "").lower() for t in texts.to_pylist()]
-    return word_beginnings(pa.array(restored, pa.large_string()))
+    """The word beginnings and short words of the restored texts in lower case."""
+    restored = pa.array([restorer(t or "").lower() for t in texts.to_pylist()], pa.large_string())
+    return [distinct(np.concatenate(parts)) for parts in zip(word_beginnings(restored), short_words(restored), strict=True)]
 
 
 _restorers: dict[int, Restorer] = {}

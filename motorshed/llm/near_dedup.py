@@ -140,15 +140,19 @@ def verify(percent: int) -> Callable[[pa.Table], pa.Table]:
 
 def bucket_meetings(classes: DataFrame, group_sets: int) -> DataFrame:
     """Which sets meet in which task: (bucket, part, node), one row for each set and meeting."""
-    members = classes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
+    return meetings(classes.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket")), group_sets)
+
+
+def meetings(members: DataFrame, group_sets: int) -> DataFrame:
+    """As ``bucket_meetings``, for sets whose buckets are known: (node, bucket)."""
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"), F.min("node").alias("low"), F.max("node").alias("high"))
     buckets = buckets.filter("low < high")
     # Similar sets share many bands: of buckets with the same members one is enough.
     buckets = buckets.groupBy("n", "who").agg(F.min("bucket").alias("bucket"))
     parts = F.ceil(F.col("n") / group_sets).cast("int")
     own = F.pmod(F.xxhash64("node", "bucket"), parts).cast("int")
-    meetings = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.least(k, own) * parts + F.greatest(k, own))
-    return members.join(buckets, "bucket").select("bucket", "node", F.explode(meetings).alias("part"))
+    pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.least(k, own) * parts + F.greatest(k, own))
+    return members.join(buckets, "bucket").select("bucket", "node", F.explode(pairs).alias("part"))
 
 
 def _groups(texts: DataFrame, shingle_words: int, similar_percent: int, group_sets: int, bins: int, band_bins: int) -> DataFrame:

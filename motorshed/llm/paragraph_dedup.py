@@ -4,7 +4,7 @@ A paragraph is a stretch of words that begins where the words themselves say:
 of each window of possible beginnings, the one with the smallest hash. So a
 passage is cut into the same paragraphs wherever it stands, within lines too,
 and one that is as long as a paragraph and a window has at least one.
-Paragraphs that begin alike and whose MinHash values agree in a band are compared
+Paragraphs that begin alike, or whose MinHash values agree in a band, are compared
 by their exact edit distance in words, and chains of similar ones form a
 component. Of each component the paragraph in the document of smallest id stays.
 """
@@ -23,21 +23,20 @@ from pyspark.sql import functions as F
 from motorshed.llm.components import connected_components
 from motorshed.llm.filters import filter_of, passes, unused
 from motorshed.llm.hashing import Words, chunks, hash_runs, hash_words, mix, utf8, weights
-from motorshed.llm.near_dedup import GROUP_SETS, SHINGLE_WORDS, SIMILAR_PERCENT, bucket_meetings
+from motorshed.llm.near_dedup import GROUP_SETS, SIMILAR_PERCENT, meetings
 from motorshed.llm.storage import materialise
 
 #: Words of a paragraph, and possible beginnings of which one is taken: every shared run of 44 words has a paragraph.
 PARAGRAPH_WORDS, BEGINNINGS = 25, 20
 
-#: Bands of one MinHash value each. Equal paragraphs always meet. Of copied passages of 60 words with one
-#: changed or added, 98 in 100 have a paragraph that meets its copy.
-BANDS = 2
+#: Two paragraphs meet if they have a run of this many words at the same place: the first run, or that of smallest hash in a band.
+RUN_WORDS = 4
 
-#: Words at which two paragraphs must begin alike to meet.
-OPENING_WORDS = 4
+#: Bands of one MinHash value each, for paragraphs that do not begin alike.
+BANDS = 2
 
 #: Paragraphs of small buckets that are compared in one group, on average.
-GROUP_ROWS = 10_000
+GROUP_ROWS = 40_000
 
 
 def _slide(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -55,7 +54,8 @@ def paragraph_starts(words: Words, length: int = PARAGRAPH_WORDS, beginnings: in
     whole = length + beginnings - 1
     if len(words.hashes) < whole:
         return np.zeros(0, dtype=np.int64)
-    order = hash_runs(words.hashes, 2)[: len(words.hashes) - length + 1]
+    # Where words repeat many beginnings are alike; what follows them decides, or each would begin a paragraph.
+    order = hash_runs(words.hashes, 2)[: len(words.hashes) - length + 1] & ~np.uint64(2**24 - 1) | hash_runs(words.hashes, length) >> np.uint64(40)
     smallest = _slide(order, beginnings, np.minimum)
     owner = words.text_of_word()
     # A window that reaches into the next text chooses nothing.
@@ -65,25 +65,37 @@ def paragraph_starts(words: Words, length: int = PARAGRAPH_WORDS, beginnings: in
 
 
 def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's paragraphs: first word, place in characters, a key that stands for the words, and the MinHash values."""
+    """Each text's paragraphs: first word, place in characters, and a key that stands for the words."""
     for batch in chunks(batches, "text"):
         words = hash_words(batch["text"])
         starts = paragraph_starts(words)
         owner = np.searchsorted(words.bounds, starts, side="right") - 1
         keys = hash_runs(words.hashes, PARAGRAPH_WORDS)[starts]
-        shingles, opening = hash_runs(words.hashes, SHINGLE_WORDS), hash_runs(words.hashes, OPENING_WORDS)[starts]
-        # Copies begin at the same words; paragraphs that merely overlap do not, and never meet.
-        bands = [mix(_slide(mix(shingles ^ seed), PARAGRAPH_WORDS - SHINGLE_WORDS + 1, np.minimum)[starts] ^ opening) for seed in weights(BANDS, seed=6)] if len(starts) else [keys] * BANDS
         # Characters before each byte: all bytes but those that continue one.
         before = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
         ends = words.ends[starts + PARAGRAPH_WORDS - 1] if len(starts) else starts
         begin, end = (before[x] - before[utf8(batch["text"])[1][owner]] for x in (words.starts[starts], ends))
         yield pa.RecordBatch.from_arrays(
-            [batch["id"].take(pa.array(owner)), *(pa.array(x, pa.int32()) for x in (starts - words.bounds[owner], begin, end)), *(pa.array(x.view(np.int64)) for x in (keys, *bands))],
-            ["id", "at", "begin", "end", "key", *(f"band{b}" for b in range(BANDS))],
+            [batch["id"].take(pa.array(owner)), *(pa.array(x, pa.int32()) for x in (starts - words.bounds[owner], begin, end)), pa.array(keys.view(np.int64))],
+            ["id", "at", "begin", "end", "key"],
         )
 
 
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The buckets in which each paragraph meets others, once a batch."""
+    for batch in chunks(batches, "text"):
+        words = hash_words(batch["text"])
+        starts = paragraph_starts(words)
+        keys, first = np.unique(hash_runs(words.hashes, PARAGRAPH_WORDS)[starts], return_index=True)
+        runs = hash_runs(words.hashes, RUN_WORDS)[starts[first][:, None] + np.arange(PARAGRAPH_WORDS - RUN_WORDS + 1)] if len(starts) else np.zeros((0, 1), np.uint64)
+        # The place tells copies from paragraphs that merely overlap.
+        places = [np.zeros(len(keys), np.int64), *(mix(runs ^ seed).argmin(axis=1) for seed in weights(BANDS, seed=6))]
+        for n, at in enumerate(places):
+            new = np.all([at != other for other in places[:n]], axis=0) if n else np.ones(len(keys), dtype=bool)
+            buckets = mix(runs[np.flatnonzero(new), at[new]] + at[new].astype(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (buckets, keys[new])], ["bucket", "node"])
+
+
 def _spelled(bits: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of the paragraphs that pass the filter, each once a batch."""
     for batch in chunks(batches, "text"):
@@ -96,14 +108,23 @@ def _spelled(bits: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(keys[chosen]), pa.ListArray.from_arrays(pa.array(ends), pa.array(held.ravel()))], ["node", "words"])
 
 
-def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each row, how many words must be changed, added or left out to turn ``a`` into ``b``."""
-    places = np.arange(b.shape[1] + 1, dtype=np.int32)[:, None]
-    row = np.repeat(places, len(a), axis=1)
-    for i in range(a.shape[1]):
-        best = np.minimum(row[1:] + 1, row[:-1] + (b != a[:, i : i + 1]).T)
-        row = np.minimum.accumulate(np.concatenate([np.full((1, len(a)), i + 1), best]) - places) + places
-    return row[-1]
+def edit_distances(a: np.ndarray, b: np.ndarray, most: int | None = None) -> np.ndarray:
+    """For each row, how many words must be changed, added or left out to turn ``a`` into ``b``, both of one length.
+
+    Distances up to ``most`` are exact, others may come out larger than they are.
+    """
+    length = a.shape[1]
+    # Each word added needs one left out, so none moves further from its place than half of all edits.
+    reach = length if most is None else min(length, most // 2)
+    a, b = np.ascontiguousarray(a.T), np.pad(b.T, ((reach, reach), (0, 0)))
+    places = np.arange(2 * reach + 1, dtype=np.int16)[:, None]
+    far = np.int16(2 * length + 1)
+    row = np.repeat(np.where(places < reach, far, places - reach), a.shape[1], axis=1)
+    for i in range(length):
+        best = row + (b[i : i + 2 * reach + 1] != a[i])
+        best[:-1] = np.minimum(best[:-1], row[1:] + 1)
+        row = np.minimum.accumulate(best - places) + places
+    return row[reach]
 
 
 def similar_links(meetings: np.ndarray, words: np.ndarray, percent: int = SIMILAR_PERCENT) -> np.ndarray:
@@ -136,7 +157,7 @@ def similar_links(meetings: np.ndarray, words: np.ndarray, percent: int = SIMILA
         near = central[spelled[others]].sum(axis=1) >= length - most
         central[spelled[centre]] = False
         others, centre = others[near], centre[near]
-        alike = edit_distances(words[centre], words[others]) <= most
+        alike = edit_distances(words[centre], words[others], most) <= most
         joined, one = np.unique(labels[others[alike]], return_index=True)
         pairs = np.stack([centre[alike][one], others[alike][one]], axis=1)
         links.append(pairs)
@@ -157,12 +178,12 @@ def _compare(group: pa.Table) -> pa.Table:
     return pa.table({"a": nodes[a], "b": nodes[b]})
 
 
-def _similar(texts: DataFrame, paragraphs: DataFrame) -> DataFrame:
+def _similar(texts: DataFrame) -> DataFrame:
     """The component of each paragraph that resembles another one: (key, component)."""
-    bands = [f"band{b}" for b in range(BANDS)]
-    classes = paragraphs.groupBy("key").agg(*(F.min(b).alias(b) for b in bands))
-    classes = classes.select(F.col("key").alias("node"), F.array(*bands).alias("bands"))
-    candidates = materialise(bucket_meetings(classes, GROUP_SETS))
+    # Dealt once by bucket, so that telling apart the few shared buckets needs no further shuffle.
+    members = texts.select("text").mapInArrow(_buckets, "bucket long, node long").repartition("bucket").distinct()
+    shared = members.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).filter("n > 1").drop("n")
+    candidates = materialise(meetings(materialise(shared), GROUP_SETS))
     bits = texts.sparkSession.sparkContext.broadcast(filter_of(candidates, "node"))
     spelled = texts.select("text").mapInArrow(partial(_spelled, bits), "node long, words array<long>")
     spelled = spelled.join(candidates.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
@@ -188,8 +209,8 @@ def repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str =
     """
     texts = documents.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    paragraphs = texts.mapInArrow(_paragraphs, f"id {kind}, at int, begin int, end int, key long, " + ", ".join(f"band{b} long" for b in range(BANDS)))
-    similar = _similar(texts, paragraphs)
+    paragraphs = texts.mapInArrow(_paragraphs, f"id {kind}, at int, begin int, end int, key long")
+    similar = _similar(texts)
     places = paragraphs.select("id", "at", "begin", "end", "key").join(similar, "key", "left").withColumn("component", F.coalesce("component", "key")).drop("key")
     sources = places.groupBy("component").agg(F.min("id").alias("source"), F.max("id").alias("last")).filter("source < last")
     repeated = places.join(sources.drop("last"), "component")

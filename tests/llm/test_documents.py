@@ -19,7 +19,7 @@ from motorshed.llm.decontamination import benchmark_overlap, drop_contaminated
 from motorshed.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from motorshed.llm.licenses import known_notices, license_notices
 from motorshed.llm.near_dedup import drop_near_duplicates, near_duplicates, star_links
-from motorshed.llm.paragraph_dedup import drop_repeated_passages, edit_distances, repeated_passages, similar_links
+from motorshed.llm.paragraph_dedup import drop_repeated_passages, edit_distances, paragraph_starts, repeated_passages, similar_links
 
 SHAPE = "doc_id long, text string, id string, row long, node long"
 
@@ -328,6 +328,34 @@ def test_near_copies_of_passages_are_found(spark):
     assert all(r.source_ids == [i - i % 2] for i, r in found.items())
 
 
+def test_paragraphs_with_one_changed_word_meet():
+    from motorshed.llm.hashing import hash_words
+    from motorshed.llm.paragraph_dedup import PARAGRAPH_WORDS, _buckets
+
+    def buckets(text):
+        found = _buckets(iter([pa.RecordBatch.from_arrays([pa.array([text])], ["text"])]))
+        return {x for batch in found for x in batch["bucket"].to_pylist()}
+
+    met = []
+    for i in range(400):
+        text = words(60, i)
+        first = int(paragraph_starts(hash_words(pa.array([" ".join(text)])))[0])
+        place = first + 2 + i % (PARAGRAPH_WORDS - 2)
+        changed = [*text[:place], "other", *text[place + 1 :]]
+        met.append(bool(buckets(" ".join(text)) & buckets(" ".join(changed))))
+    assert np.mean(met) >= 0.99
+
+
+def test_stretches_of_repeated_words_have_few_different_paragraphs():
+    from motorshed.llm.hashing import hash_words
+
+    # Made up for this test: words repeated many times, one after another.
+    texts = hash_words(pa.array([" ".join(w for word in words(50, i) for w in [word] * 20) for i in range(20)]))
+    starts = paragraph_starts(texts)
+    shared = {tuple(texts.hashes[x : x + 25]) for x in starts}
+    assert len(shared) <= 0.2 * len(texts.hashes)
+
+
 def test_rows_are_linked_if_a_chain_of_few_edits_joins_them():
     def distance(a, b):
         row = list(range(len(b) + 1))
@@ -348,6 +376,7 @@ def test_rows_are_linked_if_a_chain_of_few_edits_joins_them():
     exact = np.array([distance(texts[i], texts[j]) for i, j in pairs])
     left, right = np.array(pairs).T
     assert (edit_distances(texts[left], texts[right]) == exact).all()
+    assert all(((edit_distances(texts[left], texts[right], most) <= most) == (exact <= most)).all() for most in range(13))
 
     def groups(links):
         label = list(range(len(texts)))

@@ -28,9 +28,12 @@ def expand_vehicle_survey(spark: SparkSession, data_root: str) -> DataFrame:
     families = {"size_class": SIZE_FLAGS, "worker_class": WORKER_FLAGS, "income_class": INCOME_FLAGS}
     named = {name: F.coalesce(*[F.when(F.col(c) == 1, F.lit(c)) for c in flags]) for name, flags in families.items()}
     households = hh.with_household_flags(hh.clean_households(ctx.tables.synth_persons)).withColumns(named)
-    households = ctx.write(households.select("hid", F.expr("blockgroup_id div 10000000").alias("county"), *families), "classed_households")
-    reported = ctx.tables.household_vehicle_survey.where("vehicles >= 0").select("hid", "vehicles")
-    weighted = ctx.write(weights_by_class(households, households.join(reported, "hid"), ("county", *families)), "household_weights")
+    reported = ctx.tables.household_vehicle_survey.where("vehicles >= 0").groupBy("hid").agg(F.collect_list("vehicles").alias("reported"))
+    # Joined while the households still lie by hid, so that they are not shuffled again.
+    households = households.select("hid", F.expr("blockgroup_id div 10000000").alias("county"), *families).join(reported, "hid", "left")
+    households = ctx.write(households, "classed_households")
+    surveyed = households.withColumn("vehicles", F.explode("reported")).drop("reported")
+    weighted = ctx.write(weights_by_class(households, surveyed, ("county", *families)), "household_weights")
     total, vehicles = F.sum("weight"), F.sum(F.col("weight") * F.col("vehicles"))
     by_county = weighted.groupBy("county").agg(total.alias("households"), vehicles.alias("vehicles"), (vehicles / total).alias("vehicles_per_household"))
     ctx.write(by_county, "county_vehicles")

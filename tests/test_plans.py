@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from motorshed.operators import accessibility as acc
+from motorshed.operators.households import clean_households
 from motorshed.operators.joins import broadcast_limit
 from motorshed.plans import features, model
 from motorshed.plans.catalog import JOBS, result_sql
@@ -28,6 +29,13 @@ def test_scoring_plan_has_no_python(spark):
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
 
 
+def test_persons_are_shuffled_once_to_clean_their_households(spark):
+    persons = spark.createDataFrame([(7, 1, 2, 10, 100, 2, 1, 5.0), (7, 1, 2, 10, 100, 2, 1, 5.0), (7, 2, 1, 11, 101, 2, 0, 6.0)], "hid long, person_id long, person_num long, blockgroup_id long, block_id long, persons long, workers long, hh_inc double")
+    cleaned = clean_households(persons)
+    assert cleaned._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in cleaned.collect()] == [(7, 1, 11, 101, 2, 0, 6.0, 2, None)]
+
+
 def test_one_matrix_scan_for_any_number_of_thresholds(spark):
     t = JobContext(spark, tables_dir("sf0.01"), "plan_check").tables
     measures = acc.threshold_measures([5, 10, 15, 20, 30, 45, 60], [15, 30, 45, 60])

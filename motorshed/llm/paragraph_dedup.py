@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from motorshed.llm.components import connected_components
 from motorshed.llm.filters import filter_of, passes, unused
 from motorshed.llm.hashing import Words, chunks, hash_runs, hash_words, mix, utf8, weights
-from motorshed.llm.near_dedup import GROUP_SETS, SIMILAR_PERCENT, meetings
+from motorshed.llm.near_dedup import SIMILAR_PERCENT, meetings
 from motorshed.llm.storage import materialise
 
 #: Words of a paragraph, and possible beginnings of which one is taken: every shared run of 44 words has a paragraph.
@@ -38,6 +38,12 @@ BANDS = 2
 #: Paragraphs of small buckets that are compared in one group, on average.
 GROUP_ROWS = 40_000
 
+#: Paragraphs of one bucket that are compared in one group; a larger bucket is dealt into parts, and each two parts meet.
+BUCKET_ROWS = 20_000
+
+#: Paragraphs of a bucket that are compared with all others before rare words decide which ones are.
+CENTRES = 8
+
 
 def _slide(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     """The smallest or largest value of each window, in steps that double its width."""
@@ -127,19 +133,18 @@ def edit_distances(a: np.ndarray, b: np.ndarray, most: int | None = None) -> np.
     return row[reach]
 
 
-def similar_links(meetings: np.ndarray, words: np.ndarray, percent: int = SIMILAR_PERCENT) -> np.ndarray:
-    """Pairs of rows that join all rows which any chain of similar ones within a meeting joins.
+def _star_links(meetings: np.ndarray, labels: np.ndarray, words: np.ndarray, most: int, centres: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of similar rows that join what ``labels`` keep apart, the labels after that, and the rows of meetings that need more ``centres``.
 
     ``meetings`` is sorted. In each round one row of every meeting is its centre
     and is compared with all rows not yet joined to it, until all rows outside
     the meeting's largest group have been centres.
     """
     rows, length = np.arange(len(meetings)), words.shape[1]
-    most = (100 - percent) * length // 100
     # Equal words of a meeting have one number, so that common words are counted by looking them up.
-    spelled = np.unique(mix(words.view(np.uint64)) + mix(meetings)[:, None], return_inverse=True)[1].reshape(words.shape)
+    spelled = _numbered(meetings, words)
     central = np.zeros(spelled.size, dtype=bool)
-    labels, waiting, links = rows.copy(), np.ones(len(rows), dtype=bool), [np.zeros((0, 2), dtype=np.int64)]
+    waiting, links, rounds = np.ones(len(rows), dtype=bool), [np.zeros((0, 2), dtype=np.int64)], 0
     while len(rows):
         first = np.flatnonzero(np.append(True, meetings[rows[1:]] != meetings[rows[:-1]]))
         sizes = np.diff(np.append(first, len(rows)))
@@ -150,6 +155,9 @@ def similar_links(meetings: np.ndarray, words: np.ndarray, percent: int = SIMILA
         # A meeting without a row left to compare is done.
         going = centre < len(labels)
         rows, centre = rows[np.repeat(going, sizes)], np.repeat(centre[going], sizes[going])
+        if rounds == centres:
+            break
+        rounds += 1
         waiting[centre] = False
         apart = labels[rows] != labels[centre]
         others, centre = rows[apart], centre[apart]
@@ -165,7 +173,53 @@ def similar_links(meetings: np.ndarray, words: np.ndarray, percent: int = SIMILA
             renamed = np.arange(len(labels))
             renamed[joined] = labels[pairs[:, 0]]
             labels = renamed[labels]
-    return np.concatenate(links)
+    return np.concatenate(links), labels, rows
+
+
+def _numbered(meetings: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A number for each word, the same for equal words of one meeting only."""
+    return np.unique(mix(words.view(np.uint64)) + mix(meetings)[:, None], return_inverse=True)[1].reshape(words.shape)
+
+
+def rare_meetings(meetings: np.ndarray, words: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Smaller meetings in which all rows still meet that up to ``most`` edits turn into each other: (meeting, row), sorted.
+
+    Such rows have all but ``most`` words in common, so they share one of the
+    ``most + 1`` words of each that are rarest in their meeting.
+    """
+    spelled = _numbered(meetings, words)
+    ranks = np.bincount(spelled.ravel(), minlength=1)[spelled] * spelled.size + spelled
+    rare = np.partition(ranks, most, axis=1)[:, : most + 1] % spelled.size
+    # A word that a row has twice counts once.
+    word, row = np.divmod(np.unique(rare * len(words) + np.arange(len(words))[:, None]), len(words))
+    several = np.bincount(word)[word] > 1
+    word, row = word[several], row[several]
+    # Of meetings with the same rows one is enough.
+    first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
+    who = np.add.reduceat(mix(row + 1), first) if len(first) else first
+    chosen = np.zeros(len(first), dtype=bool)
+    chosen[np.unique(who, return_index=True)[1]] = True
+    chosen = np.repeat(chosen, np.diff(np.append(first, len(word))))
+    return word[chosen], row[chosen]
+
+
+def similar_links(meetings: np.ndarray, words: np.ndarray, percent: int = SIMILAR_PERCENT) -> np.ndarray:
+    """Pairs of rows that join all rows which any chain of similar ones within a meeting joins; ``meetings`` is sorted.
+
+    Meetings of many unlike rows go on as smaller ones, by their rare words, so
+    that not every row is compared with all others.
+    """
+    length = words.shape[1]
+    most = (100 - percent) * length // 100
+    links, labels, rows = _star_links(meetings, np.arange(len(meetings)), words, most, CENTRES if most < length else None)
+    if not len(rows):
+        return links
+    smaller, at = rare_meetings(meetings[rows], words[rows], most)
+    at = rows[at]
+    # Rows that are joined already begin with one label in each smaller meeting.
+    _, first, own = np.unique(smaller * len(labels) + labels[at], return_index=True, return_inverse=True)
+    more = _star_links(smaller.astype(np.uint64), first[own], words[at], most)[0]
+    return np.concatenate([links, at[more]])
 
 
 def _compare(group: pa.Table) -> pa.Table:
@@ -183,7 +237,7 @@ def _similar(texts: DataFrame) -> DataFrame:
     # Dealt once by bucket, so that telling apart the few shared buckets needs no further shuffle.
     members = texts.select("text").mapInArrow(_buckets, "bucket long, node long").repartition("bucket").distinct()
     shared = members.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).filter("n > 1").drop("n")
-    candidates = materialise(meetings(materialise(shared), GROUP_SETS))
+    candidates = materialise(meetings(materialise(shared), BUCKET_ROWS))
     bits = texts.sparkSession.sparkContext.broadcast(filter_of(candidates, "node"))
     spelled = texts.select("text").mapInArrow(partial(_spelled, bits), "node long, words array<long>")
     spelled = spelled.join(candidates.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])

@@ -388,6 +388,23 @@ def test_rows_are_linked_if_a_chain_of_few_edits_joins_them():
     assert similar_links(meetings[:0], texts[:0]).shape == (0, 2)
 
 
+def test_unlike_paragraphs_that_begin_alike_are_not_all_compared(monkeypatch):
+    from motorshed.llm import paragraph_dedup
+
+    made_up, n = np.random.default_rng(5), 3000
+    texts = made_up.integers(0, 20_000, (n, 25))
+    texts[:, :4] = range(4)
+    # Every tenth is a copy of the one before with three words changed.
+    texts[9::10] = texts[8::10]
+    texts[9::10, [7, 12, 20]] = made_up.integers(20_000, 30_000, (n // 10, 3))
+    compared = []
+    stars = paragraph_dedup._star_links
+    monkeypatch.setattr(paragraph_dedup, "_star_links", lambda meetings, *rest: compared.append(np.unique(meetings, return_counts=True)[1]) or stars(meetings, *rest))
+    links = similar_links(np.zeros(n, dtype=np.uint64), texts)
+    assert {tuple(sorted(pair)) for pair in links.tolist()} == {(i - 1, i) for i in range(9, n, 10)}
+    assert len(compared) == 2 and (compared[1] ** 2).sum() < 20 * n
+
+
 def test_every_run_of_49_shared_words_has_a_paragraph():
     from motorshed.llm.hashing import hash_words
     from motorshed.llm.paragraph_dedup import PARAGRAPH_WORDS, paragraph_starts

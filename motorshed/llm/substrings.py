@@ -2,7 +2,7 @@
 
 Suffixes are dealt to buckets by the leading bytes at an anchor that their own
 first bytes choose, so equal strings meet wherever they stand. Splitters come
-from a sample. Each bucket sorts its suffixes by a multikey quicksort, eight
+from a sample. Suffixes overlap, so they travel in compressed blocks. Each bucket sorts its suffixes by a multikey quicksort, eight
 bytes at a time, which leaves out every suffix as soon as it is alone. Equal
 strings never lie on both sides of a splitter. Where an anchor is too frequent for a
 bucket, its suffixes are spread over all tasks and compared one by one.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,10 @@ from motorshed.llm.storage import materialise
 LENGTH, ANCHOR = 50, 16
 
 #: Bytes of text whose suffixes one bucket sorts.
-BUCKET_BYTES = 2_000_000
+BUCKET_BYTES = 4_000_000
+
+#: Bytes of text whose suffixes are packed at once; the more, the better they compress.
+PACKED_BYTES = 8_000_000
 
 #: Documents (about so many), and anchors of each, from which splitters are sampled; splitters at most.
 SAMPLE_ROWS, SAMPLE_ANCHORS, SPLITTERS = 4000, 100, 50_000
@@ -58,21 +62,20 @@ def stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
         hashes = hashes[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + hashes[width:]
         width *= 2
     hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    # The last six bits say where a hash stands, as no window is longer than 64 places.
+    hashes = hashes & ~np.uint64(63) | np.arange(len(hashes), dtype=np.uint64) & np.uint64(63)
     least, width, size = hashes, 1, LENGTH - ANCHOR + 1
     while width * 2 <= size:
         least, width = np.minimum(least[:-width], least[width:]), width * 2
     least = np.minimum(least[: len(data) - LENGTH + 1], least[size - width :])
     starts = np.arange(len(least))
-    text = np.searchsorted(bounds, starts, side="right") - 1
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[: len(least)]
     whole = starts + LENGTH <= bounds[text + 1]
     new = whole.copy()
-    new[1:] &= (least[1:] != least[:-1]) | ~whole[:-1] | (text[1:] != text[:-1])
+    new[1:] &= (least[1:] >> np.uint64(6) != least[:-1] >> np.uint64(6)) | ~whole[:-1] | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
     ends = np.flatnonzero(whole & ~np.append(whole[1:] & ~new[1:], False)) + 1
-    # The anchor is the first place with the least hash.
-    near = first[:, None] + np.arange(size)
-    anchor = first + (hashes[near] == least[first][:, None]).argmax(axis=1) if len(first) else none
-    return first, ends - first, anchor
+    return first, ends - first, first + ((least[first] & np.uint64(63)).astype(np.int64) - first & 63)
 
 
 def equal_before(data: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -80,7 +83,14 @@ def equal_before(data: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.nd
     group, left = np.zeros(len(starts), dtype=np.int64), np.arange(len(starts))
     for depth in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
         keys = leading(data, starts[left] + depth)
-        order = np.lexsort((keys, group)) if depth else np.argsort(keys, kind="stable")
+        if depth:
+            # Groups whose next bytes are all equal are in order.
+            mixed = np.zeros(group[-1] + 1, dtype=bool)
+            mixed[group[1:][(keys[1:] != keys[:-1]) & (group[1:] == group[:-1])]] = True
+            some, order = np.flatnonzero(mixed[group]), np.arange(len(left))
+            order[some] = some[np.lexsort((keys[some], group[some]))]
+        else:
+            order = np.argsort(keys, kind="stable")
         left, keys, group = left[order], keys[order], group[order]
         new = np.ones(len(left), dtype=bool)
         new[1:] = (keys[1:] != keys[:-1]) | (group[1:] != group[:-1])
@@ -131,46 +141,83 @@ def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(leading(data, chosen).view(np.int64))], ["lead"])
 
 
-def _suffixes(splitters: Broadcast, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of suffixes with the bucket they belong to; those of frequent anchors singly, in bucket -1."""
-    edges, frequent = splitters.value
+def _strings(data: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes of some strings one after another."""
+    return data[np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
+def _frequent(splitters: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The suffixes at frequent anchors, one by one."""
     for batch in chunks(batches, "text"):
         data, bounds = utf8(batch["text"])
         first, count, anchor = stretches(data, bounds)
-        lead, following = leading(data, anchor), leading(data, anchor + 8)
-        bucket = np.where(np.isin(lead, frequent), -1, np.searchsorted(edges, lead, side="right"))
-        times = np.where(bucket < 0, count, 1)
-        place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        first, count, bucket, following = np.repeat(first, times) + place, np.repeat(np.where(bucket < 0, 1, count), times), np.repeat(bucket, times), np.repeat(following, times)
-        text, sizes = np.searchsorted(bounds, first, side="right") - 1, count + LENGTH - 1
+        often = np.isin(leading(data, anchor), splitters.value[1])
+        first, count = first[often], count[often]
+        first = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        text = np.searchsorted(bounds, first, side="right") - 1
         for begin in range(0, len(first), 50_000):
             some = slice(begin, begin + 50_000)
-            offsets = np.append(0, np.cumsum(sizes[some]))
-            held = data[np.repeat(first[some] - offsets[:-1], sizes[some]) + np.arange(offsets[-1])]
-            strings = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(held)])
+            held = _strings(data, first[some], np.full(len(first[some]), LENGTH))
+            strings = pa.FixedSizeBinaryArray.from_buffers(pa.binary(LENGTH), len(held) // LENGTH, [None, pa.py_buffer(held)]).cast(pa.binary())
             own = pa.array(text[some])
-            columns = {
-                "bucket": pa.array(bucket[some].astype(np.int32)),
-                "part": pa.array((mix(following[some]) % np.uint64(parts)).astype(np.int32)),
-                "id": batch["id"].take(own),
-                "tag": batch["tag"].take(own),
-                "start": pa.array((first[some] - bounds[text[some]]).astype(np.int32)),
-                "suffixes": strings,
-            }
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+            start = pa.array((first[some] - bounds[text[some]]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch["id"].take(own), batch["tag"].take(own), start, strings], ["id", "tag", "start", "suffixes"])
+
+
+def _packed(splitters: Broadcast, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All other suffixes: for each bucket a block of compressed stretches, and numbers that say where they stand."""
+    edges, frequent = splitters.value
+    codec = pa.Codec("zstd", 3)
+    for batch in chunks(batches, "text", PACKED_BYTES):
+        data, bounds = utf8(batch["text"])
+        first, count, anchor = stretches(data, bounds)
+        lead = leading(data, anchor)
+        rare = np.flatnonzero(~np.isin(lead, frequent))
+        bucket = np.searchsorted(edges, lead[rare], side="right") * parts + (mix(leading(data, anchor[rare] + 8)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        rare, bucket = rare[order], bucket[order]
+        text = np.searchsorted(bounds, first[rare], side="right") - 1
+        ids, tags = (batch[c].to_numpy()[text] for c in ("id", "tag"))
+        numbers = np.stack([ids, tags, first[rare] - bounds[text], count[rare], anchor[rare] - first[rare]])
+        edge = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
+        for begin, end in pairwise([*edge.tolist(), len(bucket)]):
+            some = rare[begin:end]
+            held = _strings(data, first[some], count[some] + LENGTH - 1)
+            # Steps from number to number, and all their first bytes together, then all second ones, compress best.
+            steps = np.diff(numbers[:, begin:end], axis=1, prepend=0).reshape(-1, 1).view(np.uint8).T
+            row = [[int(bucket[begin])], [len(some)], [codec.compress(steps.tobytes(), asbytes=True)], [codec.compress(held.tobytes(), asbytes=True)]]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(row, (pa.int64(), pa.int32(), pa.binary(), pa.binary()), strict=True)], ["bucket", "n", "numbers", "suffixes"])
+
+
+def _unpacked(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of all blocks, and their ids, tags, starts, counts and anchors."""
+    codec, numbers, strings = pa.Codec("zstd"), [], []
+    for block in group.to_pylist():
+        steps = np.frombuffer(codec.decompress(block["numbers"], 40 * block["n"]), dtype=np.uint8).reshape(8, -1).T
+        numbers.append(np.cumsum(np.ascontiguousarray(steps).view(np.int64).reshape(5, -1), axis=1))
+        size = int((numbers[-1][3] + LENGTH - 1).sum())
+        strings.append(np.frombuffer(codec.decompress(block["suffixes"], size), dtype=np.uint8))
+    return np.concatenate(strings), np.concatenate(numbers, axis=1)
 
 
 def _sort_bucket(group: pa.Table) -> pa.Table:
-    data, bounds = utf8(group["suffixes"])
-    count = np.diff(bounds) - LENGTH + 1
+    data, numbers = _unpacked(group)
+    sizes = numbers[3] + LENGTH - 1
+    first = np.cumsum(sizes) - sizes
+    # Where an anchor surely stands only once, no suffix repeats.
+    at = first + numbers[4]
+    slots = (mix(leading(data, at) + mix(leading(data, at + 8))) >> np.uint64(42)).astype(np.int64)
+    again = np.bincount(slots, minlength=1)[slots] > 1
+    data = _strings(data, first[again], sizes[again])
+    ids, tags, starts, count, _ = numbers[:, again]
+    first = np.cumsum(sizes[again]) - sizes[again]
     place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     stretch = np.repeat(np.arange(len(count)), count)
-    able = np.flatnonzero(_may_repeat(data, bounds[stretch] + place))
+    able = np.flatnonzero(_may_repeat(data, first[stretch] + place)) if len(stretch) else stretch
     stretch, place = stretch[able], place[able]
-    ids = group["id"].to_numpy()
-    found = equal_before(data, bounds[stretch] + place, ids[stretch])
+    found = equal_before(data, first[stretch] + place, ids[stretch])
     stretch, place = stretch[found], place[found]
-    return _runs(ids[stretch], group["tag"].to_numpy()[stretch], group["start"].to_numpy()[stretch].astype(np.int64) + place)
+    return _runs(ids[stretch], tags[stretch], starts[stretch] + place)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,12 +248,11 @@ def repeated_bytes(texts: DataFrame, bucket_bytes: int = BUCKET_BYTES, frequent:
     often = known[times * buckets > frequent * max(1, len(leads))]
     edges = np.unique(leads[np.linspace(0, len(leads) - 1, min(buckets, SPLITTERS) + 1).astype(int)[1:-1]]) if len(leads) else leads
     splitters = texts.sparkSession.sparkContext.broadcast((edges, often))
-    shape = "bucket int, part int, id long, tag long, start int, suffixes binary"
-    suffixes = texts.mapInArrow(partial(_suffixes, splitters, buckets // SPLITTERS + 1), shape)
-    found = suffixes.filter("bucket >= 0").groupBy("bucket", "part").applyInArrow(lambda group: _sort_bucket(group), "id long, tag long, begin long, end long")
+    blocks = texts.mapInArrow(partial(_packed, splitters, buckets // SPLITTERS + 1), "bucket long, n int, numbers binary, suffixes binary")
+    found = blocks.groupBy("bucket").applyInArrow(lambda group: _sort_bucket(group), "id long, tag long, begin long, end long")
     if not len(often):
         return found
-    single = suffixes.filter("bucket < 0")
+    single = texts.mapInArrow(partial(_frequent, splitters), "id long, tag long, start int, suffixes binary")
     firsts = single.groupBy("suffixes").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     firsts = firsts.select("suffixes", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     salted = single.withColumn("salt", F.pmod(F.xxhash64("id", "start"), F.lit(SALTS)).cast("int"))

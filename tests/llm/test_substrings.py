@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from motorshed.llm import queries
+from motorshed.llm import queries, substrings
 from motorshed.llm.substrings import LENGTH, cut_repeats
 
 
@@ -59,3 +62,18 @@ def test_digests_and_empty_tables(spark, rows, tmp_path):
     found = sorted(map(tuple, queries.texts_without_repeats(spark, str(tmp_path)).collect()), key=str)
     assert found == sorted(((*r[:4], hashlib.sha256(r[4]).hexdigest()) for r in plain(rows)), key=str)
     assert cut_repeats(table.limit(0)).isEmpty()
+
+
+def test_suffixes_travel_in_less_space_than_they_overlap():
+    made_up = random.Random(3)
+    known = ["".join(made_up.choices("abcdefghij", k=6)) for _ in range(500)]
+    texts = [" ".join(made_up.choices(known, k=400)) for _ in range(200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(200)), pa.array([0] * 200), pa.array(texts)], ["id", "tag", "text"])
+    splitters = SimpleNamespace(value=(np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64)))
+    blocks = pa.Table.from_batches(substrings._packed(splitters, 1, iter([batch])))
+    data, (ids, _, starts, counts, _) = substrings._unpacked(blocks)
+    assert blocks.nbytes < 2 * sum(map(len, texts)) < len(data)
+    # Every suffix of at least the shortest length is there once.
+    assert counts.sum() == sum(len(text) - LENGTH + 1 for text in texts)
+    size = counts[0] + LENGTH - 1
+    assert data[:size].tobytes().decode() == texts[ids[0]][starts[0] : starts[0] + size]

@@ -33,6 +33,9 @@ BUCKET_BYTES = 4_000_000
 #: Bytes of text whose suffixes are packed at once; the more, the better they compress.
 PACKED_BYTES = 8_000_000
 
+#: Bytes of text, or suffixes, of which all hashes or sort keys are held at once.
+WINDOW = 1_000_000
+
 #: Documents (about so many), and anchors of each, from which splitters are sampled; splitters at most.
 SAMPLE_ROWS, SAMPLE_ANCHORS, SPLITTERS = 4000, 100, 50_000
 
@@ -52,11 +55,20 @@ def stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Runs of consecutive suffixes with the same anchor: the first, how many, and where an anchor stands.
 
     The anchor of a suffix is the string of ``ANCHOR`` bytes with the smallest
-    hash within its first ``LENGTH`` bytes. Suffixes shorter than that are left out.
+    hash within its first ``LENGTH`` bytes. Suffixes shorter than that are left
+    out. A run ends where a window of ``WINDOW`` suffixes does, so that memory
+    does not grow with the texts.
     """
-    none = np.zeros(0, dtype=np.int64)
-    if len(data) < LENGTH:
-        return none, none, none
+    found = [(np.zeros(0, dtype=np.int64),) * 3]
+    for begin in range(0, len(data) - LENGTH + 1, WINDOW):
+        window = data[begin : begin + WINDOW + LENGTH - 1]
+        first, count, anchor = _stretches(window, np.clip(bounds - begin, 0, len(window)))
+        found.append((first + begin, count, anchor + begin))
+    first, count, anchor = map(np.concatenate, zip(*found, strict=True))
+    return first, count, anchor
+
+
+def _stretches(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, width = BYTE_VALUES[data], 1
     while width < ANCHOR:
         hashes = hashes[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + hashes[width:]
@@ -107,19 +119,25 @@ def equal_before(data: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.nd
     return found
 
 
-def _may_repeat(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """False for suffixes whose first ``LENGTH`` bytes surely stand only once here, by a table of hash counts."""
-    hashes, width, parts = BYTE_VALUES[data], 1, []
-    while width <= LENGTH:
-        if LENGTH & width:
-            parts.append(hashes)
-        hashes, width = hashes[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + hashes[width:], width * 2
-    at, total = starts.copy(), np.zeros(len(starts), dtype=np.uint64)
-    for k, part in enumerate(parts):
-        total = total * np.uint64(0xD6E8FEB86659FD93) + part[at]
-        at += [w for w in (1, 2, 4, 8, 16, 32) if LENGTH & w][k]
-    slots = (mix(total) >> np.uint64(40)).astype(np.int64)
-    return np.bincount(slots, minlength=2**24)[slots] > 1
+def _may_repeat(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the ascending ``starts`` where ``LENGTH`` bytes begin that may stand here again, and a number for each that is the same for equal bytes."""
+    slots = np.empty(len(starts), dtype=np.int32)
+    for begin in range(0, len(data), WINDOW):
+        some = slice(*np.searchsorted(starts, (begin, begin + WINDOW)))
+        at, total = starts[some] - begin, np.zeros(some.stop - some.start, dtype=np.uint64)
+        hashes, width = BYTE_VALUES[data[begin : begin + WINDOW + LENGTH]], 1
+        while width <= LENGTH:
+            if LENGTH & width:
+                total = total * np.uint64(0xD6E8FEB86659FD93) + hashes[at]
+                at += width
+            hashes, width = hashes[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + hashes[width:], width * 2
+        slots[some] = mix(total) >> np.uint64(40)
+    # Of the strings in one slot, only the last one finds itself there.
+    last, shared, places = np.zeros(2**24, dtype=np.int32), np.zeros(2**24, dtype=bool), np.arange(len(starts), dtype=np.int32)
+    last[slots] = places
+    shared[slots[last[slots] != places]] = True
+    again = shared[slots]
+    return starts[again], slots[again]
 
 
 def _runs(rows: np.ndarray, tags: np.ndarray, starts: np.ndarray) -> pa.Table:
@@ -208,16 +226,19 @@ def _sort_bucket(group: pa.Table) -> pa.Table:
     at = first + numbers[4]
     slots = (mix(leading(data, at) + mix(leading(data, at + 8))) >> np.uint64(42)).astype(np.int64)
     again = np.bincount(slots, minlength=1)[slots] > 1
-    data = _strings(data, first[again], sizes[again])
-    ids, tags, starts, count, _ = numbers[:, again]
+    data, (ids, tags, begins, count, _) = data[np.repeat(again, sizes)], numbers[:, again]
     first = np.cumsum(sizes[again]) - sizes[again]
-    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    stretch = np.repeat(np.arange(len(count)), count)
-    able = np.flatnonzero(_may_repeat(data, first[stretch] + place)) if len(stretch) else stretch
-    stretch, place = stretch[able], place[able]
-    found = equal_before(data, first[stretch] + place, ids[stretch])
-    stretch, place = stretch[found], place[found]
-    return _runs(ids[stretch], tags[stretch], starts[stretch] + place)
+    starts = np.repeat(first - np.cumsum(count) + count, count)
+    starts += np.arange(len(starts))
+    starts, slots = _may_repeat(data, starts)
+    # Equal strings share a slot, so each part of the slots is sorted by itself.
+    parts, found = len(starts) // WINDOW + 1, [starts[:0]]
+    for part in range(parts):
+        some = starts[slots % parts == part]
+        found.append(some[equal_before(data, some, ids[np.searchsorted(first, some, side="right") - 1])])
+    starts = np.concatenate(found)
+    stretch = np.searchsorted(first, starts, side="right") - 1
+    return _runs(ids[stretch], tags[stretch], begins[stretch] + starts - first[stretch])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 import random
 import re
 from itertools import combinations
@@ -250,6 +251,28 @@ def test_ppm_chances_add_up_and_counts_are_exact(spark):
     assert found[4].score < found[2].score < 0
 
 
+def test_ppm_shares_values_in_little_space():
+    made_up = np.random.default_rng(4)
+    keys = np.unique(made_up.integers(0, 2**40, 200_000))
+    values = np.round(made_up.normal(size=len(keys)), 3)
+    shared = pickle.loads(pickle.dumps(ppm.Shared(pa.table({"key": keys, "score": values}))))
+    assert len(pickle.dumps(shared)) < 12 * len(keys)
+    asked = np.concatenate([keys, keys[:5], [2**41, 2**41, 2**42]])
+    (sums,), rest = shared.sums(asked, np.repeat([0, 1], [len(keys), 8]), 2)
+    assert np.allclose(sums, [values.sum(), values[:5].sum()])
+    assert rest.to_pylist() == [[], [{"key": 2**41, "times": 2}, {"key": 2**42, "times": 1}]]
+
+
+@pytest.mark.parametrize("limit", [0, 40])
+def test_ppm_scores_do_not_depend_on_what_is_shared(spark, monkeypatch, limit):
+    rows = [(i, " ".join(f"word{i * k % 7}" for k in range(i))) for i in range(12)] + [(12, None)]
+    score = lambda: {r.doc_id: (r.n_known, r.base_score, r.score) for r in ppm.code_lengths(table(spark, rows), F.col("doc_id") % 3 > 0).collect()}
+    usual = score()
+    monkeypatch.setattr(ppm, "SHARED_WORDS", limit)
+    monkeypatch.setattr(ppm, "SHARED_CONTEXTS", limit)
+    assert {i: pytest.approx(values) for i, values in usual.items()} == score()
+
+
 def test_ppm_contexts_reach_across_words(spark):
     from motorshed.llm.hashing import hash_words
 
